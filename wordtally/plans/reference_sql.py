@@ -242,3 +242,27 @@ WITH visible AS (
   SELECT true, 'all', word, CAST(sum(sign) AS BIGINT) FROM words GROUP BY word
 )
 SELECT * FROM deltas WHERE delta <> 0"""
+
+SCAN_DELIMITERS_SQL = r"""
+SELECT DISTINCT list_name, ch FROM (
+  SELECT list_name,
+         unnest(regexp_extract_all(
+           regexp_replace(line, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'), '(?s).')) AS ch
+  FROM delimiter_lines)"""
+
+DAILY_WORD_COUNTS_SQL = r"""
+WITH visible AS (
+  SELECT DISTINCT file_path, file_modified_at, line_no, text, ingested_at FROM text_lines
+  WHERE NOT (starts_with(regexp_extract(file_path, '[^/]*$'), '_')
+             OR starts_with(regexp_extract(file_path, '[^/]*$'), '.'))
+), tokens AS (
+  SELECT CAST(timezone('UTC', ingested_at) AS DATE) AS day,
+         unnest(regexp_extract_all(text, """ + _ASCII_TOKEN + r""")) AS token
+  FROM visible
+), words AS (
+  SELECT day, """ + _LOWER.format(x="token") + r""" AS word FROM tokens
+  WHERE length(token) >= 3 AND NOT regexp_full_match(token, '\p{Nd}+')
+)
+SELECT day, word, CAST(count(*) AS BIGINT) AS cnt FROM words
+WHERE word NOT IN (SELECT entry FROM stop_entries WHERE list_name = 'english')
+GROUP BY day, word"""

@@ -7,9 +7,11 @@ base name starts with ``_`` or ``.`` are hidden, as a file reader skips them.
 
 from __future__ import annotations
 
+import sys
 import gzip
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -18,6 +20,10 @@ from wordtally.functions.words import LINE_END, base_name, is_hidden_name
 
 LINE_COLUMNS = ["source", "file_path", "line_no", "text"]
 
+# The pandas code of this module runs in Python workers.  Ship it by value so
+# workers need only pandas and pyspark, not this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def current_lines(lines: DataFrame) -> DataFrame:
     """Reduce delivered text lines to the current corpus.
