@@ -3,13 +3,15 @@
 Frequent words use a Misra-Gries summary, which is mergeable (Agarwal et al.,
 "Mergeable Summaries", PODS 2012):
 
-1. Every map partition counts its words per section in pandas batches and
-   keeps at most ``counters`` entries per section: when a section holds
+1. Every map partition counts its words per section (and for the total) in
+   pandas batches and keeps at most ``counters`` entries per section: when a section holds
    more, the (counters+1)-th largest count is subtracted from the top
    ``counters`` entries and the rest are dropped.  Memory per task is
    bounded by ``counters`` x sections in the partition plus one batch.
 2. The partition summaries are added up by a regular Spark aggregate (only
-   summaries cross the shuffle) and reduced once more the same way.
+   summaries cross the shuffle) and reduced once more the same way.  Exact
+   section sizes ride along as rows with a null word, so the text is read
+   once.
 3. With ``N`` the exact number of tokens of a section and ``C`` the sum of
    its final counters, every word's true count lies in
    ``[c, c + (N - C) / (counters + 1)]`` and a word missing from the summary
@@ -26,11 +28,11 @@ from collections.abc import Iterator
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wordtally.operators.counting import TOTAL_SOURCE
-from wordtally.operators.ranking import SECTION, top_k
+from wordtally.operators.ranking import SECTION, materialize, top_k
 
 SUMMARY_SCHEMA = "is_total boolean, source string, word string, c long"
 
@@ -39,38 +41,66 @@ SUMMARY_SCHEMA = "is_total boolean, source string, word string, c long"
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def _with_total(words: DataFrame, section: str = "source") -> DataFrame:
-    """Each kept token twice: once in its section, once in the total section."""
-    pair = F.array(
-        F.struct(F.lit(False).alias("is_total"), F.col(section).alias("source")),
-        F.struct(F.lit(True).alias("is_total"), F.lit(TOTAL_SOURCE).alias("source")))
-    return words.select(F.inline(pair), "word")
+_KEYS = ["is_total", "source", "word"]
+_SECTION_KEYS = ["is_total", "source"]
+# Batch counts are folded into the running summary once this many rows wait.
+_FOLD_ROWS = 200_000
 
 
 def _reduce(summary: pd.DataFrame, counters: int) -> pd.DataFrame:
-    """Keep the top ``counters`` entries per section, less the next largest count."""
+    """Keep the top ``counters`` entries per section, less the next largest count.
+
+    Rows with a null word carry section sizes and are kept as they are.
+    """
+    sizes = summary[summary["word"].isna()]
+    summary = summary[summary["word"].notna()]
     summary = summary.sort_values(["is_total", "source", "c", "word"],
                                   ascending=[True, True, False, True], kind="stable")
-    rank = summary.groupby(["is_total", "source"], sort=False).cumcount()
+    rank = summary.groupby(_SECTION_KEYS, sort=False).cumcount()
     cut = summary.loc[rank == counters, ["is_total", "source", "c"]].rename(columns={"c": "_t"})
-    kept = summary.loc[rank < counters].merge(cut, on=["is_total", "source"], how="left")
+    kept = summary.loc[rank < counters].merge(cut, on=_SECTION_KEYS, how="left")
     kept["c"] = kept["c"] - kept["_t"].fillna(0).astype("int64")
-    return kept.drop(columns="_t")
+    return pd.concat([kept.drop(columns="_t"), sizes], ignore_index=True)
+
+
+def _fold(summary: pd.DataFrame | None, pending: list[pd.DataFrame], counters: int) -> pd.DataFrame:
+    parts = ([] if summary is None else [summary]) + pending
+    merged = (pd.concat(parts, ignore_index=True)
+              .groupby(_KEYS, sort=False, dropna=False)["c"].sum().reset_index())
+    if merged.groupby(_SECTION_KEYS, sort=False).size().max() > 2 * counters:
+        merged = _reduce(merged, counters)
+    return merged
+
+
+def _batch_counts(batch: pd.DataFrame) -> list[pd.DataFrame]:
+    # Counts per (source, word), and per word for the total section.
+    by_file = batch.groupby(["source", "word"], sort=False, dropna=False).size().rename("c")
+    files = by_file.reset_index()
+    files.insert(0, "is_total", False)
+    totals = files.groupby("word", sort=False)["c"].sum().reset_index()
+    totals.insert(0, "source", TOTAL_SOURCE)
+    totals.insert(0, "is_total", True)
+    # Section sizes travel as rows with a null word.
+    sizes = files.groupby("source", sort=False, dropna=False)["c"].sum().reset_index()
+    sizes.insert(0, "is_total", False)
+    sizes["word"] = None
+    total = pd.DataFrame({"is_total": [True], "source": [TOTAL_SOURCE], "word": [None],
+                          "c": [len(batch)]})
+    return [files, totals, sizes[["is_total", "source", "word", "c"]], total]
 
 
 def _partition_summaries(counters: int):
     def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        summary = None
+        summary, pending, waiting = None, [], 0
         for batch in batches:
-            counts = batch.groupby(["is_total", "source", "word"], sort=False,
-                                   dropna=False).size().rename("c").reset_index()
-            summary = counts if summary is None else (
-                pd.concat([summary, counts]).groupby(["is_total", "source", "word"], sort=False,
-                                                     dropna=False)["c"].sum().reset_index())
-            if summary.groupby(["is_total", "source"]).size().max() > 2 * counters:
-                summary = _reduce(summary, counters)
-        if summary is not None:
-            yield _reduce(summary, counters).astype({"c": "int64"})
+            counts = _batch_counts(batch)
+            pending += counts
+            waiting += sum(len(c) for c in counts)
+            if waiting > _FOLD_ROWS:
+                summary, pending, waiting = _fold(summary, pending, counters), [], 0
+        if summary is not None or pending:
+            final = _reduce(_fold(summary, pending, counters), counters)
+            yield final.astype({"c": "int64"})
     return summarize
 
 
@@ -84,20 +114,22 @@ def frequent_words(words: DataFrame, counters: int = 2000,
     """
     if counters < 1:
         raise ValueError("counters must be at least 1")
-    tagged = _with_total(words, section)
-    local = tagged.mapInPandas(_partition_summaries(counters), SUMMARY_SCHEMA)
-    merged = local.groupBy(*SECTION, "word").agg(F.sum("c").alias("cnt"))
-    ranked = top_k(merged, counters + 1)
-    cut = (ranked.where(F.col("rnk") == counters + 1)
-           .select(*SECTION, F.col("cnt").alias("_t")))
-    kept = (ranked.where(F.col("rnk") <= counters).join(cut, SECTION, "left")
-            .select(*SECTION, "word", (F.col("cnt") - F.coalesce("_t", F.lit(0))).alias("c")))
-    sizes = tagged.groupBy(*SECTION).agg(F.count(F.lit(1)).alias("n"))
-    mass = kept.groupBy(*SECTION).agg(F.sum("c").alias("_mass"))
-    bounds = sizes.join(mass, SECTION, "left").select(
-        *SECTION, "n",
-        ((F.col("n") - F.coalesce("_mass", F.lit(0))) / F.lit(counters + 1)).alias("err"))
-    return kept.join(bounds, SECTION)
+    base = words.select(F.col(section).alias("source"), "word")
+    local = base.mapInPandas(_partition_summaries(counters), SUMMARY_SCHEMA)
+    # The merged summary is small (at most counters x partitions rows per
+    # section) and feeds several branches: write it once.
+    merged = materialize(local.groupBy(*SECTION, "word").agg(F.sum("c").alias("cnt")))
+    sizes = merged.where(F.col("word").isNull()).select(*SECTION, F.col("cnt").alias("n"))
+    ranked = top_k(merged.where(F.col("word").isNotNull()), counters + 1)
+    section_rows = Window.partitionBy(*SECTION)
+    cut = F.coalesce(F.max(F.when(F.col("rnk") == counters + 1, F.col("cnt"))).over(section_rows),
+                     F.lit(0))
+    kept = (ranked.withColumn("_t", cut).where(F.col("rnk") <= counters)
+            .withColumn("c", F.col("cnt") - F.col("_t"))
+            .withColumn("_mass", F.sum("c").over(section_rows)))
+    return kept.join(sizes, SECTION).select(
+        *SECTION, "word", "c", "n",
+        ((F.col("n") - F.col("_mass")) / F.lit(counters + 1)).alias("err"))
 
 
 def approx_counts(words: DataFrame, support: float = 0.001, counters: int = 2000,

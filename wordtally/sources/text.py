@@ -32,16 +32,19 @@ def current_lines(lines: DataFrame) -> DataFrame:
     ignored).  Hidden files are dropped; of each path only the newest version
     (greatest ``file_modified_at``) is kept; exact repeated rows count once.
 
-    Plan: the repeated rows go with a hash aggregate keyed by
-    (path, version, line), which combines copies map-side and spreads even a
-    single huge file over many tasks.  The newest version per path is a
+    Plan: the repeated rows go with a hash aggregate keyed by the whole row,
+    which combines copies map-side and spreads even a single huge file over
+    many tasks.  The newest version per path is a
     separate aggregate with one row per file, joined back as a left semi join;
     adaptive execution broadcasts it when it is small and otherwise splits
     skewed partitions of the sort-merge join.
     """
     visible = (lines.select("file_path", "file_modified_at", "line_no", "text")
                .where(~is_hidden_name(base_name("file_path"))))
-    distinct = visible.dropDuplicates(["file_path", "file_modified_at", "line_no"])
+    # Copies are exact, so a distinct over the four columns removes them; it
+    # plans as a hash aggregate (a keyed dropDuplicates keeps first(text),
+    # which falls back to a sort aggregate).
+    distinct = visible.distinct()
     newest = (visible.groupBy("file_path")
               .agg(F.max("file_modified_at").alias("file_modified_at")))
     kept = distinct.join(newest, ["file_path", "file_modified_at"], "left_semi")
@@ -51,8 +54,9 @@ def current_lines(lines: DataFrame) -> DataFrame:
 
 def visible_distinct_lines(lines: DataFrame) -> DataFrame:
     """Every version of every visible file, each delivered row once."""
-    return (lines.where(~is_hidden_name(base_name("file_path")))
-            .dropDuplicates(["file_path", "file_modified_at", "line_no"])
+    return (lines.select("file_path", "file_modified_at", "line_no", "text")
+            .where(~is_hidden_name(base_name("file_path")))
+            .distinct()
             .withColumn("source", base_name("file_path")))
 
 
