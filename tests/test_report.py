@@ -115,3 +115,30 @@ def test_rank_all_prefix_is_top_k(spark, data_dir):
     top5 = {tuple(r) for r in top_k(counts, 5).collect()}
     top6 = {tuple(r) for r in top_k(counts, 6).collect()}
     assert top5 <= top6
+
+
+def test_program_over_text_files(spark, scratch):
+    import os
+
+    from wordtally.plans.program import frequency_report_of_files
+
+    folder = os.path.join(scratch, "in")
+    os.makedirs(folder)
+    for name, text in CORPUS.items():
+        with open(os.path.join(folder, name), "w", newline="") as fh:
+            fh.write(text)
+    with open(os.path.join(scratch, "stop"), "w") as fh:
+        fh.write("the\nand\n")
+    with open(os.path.join(scratch, "punc"), "w") as fh:
+        fh.write(",\n ;! \n\n:\n-\n'\n.\n?\n")
+    out = os.path.join(scratch, "out")
+    frequency_report_of_files(spark, folder, out, os.path.join(scratch, "stop"),
+                              os.path.join(scratch, "punc"), 3,
+                              counts_out=os.path.join(scratch, "counts"))
+    files = glob.glob(f"{out}/part-*")
+    with open(files[0], "rb") as fh:
+        data = fh.read()
+    assert data == "".join(line + "\t\n" for line in EXPECTED_REPORT.splitlines()).encode()
+    with pytest.raises(ValueError):
+        frequency_report_of_files(spark, folder, out + "2", os.path.join(scratch, "stop"),
+                                  os.path.join(scratch, "punc"), 0)

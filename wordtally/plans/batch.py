@@ -5,7 +5,7 @@ in ``wordtally.plans.catalog`` — plus keyword parameters, and returns a lazy
 DataFrame.  Jobs that the program stores (count tables, reports) also write
 them, to a fresh folder below ``spark.checkpoint.dir`` unless a path is given.
 
-Defaults follow the classic program: stop list ``english``, delimiter list
+Defaults: stop list ``english``, delimiter list
 ``ascii`` (the 32 ASCII punctuation characters), ``k = 100``.
 """
 
