@@ -266,3 +266,64 @@ WITH visible AS (
 SELECT day, word, CAST(count(*) AS BIGINT) AS cnt FROM words
 WHERE word NOT IN (SELECT entry FROM stop_entries WHERE list_name = 'english')
 GROUP BY day, word"""
+
+_COUNT_WORDS = r""", counts AS (
+  SELECT false AS is_total, source, word, CAST(count(*) AS BIGINT) AS cnt
+  FROM words GROUP BY source, word
+  UNION ALL
+  SELECT true, 'all', word, CAST(count(*) AS BIGINT) FROM words GROUP BY word
+), ranked AS (
+  SELECT *, CAST(row_number() OVER (PARTITION BY is_total, source
+                                    ORDER BY cnt DESC, word) AS BIGINT) AS rnk
+  FROM counts
+)"""
+
+
+def _document_words(section: str) -> str:
+    return r"""
+docs AS (
+  SELECT coalesce(CAST(""" + section + r""" AS VARCHAR), '(null)') AS source, text FROM documents
+), tokens AS (
+  SELECT source, unnest(regexp_extract_all(text, """ + _ASCII_TOKEN + r""")) AS token FROM docs
+), shaped AS (
+  SELECT source, """ + _LOWER.format(x="token") + r""" AS word FROM tokens
+  WHERE length(token) >= 3 AND NOT regexp_full_match(token, '\p{Nd}+')
+), words AS (
+  SELECT * FROM shaped
+  WHERE word NOT IN (SELECT entry FROM stop_entries WHERE list_name = 'multilingual')
+)"""
+
+
+TOP_WORDS_OF_DOCUMENTS_SQL = "WITH" + _document_words("source") + _COUNT_WORDS + """
+SELECT is_total, source, word, cnt, rnk FROM ranked WHERE rnk <= 100"""
+
+TOP_WORDS_BY_LANGUAGE_SQL = "WITH" + _document_words("lang") + _COUNT_WORDS + """
+SELECT is_total, source, word, cnt, rnk FROM ranked WHERE rnk <= 100"""
+
+TOP_WORDS_BY_FILE_PATH_SQL = "WITH" + _CURRENT + r""", tokens AS (
+  SELECT file_path AS source,
+         unnest(regexp_extract_all(text, """ + _ASCII_TOKEN + r""")) AS token
+  FROM cur
+), shaped AS (
+  SELECT source, """ + _LOWER.format(x="token") + r""" AS word FROM tokens
+  WHERE length(token) >= 3 AND NOT regexp_full_match(token, '\p{Nd}+')
+), words AS (
+  SELECT * FROM shaped
+  WHERE word NOT IN (SELECT entry FROM stop_entries WHERE list_name = 'english')
+)""" + _COUNT_WORDS + """
+SELECT is_total, source, word, cnt, rnk FROM ranked WHERE rnk <= 100"""
+
+# Tokens of the 'unicode' delimiter list: typographic quotes, guillemets,
+# dashes, ellipsis, inverted marks, six ASCII marks and the no-break space.
+_UNICODE_TOKEN = (r"'[^\t\n\r\x20\x{201C}\x{201D}\x{2018}\x{2019}\x{AB}\x{BB}\x{2014}"
+                  r"\x{2013}\x{2026}\x{BF}\x{A1}\x2c\x2e\x3b\x3a\x21\x3f\x{A0}]+'")
+
+TOP_WORDS_OPTIONS_SQL = "WITH" + _CURRENT + r""", tokens AS (
+  SELECT source, unnest(regexp_extract_all(text, """ + _UNICODE_TOKEN + r""")) AS token
+  FROM cur
+), words AS (
+  SELECT source, token AS word FROM tokens
+  WHERE """ + _LOWER.format(x="token") + r""" NOT IN
+        (SELECT entry FROM stop_entries WHERE list_name = 'minimal')
+)""" + _COUNT_WORDS + """
+SELECT is_total, source, word, cnt, rnk FROM ranked WHERE rnk <= 20"""
