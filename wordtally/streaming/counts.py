@@ -4,32 +4,48 @@ Stream side: Spark's state store drops rows delivered twice
 (``dropDuplicates`` on path, version and line number, checkpointed with the
 query), so every micro-batch holds only new lines.
 
-Batch side (``foreachBatch``): per-version partial counts of the new lines
-are added to a ``VersionedTable`` of per-file-version counts, which then
-keeps only the newest version of each path.  A later version of a file
-therefore replaces the counts of the earlier one, and late rows of the
-current version count like others.  The section and total counts are
-derived from that table and committed as a new version of the count table
-(and, when asked, of the top-k table).  Versions record the micro-batch id,
-so a batch replayed after a restart changes nothing.
-
-Each micro-batch rewrites the per-version table, so its cost grows with the
-number of distinct (file version, word) pairs, not with the text.
+Batch side (``foreachBatch``), per micro-batch:
+
+1. Partial counts of the new lines per file version are computed and
+   checkpointed (their size grows with the batch, not with the corpus).
+2. The per-file-version state is split into buckets by a hash of the file
+   path.  Only the buckets the batch touches are read, merged with the new
+   counts, reduced to the newest version of each path, and written as a new
+   version of those buckets.  A later version of a file thus replaces the
+   counts of the earlier one; late rows of the current version count like
+   others.
+3. The difference between the new and the old state of the touched buckets
+   gives signed changes per (section, word) and per word, which are added to
+   the count table (rows that reach zero disappear).  The top-k table, when
+   asked for, is ranked from the new count table.
+4. A log record names the batch and the new bucket versions; it is written
+   last, so a batch that stopped half-way is redone from the old state, and
+   a replayed batch that was recorded changes nothing.
+
+A micro-batch therefore reads state in proportion to the buckets it touches;
+the count table itself is rewritten per batch (its size is the number of
+distinct (section, word) pairs).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from wordtally.functions.words import base_name, is_hidden_name
 from wordtally.operators import counting
-from wordtally.operators.ranking import top_k
+from wordtally.operators.ranking import materialize, top_k
 from wordtally.operators.tokens import WordRule
-from wordtally.plans.resumable import VERSION_KEY, batch_counts, counts_of_versions
+from wordtally.plans.resumable import VERSION_KEY, batch_counts
 from wordtally.sources.store import VersionedTable
 
 PART_KEY = [*VERSION_KEY, "source", "word"]
+PART_SCHEMA = ("file_path string, file_modified_at timestamp, source string, word string, "
+               "cnt long")
+DEFAULT_BUCKETS = 256
 
 
 def new_lines(stream: DataFrame) -> DataFrame:
@@ -38,42 +54,100 @@ def new_lines(stream: DataFrame) -> DataFrame:
             .dropDuplicates(["file_path", "file_modified_at", "line_no"]))
 
 
+def _bucket(buckets: int) -> F.Column:
+    return F.pmod(F.xxhash64("file_path"), F.lit(buckets)).cast("int").alias("_bucket")
+
+
+def _signed_changes(new: DataFrame, old: DataFrame) -> DataFrame:
+    # New state counts +cnt, old state -cnt; per (section, word) and per word.
+    rows = (new.where(F.col("word").isNotNull()).select("source", "word", "cnt")
+            .unionByName(old.where(F.col("word").isNotNull())
+                         .select("source", "word", (-F.col("cnt")).alias("cnt"))))
+    grouped = (rows.groupingSets([["source", "word"], ["word"]], "source", "word")
+               .agg(F.sum("cnt").alias("cnt"), F.grouping("source").alias("_g")))
+    return grouped.where(F.col("cnt") != 0).select(
+        (F.col("_g") == 1).alias("is_total"),
+        F.when(F.col("_g") == 1, F.lit(counting.TOTAL_SOURCE)).otherwise(F.col("source"))
+        .alias("source"), "word", F.col("cnt").cast("long").alias("cnt"))
+
+
 class CountKeeper:
     """``foreachBatch`` sink that keeps count tables up to date under ``root``."""
 
-    def __init__(self, rule: WordRule, root: str, k: int | None = None) -> None:
+    def __init__(self, rule: WordRule, root: str, k: int | None = None,
+                 buckets: int = DEFAULT_BUCKETS) -> None:
         self.rule = rule
         self.root = root.rstrip("/")
         self.k = k
-
-    def tables(self, spark) -> tuple[VersionedTable, VersionedTable, VersionedTable]:
-        return (VersionedTable(spark, f"{self.root}/versions"),
-                VersionedTable(spark, f"{self.root}/counts"),
+        self.buckets = buckets
+
+    # --- state layout -----------------------------------------------------------
+
+    def _records(self, spark: SparkSession) -> list[dict]:
+        try:
+            log = (spark.read.option("recursiveFileLookup", "true")
+                   .schema("batch string, path string, buckets array<int>")
+                   .json(f"{self.root}/_log"))
+        except AnalysisException:
+            return []
+        return [r.asDict() for r in log.collect()]
+
+    def _latest_paths(self, records: list[dict]) -> dict[int, str]:
+        # Records are written one per batch in batch order; a later batch's
+        # folder supersedes an earlier one for the buckets it names.
+        latest: dict[int, str] = {}
+        for record in sorted(records, key=lambda r: int(r["batch"].split("-")[1])):
+            for b in record["buckets"] or []:
+                latest[b] = f"{record['path']}/_bucket={b}"
+        return latest
+
+    def _state(self, spark: SparkSession, paths: list[str]) -> DataFrame:
+        if not paths:
+            return spark.createDataFrame([], PART_SCHEMA)
+        return spark.read.schema(PART_SCHEMA).parquet(*paths)
+
+    def tables(self, spark: SparkSession) -> tuple[VersionedTable, VersionedTable]:
+        return (VersionedTable(spark, f"{self.root}/counts"),
                 VersionedTable(spark, f"{self.root}/top"))
 
+    # --- one micro-batch ----------------------------------------------------------
+
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        versions, counts, top = self.tables(spark)
         tag = f"batch-{batch_id}"
-        if not versions.applied(tag):
-            fresh = batch_counts(batch, self.rule)
-            before = versions.read()
-            merged = fresh if before is None else before.unionByName(fresh)
-            summed = merged.groupBy(*PART_KEY).agg(F.sum("cnt").cast("long").alias("cnt"))
-            newest = summed.groupBy("file_path").agg(
-                F.max("file_modified_at").alias("file_modified_at"))
-            versions.commit(summed.join(newest, VERSION_KEY, "left_semi"), tag)
-        current = versions.read()
-        table = counts_of_versions(current) if current is not None else None
-        if table is not None and not counts.applied(tag):
-            counts.commit(table, tag)
+        records = self._records(spark)
+        if any(r["batch"] == tag for r in records):
+            return
+        counts, top = self.tables(spark)
+        fresh = materialize(batch_counts(batch, self.rule).select(
+            "file_path", "file_modified_at", "source", "word", "cnt", _bucket(self.buckets)))
+        touched = sorted(r["_bucket"] for r in fresh.select("_bucket").distinct().collect())
+        latest = self._latest_paths(records)
+        old = self._state(spark, [latest[b] for b in touched if b in latest])
+        merged = (old.unionByName(fresh.drop("_bucket"))
+                  .groupBy(*PART_KEY).agg(F.sum("cnt").cast("long").alias("cnt")))
+        newest = merged.groupBy("file_path").agg(
+            F.max("file_modified_at").alias("file_modified_at"))
+        path = f"{self.root}/state/{tag}-{uuid.uuid4().hex}"
+        (merged.join(newest, VERSION_KEY, "left_semi").select("*", _bucket(self.buckets))
+         .write.mode("errorifexists").partitionBy("_bucket").parquet(path))
+        state = self._state(spark, [f"{path}/_bucket={b}" for b in touched])
+        if not counts.applied(tag):
+            before = counts.read()
+            changes = _signed_changes(state, old)
+            table = changes if before is None else counting.merge_counts(before, changes)
+            counts.commit(table.where(F.col("cnt") != 0), tag)
         if self.k is not None and not top.applied(tag):
-            latest = counts.read()
-            if latest is not None:
-                top.commit(top_k(latest.select(*counting.COUNT_COLUMNS), self.k), tag)
-
-    def counts(self, spark) -> DataFrame | None:
+            latest_counts = counts.read()
+            if latest_counts is not None:
+                top.commit(top_k(latest_counts.select(*counting.COUNT_COLUMNS), self.k), tag)
+        record = spark.createDataFrame([(tag, path, touched)],
+                                       "batch string, path string, buckets array<int>")
+        record.coalesce(1).write.mode("errorifexists").json(
+            f"{self.root}/_log/{tag}-{uuid.uuid4().hex}")
+
+    def counts(self, spark: SparkSession) -> DataFrame | None:
+        return self.tables(spark)[0].read()
+
+    def top(self, spark: SparkSession) -> DataFrame | None:
         return self.tables(spark)[1].read()
-
-    def top(self, spark) -> DataFrame | None:
-        return self.tables(spark)[2].read()
