@@ -255,8 +255,8 @@ def rewrite_count_deltas(spark: SparkSession, root: str, stop: str = "english",
     dropped.  Previous counts plus delta give the newest counts.
     """
     tables = TableFolder(spark, root)
-    lines = (tables.text_lines().where(~is_hidden_name(base_name("file_path")))
-             .dropDuplicates(["file_path", "file_modified_at", "line_no"]))
+    lines = (tables.text_lines().select("file_path", "file_modified_at", "line_no", "text")
+             .where(~is_hidden_name(base_name("file_path"))).distinct())
     versions = lines.select("file_path", "file_modified_at").distinct()
     from pyspark.sql import Window
 

@@ -40,8 +40,9 @@ def batch_counts(lines: DataFrame, rule: WordRule) -> DataFrame:
     Marker rows (``word`` null, ``cnt`` 0) record that a version exists even
     when it has no kept word, so it still replaces older versions.
     """
-    visible = (lines.where(~is_hidden_name(base_name("file_path")))
-               .dropDuplicates(["file_path", "file_modified_at", "line_no"])
+    visible = (lines.select("file_path", "file_modified_at", "line_no", "text")
+               .where(~is_hidden_name(base_name("file_path")))
+               .distinct()
                .withColumn("source", base_name("file_path")))
     counted = (words(visible, rule, keep=[*VERSION_KEY, "source"])
                .groupBy(*VERSION_KEY, "source", "word")
