@@ -6,7 +6,8 @@ same rule serves text lines, whole documents and raw files.
 
 The plan it produces is one narrow stage per input partition: ``Generate``
 (explode of the token array) → ``Filter`` (length and digit tests) →
-``BroadcastHashJoin`` (left anti, the stop list) → ``Project``.  Filters sit
+``BroadcastHashJoin`` (left anti, the stop list, when it is small) →
+``Project``.  Filters sit
 right above the explode, before any shuffle.
 """
 
@@ -19,10 +20,6 @@ from pyspark.sql import functions as F
 
 from wordtally.functions.words import extract_tokens, fold_case, is_numeric, token_pattern
 
-# A stop list larger than this many entries is joined by shuffle instead of
-# being broadcast to every task.
-MAX_BROADCAST_STOP_WORDS = 2_000_000
-
 
 @dataclass(frozen=True)
 class WordRule:
@@ -73,15 +70,12 @@ def passes_shape_tests(rule: WordRule, token: str = "token") -> Column:
 def drop_stop_words(df: DataFrame, stop_words: DataFrame, on: str = "word") -> DataFrame:
     """Drop rows whose ``on`` value equals a stop entry: a left anti join.
 
-    The stop list is broadcast when its size is within
-    ``MAX_BROADCAST_STOP_WORDS``; a larger list is joined by shuffle.
+    No broadcast hint is given: Spark broadcasts the stop list when its
+    measured size is below ``spark.sql.autoBroadcastJoinThreshold`` (from
+    file statistics at planning, and again from the actual size under
+    adaptive execution) and joins a larger list by shuffle.
     """
     stop = stop_words.select(F.col("word").alias("_stop"))
-    n = stop.count()
-    if n == 0:
-        return df
-    if n <= MAX_BROADCAST_STOP_WORDS:
-        stop = F.broadcast(stop)
     return df.join(stop, F.col(on) == F.col("_stop"), "left_anti")
 
 

@@ -201,7 +201,7 @@ def stop_list_audit(spark: SparkSession, root: str, stop: str = "english",
     """How many tokens each stop entry removed; 0 exposes entries that never match.
 
     Tokens that pass the length and digit tests are semi-joined with the
-    stop list (broadcast, it is a side list) before counting, so only
+    stop list (broadcast by Spark when it is small) before counting, so only
     matching tokens reach the aggregate.
     """
     tables = TableFolder(spark, root)
@@ -210,8 +210,7 @@ def stop_list_audit(spark: SparkSession, root: str, stop: str = "english",
     tokens = (split_tokens(reduce_to_current(tables.text_lines()), rule, keep=[])
               .where(passes_shape_tests(rule))
               .select(F.lower("token").alias("entry")))
-    hits = (tokens.join(F.broadcast(entries.select(F.col("word").alias("entry"))), "entry",
-                        "left_semi")
+    hits = (tokens.join(entries.select(F.col("word").alias("entry")), "entry", "left_semi")
             .groupBy("entry").agg(F.count(F.lit(1)).alias("removed")))
     return (entries.select(F.col("word").alias("entry")).join(hits, "entry", "left")
             .select("entry", F.coalesce("removed", F.lit(0)).cast("long").alias("removed")))
