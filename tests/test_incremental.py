@@ -83,3 +83,54 @@ def test_file_ingest_is_exactly_once(spark, data_dir, scratch):
     got = sorted(tuple(r) for r in spark.read.parquet(f"{scratch}/lines")
                  .select("source", "file_path", "line_no", "text").collect())
     assert got == expected
+
+
+def test_inbox_ingest_resumes_with_new_files(spark, scratch):
+    import gzip
+
+    from wordtally.sources.text import binary_files
+
+    inbox = f"{scratch}/inbox"
+    os.makedirs(inbox)
+    # Made-up file contents for the test.
+    first = {"a.txt": b"one\ntwo\n", "b b.txt.gz": gzip.compress(b"x\r\ny"), "_SUCCESS": b""}
+    second = {"c.txt": b"\xef\xbb\xbfthree\rfour"}
+    for batch in (first, second):
+        for name, content in batch.items():
+            with open(f"{inbox}/{name}", "wb") as fh:
+                fh.write(content)
+        files = binary_files(spark, inbox, stream=True, max_files=1)
+        _run(ingest_files(files, f"{scratch}/lines", f"{scratch}/ck"))
+    got = sorted((r["source"], r["line_no"], r["text"])
+                 for r in spark.read.parquet(f"{scratch}/lines").collect())
+    assert got == [("a.txt", 1, "one"), ("a.txt", 2, "two"), ("b b.txt.gz", 1, "x"),
+                   ("b b.txt.gz", 2, "y"), ("c.txt", 1, "three"), ("c.txt", 2, "four")]
+
+
+def test_hourly_windows_drop_lines_behind_the_watermark(spark, scratch):
+    import datetime as dt
+
+    from wordtally.operators.tokens import WordRule
+    from wordtally.streaming.jobs import hourly_counts
+
+    inbox = f"{scratch}/lines"
+    schema = ("file_path string, file_modified_at timestamp, line_no long, text string, "
+              "ingested_at timestamp")
+    day = dt.datetime(2026, 3, 1)
+    # Made-up lines: the third file is modified long before the watermark.
+    parts = [[("/d/a.txt", day.replace(hour=10, minute=5), 1, "alpha alpha", day)],
+             [("/d/b.txt", day.replace(hour=20), 1, "beta", day)],
+             [("/d/c.txt", day.replace(hour=9, minute=30), 1, "gamma", day)],
+             [("/d/e.txt", day.replace(hour=23), 1, "delta", day)]]
+    rule = WordRule(stop_words=None)
+    for i, rows in enumerate(parts):
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{inbox}/p{i}")
+        lines = spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(inbox)
+        query = (hourly_counts(lines, rule, "6 hours").writeStream.outputMode("append")
+                 .format("parquet").option("path", f"{scratch}/out")
+                 .option("checkpointLocation", f"{scratch}/ck").trigger(availableNow=True).start())
+        _run(query)
+    got = {(r["window_start"].hour, r["word"], r["cnt"])
+           for r in spark.read.parquet(f"{scratch}/out").collect()}
+    assert (10, "alpha", 2) in got
+    assert all(word != "gamma" for _, word, _ in got)

@@ -18,7 +18,8 @@ from pyspark.sql import types as T
 
 from wordtally.functions.words import LINE_END, base_name, is_hidden_name
 
-LINE_COLUMNS = ["source", "file_path", "line_no", "text"]
+# Columns of Spark's binaryFile source.
+BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 
 # The pandas code of this module runs in Python workers.  Ship it by value so
 # workers need only pandas and pyspark, not this package.
@@ -52,14 +53,6 @@ def current_lines(lines: DataFrame) -> DataFrame:
                        "file_modified_at", "line_no", "text")
 
 
-def visible_distinct_lines(lines: DataFrame) -> DataFrame:
-    """Every version of every visible file, each delivered row once."""
-    return (lines.select("file_path", "file_modified_at", "line_no", "text")
-            .where(~is_hidden_name(base_name("file_path")))
-            .distinct()
-            .withColumn("source", base_name("file_path")))
-
-
 def _decode_uri(col: F.Column) -> F.Column:
     # Paths in _metadata are URI-encoded; a literal '+' must survive decoding.
     return F.url_decode(F.replace(col, F.lit("+"), F.lit("%2B")))
@@ -101,6 +94,25 @@ def read_text_files(spark: SparkSession, paths: str | list[str],
                     "text"))
 
 
+def binary_files(spark: SparkSession, path: str, stream: bool = False,
+                 max_files: int | None = None) -> DataFrame:
+    """Files of a folder as rows ``file_path, modified_at, size_bytes, content``.
+
+    Uses Spark's ``binaryFile`` source (hidden files skipped), as a batch or,
+    with ``stream=True``, as a stream that takes new files oldest first and
+    remembers in its checkpoint which files it has taken.
+    """
+    reader = spark.readStream if stream else spark.read
+    reader = reader.format("binaryFile")
+    if stream:
+        reader = reader.schema(BINARY_FILE_SCHEMA)
+        if max_files is not None:
+            reader = reader.option("maxFilesPerTrigger", max_files)
+    return reader.load(path).select(
+        F.col("path").alias("file_path"), F.col("modificationTime").alias("modified_at"),
+        F.col("length").alias("size_bytes"), "content")
+
+
 @F.pandas_udf(T.BinaryType())
 def _gunzip(content: pd.Series) -> pd.Series:
     return content.map(lambda b: None if b is None else gzip.decompress(b))
