@@ -54,3 +54,22 @@ def test_columns_are_typed_as_declared(spark, data_dir):
         ("rnk", "bigint")]
     assert batch.frequency_report(spark, root).dtypes == [
         ("is_total", "boolean"), ("source", "string"), ("pos", "bigint"), ("line", "string")]
+
+
+def test_current_lines_with_hot_files_split(spark, data_dir):
+    from wordtally.sources.text import current_lines
+
+    root = str(data_dir / "odd")
+    lines = spark.read.parquet(f"{root}/text_lines.parquet")
+    split = current_lines(lines, hot_lines=50)
+    plain = current_lines(lines)
+    assert rows_of(split.collect()) == rows_of(plain.collect())
+    expected = duck(root).execute(reference_sql.CURRENT_LINES_SQL).fetchall()
+    assert rows_of(split.collect()) == rows_of(expected)
+
+
+def test_rewrite_deltas_with_hot_files_split(spark, data_dir):
+    root = str(data_dir / "odd")
+    got = batch.rewrite_count_deltas(spark, root, hot_lines=20)
+    expected = duck(root).execute(reference_sql.REWRITE_COUNT_DELTAS_SQL).fetchall()
+    assert rows_of(got.collect()) == rows_of(expected)

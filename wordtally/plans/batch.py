@@ -13,17 +13,18 @@ from __future__ import annotations
 
 import string
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wordtally.functions.words import base_name, is_hidden_name
 from wordtally.operators import counting
 from wordtally.operators.counting import section_column
-from wordtally.operators.ranking import check_k, rank_all, report_positions, top_k
+from wordtally.operators.ranking import check_k, materialize, rank_all, report_positions, top_k
 from wordtally.operators.report import report_lines, write_report
 from wordtally.operators.tokens import WordRule, passes_shape_tests, split_tokens, words
 from wordtally.plans.catalog import TableFolder, scratch_path, spread
 from wordtally.sources.counts import read_counts, write_counts
+from wordtally.sources.text import HOT_FILE_LINES, keep_versions
 from wordtally.sources.text import current_lines as reduce_to_current
 
 LINE_KEYS = ["source", "file_path", "line_no"]
@@ -245,7 +246,7 @@ def input_accounting(spark: SparkSession, root: str, out: str | None = None) ->
 
 
 def rewrite_count_deltas(spark: SparkSession, root: str, stop: str = "english",
-                         delimiters: str = "ascii") -> DataFrame:
+                         delimiters: str = "ascii", hot_lines: int = HOT_FILE_LINES) -> DataFrame:
     """Change in word counts caused by files rewritten since their previous version.
 
     For each path with two or more versions, the newest version counts +1
@@ -255,19 +256,20 @@ def rewrite_count_deltas(spark: SparkSession, root: str, stop: str = "english",
     """
     tables = TableFolder(spark, root)
     lines = (tables.text_lines().select("file_path", "file_modified_at", "line_no", "text")
-             .where(~is_hidden_name(base_name("file_path"))).distinct())
-    versions = lines.select("file_path", "file_modified_at").distinct()
-    from pyspark.sql import Window
-
+             .where(~is_hidden_name(base_name("file_path"))))
+    # One row per file version (delivered lines), read by several branches.
+    versions = materialize(lines.groupBy("file_path", "file_modified_at")
+                           .agg(F.count(F.lit(1)).alias("_nv")))
     newest_first = Window.partitionBy("file_path").orderBy(F.col("file_modified_at").desc())
     pair = (versions.withColumn("_v", F.row_number().over(newest_first))
             .where(F.col("_v") <= 2)
-            .withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy("file_path")))
-            .where(F.col("_n") == 2)
+            .withColumn("_k", F.count(F.lit(1)).over(Window.partitionBy("file_path")))
+            .where(F.col("_k") == 2)
             .select("file_path", "file_modified_at",
                     F.when(F.col("_v") == 1, F.lit(1)).otherwise(F.lit(-1)).alias("_sign")))
-    signed = lines.join(pair, ["file_path", "file_modified_at"]).withColumn(
-        "source", base_name("file_path"))
+    line_counts = versions.groupBy("file_path").agg(F.sum("_nv").alias("_n"))
+    signed = (keep_versions(lines, pair, line_counts, hot_lines, how="inner").distinct()
+              .withColumn("source", base_name("file_path")))
     kept = words(signed, tables.rule(stop, delimiters), keep=["source", "_sign"])
     grouped = (kept.groupingSets([["source", "word"], ["word"]], "source", "word")
                .agg(F.sum("_sign").cast("long").alias("delta"), F.grouping("source").alias("_g")))

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wordtally.functions.words import LINE_END, base_name, is_hidden_name
+from wordtally.operators.ranking import materialize
 
 # Columns of Spark's binaryFile source.
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
@@ -26,31 +27,73 @@ BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, cont
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def current_lines(lines: DataFrame) -> DataFrame:
+# A file with more delivered lines than this is "hot": its lines are salted
+# so no task holds more than about this many of them.  At most
+# (total lines / HOT_FILE_LINES) files can be hot, which bounds the table of
+# hot files that is broadcast.
+HOT_FILE_LINES = 10_000_000
+
+
+def keep_versions(lines: DataFrame, versions: DataFrame, line_counts: DataFrame,
+                  hot_lines: int = HOT_FILE_LINES, how: str = "left_semi") -> DataFrame:
+    """Rows of ``lines`` whose (file_path, file_modified_at) is in ``versions``.
+
+    With ``how="inner"`` the other columns of ``versions`` (one row per
+    version) are carried along.
+
+    ``line_counts`` has one row per path with ``_n``, its delivered lines.
+    A join keyed by file and version would send a huge file to one task, so
+    lines of hot files get a salt (a hash of the line number modulo
+    ``ceil(_n / hot_lines)``) and their version keys are repeated once per
+    salt; other files use salt 0.  The join is then keyed by
+    (file, version, salt).  Tagging lines with their salt is a broadcast join
+    against the hot files, whose number is bounded by total lines /
+    ``hot_lines``.  When no file is hot (checked on ``line_counts``, which
+    should be a stored table) the join is a plain semi join.
+    """
+    hot = (line_counts.where(F.col("_n") > hot_lines)
+           .select("file_path", F.ceil(F.col("_n") / F.lit(hot_lines)).cast("int").alias("_salts")))
+    if hot.isEmpty():
+        # No key holds more than hot_lines lines: a plain semi join is safe.
+        keys = versions if how == "inner" else versions.select("file_path", "file_modified_at")
+        return lines.join(keys, ["file_path", "file_modified_at"], how)
+    salt = F.when(F.col("_salts").isNull(), F.lit(0)).otherwise(
+        F.pmod(F.xxhash64("line_no"), F.col("_salts")).cast("int"))
+    tagged = lines.join(F.broadcast(hot), "file_path", "left").withColumn("_salt", salt)
+    carried = [c for c in versions.columns if c not in ("file_path", "file_modified_at")]
+    keys = (versions.select("file_path", "file_modified_at", *(carried if how == "inner" else []))
+            .join(F.broadcast(hot), "file_path", "left")
+            .withColumn("_salt", F.explode(F.sequence(F.lit(0), F.coalesce("_salts", F.lit(1)) - 1)))
+            .drop("_salts"))
+    return (tagged.join(keys, ["file_path", "file_modified_at", "_salt"], how)
+            .drop("_salts", "_salt"))
+
+
+def current_lines(lines: DataFrame, hot_lines: int = HOT_FILE_LINES) -> DataFrame:
     """Reduce delivered text lines to the current corpus.
 
     Input columns: ``file_path, file_modified_at, line_no, text`` (others are
     ignored).  Hidden files are dropped; of each path only the newest version
     (greatest ``file_modified_at``) is kept; exact repeated rows count once.
 
-    Plan: the repeated rows go with a hash aggregate keyed by the whole row,
-    which combines copies map-side and spreads even a single huge file over
-    many tasks.  The newest version per path is a
-    separate aggregate with one row per file, joined back as a left semi join;
-    adaptive execution broadcasts it when it is small and otherwise splits
-    skewed partitions of the sort-merge join.
+    Plan: one aggregate with a row per path gives its newest version and its
+    number of delivered lines (combined map-side, checkpointed because three
+    branches read it; this runs a job); lines are kept by a join on
+    (path, version, salt) that splits hot files (see ``keep_versions``);
+    repeated rows go with a hash aggregate keyed by the whole row.  No step is
+    keyed by the file alone on the side that holds the lines.
     """
     visible = (lines.select("file_path", "file_modified_at", "line_no", "text")
                .where(~is_hidden_name(base_name("file_path"))))
+    # One row per file, read by several branches: written once.
+    stats = materialize(visible.groupBy("file_path").agg(
+        F.max("file_modified_at").alias("file_modified_at"), F.count(F.lit(1)).alias("_n")))
+    kept = keep_versions(visible, stats, stats.select("file_path", "_n"), hot_lines)
     # Copies are exact, so a distinct over the four columns removes them; it
     # plans as a hash aggregate (a keyed dropDuplicates keeps first(text),
     # which falls back to a sort aggregate).
-    distinct = visible.distinct()
-    newest = (visible.groupBy("file_path")
-              .agg(F.max("file_modified_at").alias("file_modified_at")))
-    kept = distinct.join(newest, ["file_path", "file_modified_at"], "left_semi")
-    return kept.select(base_name("file_path").alias("source"), "file_path",
-                       "file_modified_at", "line_no", "text")
+    return kept.distinct().select(base_name("file_path").alias("source"), "file_path",
+                                  "file_modified_at", "line_no", "text")
 
 
 def _decode_uri(col: F.Column) -> F.Column:
