@@ -14,9 +14,10 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wordtally.operators.tokens import WordRule
-from wordtally.sources.lists import collect_delimiters, delimiters_from_table, stop_words_from_table
+from wordtally.sources.lists import collect_delimiters, delimiter_chars, stop_words_from_table
 
 
 def spread(df: DataFrame) -> DataFrame:
@@ -57,7 +58,8 @@ class TableFolder:
         return stop_words_from_table(self.table("stop_entries"), list_name)
 
     def delimiters(self, list_name: str) -> list[str]:
-        return collect_delimiters(delimiters_from_table(self.table("delimiter_lines"), list_name))
+        lines = self.table("delimiter_lines").where(F.col("list_name") == F.lit(list_name))
+        return collect_delimiters(delimiter_chars(lines, distinct=False))
 
     def rule(self, stop: str | None = "english", delimiters: str = "ascii", **options) -> WordRule:
         """Word rule with the named stop list and delimiter list of this folder."""

@@ -20,7 +20,7 @@ from wordtally.operators.ranking import check_k, top_k
 from wordtally.operators.report import report_lines, write_report
 from wordtally.operators.tokens import WordRule, words
 from wordtally.sources.counts import write_counts
-from wordtally.sources.lists import collect_delimiters, delimiters_from_file, stop_words_from_file
+from wordtally.sources.lists import collect_delimiters, delimiter_chars, stop_words_from_file
 from wordtally.sources.text import read_text_files
 
 
@@ -33,7 +33,7 @@ def frequency_report_of_files(spark: SparkSession, inputs: str | list[str], out:
     Returns the report rows.
     """
     check_k(k)
-    rule = WordRule(delimiters=tuple(collect_delimiters(delimiters_from_file(spark, punctuation))),
+    rule = WordRule(delimiters=tuple(collect_delimiters(delimiter_chars(spark.read.text(punctuation), "value", distinct=False))),
                     stop_words=stop_words_from_file(spark, stop))
     counts = counting.count_words(words(read_text_files(spark, inputs), rule, keep=["source"]))
     if counts_out is not None:

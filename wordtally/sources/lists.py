@@ -36,12 +36,16 @@ def stop_words_from_file(spark: SparkSession, path: str | list[str]) -> DataFram
     return spark.read.text(path).select(F.col("value").alias("word")).distinct()
 
 
-def delimiter_chars(lines: DataFrame, line_col: str = "line") -> DataFrame:
-    """One row per distinct delimiter character of the given lines (column ``ch``)."""
+def delimiter_chars(lines: DataFrame, line_col: str = "line", distinct: bool = True) -> DataFrame:
+    """Delimiter characters of the given lines (column ``ch``), one row per distinct one.
+
+    With ``distinct=False`` every occurrence is a row (no shuffle), for
+    callers that collect the set anyway.
+    """
     trimmed = F.regexp_replace(F.col(line_col), _EDGE_CONTROL, "")
-    return (lines.select(F.explode(F.regexp_extract_all(trimmed, F.lit(_ONE_CHAR), F.lit(0)))
+    chars = lines.select(F.explode(F.regexp_extract_all(trimmed, F.lit(_ONE_CHAR), F.lit(0)))
                          .alias("ch"))
-            .distinct())
+    return chars.distinct() if distinct else chars
 
 
 def delimiters_from_table(lines: DataFrame, list_name: str | None = None,
@@ -65,8 +69,12 @@ def delimiters_from_file(spark: SparkSession, path: str | list[str]) -> DataFram
 
 
 def collect_delimiters(chars: DataFrame, ch_col: str = "ch") -> list[str]:
-    """The delimiter set as Python strings, to be compiled into the token regex."""
-    rows = chars.select(ch_col).distinct().limit(MAX_DELIMITERS + 1).collect()
+    """The delimiter set as Python strings, to be compiled into the token regex.
+
+    At most ``MAX_DELIMITERS`` character rows are read; a longer list is an
+    error rather than a silent cut.
+    """
+    rows = chars.select(ch_col).limit(MAX_DELIMITERS + 1).collect()
     if len(rows) > MAX_DELIMITERS:
-        raise ValueError(f"delimiter list holds more than {MAX_DELIMITERS} distinct characters")
-    return sorted(r[0] for r in rows if r[0])
+        raise ValueError(f"delimiter list holds more than {MAX_DELIMITERS} characters")
+    return sorted({r[0] for r in rows if r[0]})
