@@ -53,7 +53,10 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("k", nargs="?", type=int, default=100, help="entries per section")
     parser.add_argument("--counts", help="also keep the full count table here")
     args = parser.parse_args(argv)
-    check_k(args.k)
+    try:
+        check_k(args.k)
+    except ValueError as err:
+        parser.error(str(err))
     spark = SparkSession.builder.appName("wordtally").getOrCreate()
     frequency_report_of_files(spark, args.inputs, args.out, args.stop, args.punctuation, args.k,
                               counts_out=args.counts)
