@@ -14,6 +14,7 @@ where they are removed.
 
 from __future__ import annotations
 
+import datetime
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,6 +29,7 @@ from wordtally.sources.counts import read_counts, write_counts
 
 VERSION_KEY = ["file_path", "file_modified_at"]
 DEFAULT_BATCH_SECONDS = 30 * 24 * 3600
+_EPOCH = datetime.datetime(1970, 1, 1, tzinfo=datetime.timezone.utc)
 
 
 def _slice(ts: F.Column, seconds: int) -> F.Column:
@@ -107,8 +109,11 @@ def count_in_batches(lines: DataFrame, rule: WordRule, state: str,
         if max_batches is not None and ran >= max_batches:
             break
         path = f"{state.rstrip('/')}/parts/{batch}-{uuid.uuid4().hex}"
-        batch_counts(sliced.where(F.col("_batch") == batch).drop("_batch"), rule) \
-            .write.mode("errorifexists").parquet(path)
+        # A plain time range, so the scan prunes row groups by ingested_at.
+        start = _EPOCH + datetime.timedelta(seconds=batch * batch_seconds)
+        end = start + datetime.timedelta(seconds=batch_seconds)
+        in_batch = (F.col("ingested_at") >= F.lit(start)) & (F.col("ingested_at") < F.lit(end))
+        batch_counts(lines.where(in_batch), rule).write.mode("errorifexists").parquet(path)
         log.commit(batch, path)
         ran += 1
     paths = list(log.committed().values())
