@@ -134,3 +134,29 @@ def test_hourly_windows_drop_lines_behind_the_watermark(spark, scratch):
            for r in spark.read.parquet(f"{scratch}/out").collect()}
     assert (10, "alpha", 2) in got
     assert all(word != "gamma" for _, word, _ in got)
+
+
+def test_daily_counts_merge_across_batches(spark, data_dir, scratch):
+    from wordtally.sources.store import PartitionedTable
+    from wordtally.streaming.jobs import publish_daily
+    from tests.conftest import duck, rows_of
+    from wordtally.plans import reference_sql
+
+    root = str(data_dir / "odd")
+    staged = f"{scratch}/staged"
+    parts = _stage_lines(spark, root, staged)
+    inbox = f"{scratch}/inbox"
+    os.makedirs(inbox)
+    rule = TableFolder(spark, root).rule()
+    table = PartitionedTable(spark, f"{scratch}/daily", "day date, word string, cnt long")
+    for i, name in enumerate(parts):
+        os.link(f"{staged}/{name}", f"{inbox}/{name}")
+        if i in (1, len(parts) - 1):
+            lines = stream_table(spark, inbox, "*.parquet", max_files=2)
+            query = (daily_counts(lines, rule).writeStream.outputMode("update")
+                     .foreachBatch(publish_daily(table))
+                     .option("checkpointLocation", f"{scratch}/ck")
+                     .trigger(availableNow=True).start())
+            _run(query)
+    expected = duck(root).execute(reference_sql.DAILY_WORD_COUNTS_SQL).fetchall()
+    assert rows_of(table.read().collect()) == rows_of(expected)
