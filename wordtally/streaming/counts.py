@@ -18,9 +18,9 @@ Batch side (``foreachBatch``), per micro-batch:
    gives signed changes per (section, word) and per word, which are added to
    the count table (rows that reach zero disappear).  The top-k table, when
    asked for, is ranked from the new count table.
-4. A log record names the batch and the new bucket versions; it is written
-   last, so a batch that stopped half-way is redone from the old state, and
-   a replayed batch that was recorded changes nothing.
+4. The new bucket versions are committed last (``PartitionedTable``), so a
+   batch that stopped half-way is redone from the old state, and a replayed
+   batch that was recorded changes nothing.
 
 A micro-batch therefore reads state in proportion to the buckets it touches;
 the count table itself is rewritten per batch (its size is the number of
@@ -29,18 +29,15 @@ distinct (section, word) pairs).
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from wordtally.functions.words import base_name, is_hidden_name
 from wordtally.operators import counting
 from wordtally.operators.ranking import materialize, top_k
 from wordtally.operators.tokens import WordRule
 from wordtally.plans.resumable import VERSION_KEY, batch_counts
-from wordtally.sources.store import VersionedTable
+from wordtally.sources.store import PartitionedTable, VersionedTable
 
 PART_KEY = [*VERSION_KEY, "source", "word"]
 PART_SCHEMA = ("file_path string, file_modified_at timestamp, source string, word string, "
@@ -55,7 +52,7 @@ def new_lines(stream: DataFrame) -> DataFrame:
 
 
 def _bucket(buckets: int) -> F.Column:
-    return F.pmod(F.xxhash64("file_path"), F.lit(buckets)).cast("int").alias("_bucket")
+    return F.pmod(F.xxhash64("file_path"), F.lit(buckets)).cast("string").alias("_part")
 
 
 def _signed_changes(new: DataFrame, old: DataFrame) -> DataFrame:
@@ -81,73 +78,41 @@ class CountKeeper:
         self.k = k
         self.buckets = buckets
 
-    # --- state layout -----------------------------------------------------------
-
-    def _records(self, spark: SparkSession) -> list[dict]:
-        try:
-            log = (spark.read.option("recursiveFileLookup", "true")
-                   .schema("batch string, path string, buckets array<int>")
-                   .json(f"{self.root}/_log"))
-        except AnalysisException:
-            return []
-        return [r.asDict() for r in log.collect()]
-
-    def _latest_paths(self, records: list[dict]) -> dict[int, str]:
-        # Records are written one per batch in batch order; a later batch's
-        # folder supersedes an earlier one for the buckets it names.
-        latest: dict[int, str] = {}
-        for record in sorted(records, key=lambda r: int(r["batch"].split("-")[1])):
-            for b in record["buckets"] or []:
-                latest[b] = f"{record['path']}/_bucket={b}"
-        return latest
-
-    def _state(self, spark: SparkSession, paths: list[str]) -> DataFrame:
-        if not paths:
-            return spark.createDataFrame([], PART_SCHEMA)
-        return spark.read.schema(PART_SCHEMA).parquet(*paths)
-
-    def tables(self, spark: SparkSession) -> tuple[VersionedTable, VersionedTable]:
-        return (VersionedTable(spark, f"{self.root}/counts"),
+    def tables(self, spark: SparkSession) -> tuple[PartitionedTable, VersionedTable,
+                                                   VersionedTable]:
+        return (PartitionedTable(spark, f"{self.root}/state", PART_SCHEMA),
+                VersionedTable(spark, f"{self.root}/counts"),
                 VersionedTable(spark, f"{self.root}/top"))
 
-    # --- one micro-batch ----------------------------------------------------------
-
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         tag = f"batch-{batch_id}"
-        records = self._records(spark)
-        if any(r["batch"] == tag for r in records):
+        state, counts, top = self.tables(spark)
+        if state.applied(tag):
             return
-        counts, top = self.tables(spark)
         fresh = materialize(batch_counts(batch, self.rule).select(
             "file_path", "file_modified_at", "source", "word", "cnt", _bucket(self.buckets)))
-        touched = sorted(r["_bucket"] for r in fresh.select("_bucket").distinct().collect())
-        latest = self._latest_paths(records)
-        old = self._state(spark, [latest[b] for b in touched if b in latest])
-        merged = (old.unionByName(fresh.drop("_bucket"))
+        touched = sorted(str(r["_part"]) for r in fresh.select("_part").distinct().collect())
+        old = state.read(touched)
+        merged = (old.unionByName(fresh.drop("_part"))
                   .groupBy(*PART_KEY).agg(F.sum("cnt").cast("long").alias("cnt")))
         newest = merged.groupBy("file_path").agg(
             F.max("file_modified_at").alias("file_modified_at"))
-        path = f"{self.root}/state/{tag}-{uuid.uuid4().hex}"
-        (merged.join(newest, VERSION_KEY, "left_semi").select("*", _bucket(self.buckets))
-         .write.mode("errorifexists").partitionBy("_bucket").parquet(path))
-        state = self._state(spark, [f"{path}/_bucket={b}" for b in touched])
+        current = materialize(merged.join(newest, VERSION_KEY, "left_semi"))
         if not counts.applied(tag):
             before = counts.read()
-            changes = _signed_changes(state, old)
+            changes = _signed_changes(current, old)
             table = changes if before is None else counting.merge_counts(before, changes)
             counts.commit(table.where(F.col("cnt") != 0), tag)
         if self.k is not None and not top.applied(tag):
-            latest_counts = counts.read()
-            if latest_counts is not None:
-                top.commit(top_k(latest_counts.select(*counting.COUNT_COLUMNS), self.k), tag)
-        record = spark.createDataFrame([(tag, path, touched)],
-                                       "batch string, path string, buckets array<int>")
-        record.coalesce(1).write.mode("errorifexists").json(
-            f"{self.root}/_log/{tag}-{uuid.uuid4().hex}")
+            latest = counts.read()
+            if latest is not None:
+                top.commit(top_k(latest.select(*counting.COUNT_COLUMNS), self.k), tag)
+        # Written last: the record makes the new state current.
+        state.commit(current.select("*", _bucket(self.buckets)), tag, touched)
 
     def counts(self, spark: SparkSession) -> DataFrame | None:
-        return self.tables(spark)[0].read()
+        return self.tables(spark)[1].read()
 
     def top(self, spark: SparkSession) -> DataFrame | None:
-        return self.tables(spark)[1].read()
+        return self.tables(spark)[2].read()
