@@ -27,9 +27,10 @@ def spread(df: DataFrame) -> DataFrame:
     work right after such a scan would then run on one core.  A large input
     already has many partitions and is left alone, so no shuffle is added.
     """
-    want = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < want:
-        return df.repartition(want)
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        # Two partitions per core even out rows of very different lengths.
+        return df.repartition(2 * cores)
     return df
 
 
