@@ -39,3 +39,13 @@ def test_documents_scan_reads_only_needed_columns(spark, data_dir):
 def test_large_k_is_salted(spark, data_dir):
     plan = _plan(batch.top_words_large_k(spark, str(data_dir / "sf0.001")))
     assert "xxhash64" in plan
+
+
+def test_hot_files_join_on_a_salted_key(spark, data_dir):
+    from wordtally.sources.text import current_lines
+
+    lines = spark.read.parquet(str(data_dir / "odd" / "text_lines.parquet"))
+    plan = _plan(current_lines(lines, hot_lines=50))
+    # Lines carry a salt and hot version keys are repeated once per salt.
+    assert "_salt" in plan
+    assert "Generate explode(sequence(0" in plan
