@@ -15,6 +15,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 
@@ -114,14 +115,24 @@ class PartitionedTable:
         paths = [current[p] for p in (current if parts is None else parts) if p in current]
         if not paths:
             return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*paths)
+        stored = self.spark.read.schema(self.schema + ", _row boolean").parquet(*paths)
+        return stored.where(F.col("_row")).drop("_row")
 
     def commit(self, df: DataFrame, batch: str, parts: list[str]) -> None:
-        """Replace ``parts`` by the rows of ``df`` (which has a ``_part`` column)."""
+        """Replace ``parts`` by the rows of ``df`` (which has a ``_part`` column).
+
+        Each named part also gets one marker row, so a part left without
+        rows is still written (and read as empty).
+        """
         if self.applied(batch):
             return
         path = f"{self.root}/data/{batch}-{uuid.uuid4().hex}"
-        df.write.mode("errorifexists").partitionBy("_part").parquet(path)
+        columns = [c for c in df.columns if c != "_part"]
+        markers = self.spark.createDataFrame([(str(p),) for p in parts], "_part string").select(
+            *[F.lit(None).cast(df.schema[c].dataType).alias(c) for c in columns],
+            F.lit(None).cast("boolean").alias("_row"), "_part")
+        rows = df.select(*columns, F.lit(True).alias("_row"), F.col("_part").cast("string"))
+        rows.unionByName(markers).write.mode("errorifexists").partitionBy("_part").parquet(path)
         seq = max((r["seq"] for r in self.records()), default=0) + 1
         record = self.spark.createDataFrame(
             [(seq, batch, path, [str(p) for p in parts])],
