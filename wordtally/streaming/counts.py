@@ -15,16 +15,18 @@ Batch side (``foreachBatch``), per micro-batch:
    counts of the earlier one; late rows of the current version count like
    others.
 3. The difference between the new and the old state of the touched buckets
-   gives signed changes per (section, word) and per word, which are added to
-   the count table (rows that reach zero disappear).  The top-k table, when
-   asked for, is ranked from the new count table.
+   gives signed changes per (section, word) and per word.  The count table
+   is partitioned too (file sections by section name, the total by word), so
+   only the parts with changes are rewritten; rows that reach zero
+   disappear.  The top-k table, when asked for, is re-ranked for the
+   sections in changed parts and for the total.
 4. The new bucket versions are committed last (``PartitionedTable``), so a
    batch that stopped half-way is redone from the old state, and a replayed
    batch that was recorded changes nothing.
 
-A micro-batch therefore reads state in proportion to the buckets it touches;
-the count table itself is rewritten per batch (its size is the number of
-distinct (section, word) pairs).
+A micro-batch therefore reads and rewrites state in proportion to the
+buckets it touches.  Re-ranking the total reads all total rows (the
+vocabulary) when any word changed.
 """
 
 from __future__ import annotations
@@ -37,12 +39,14 @@ from wordtally.operators import counting
 from wordtally.operators.ranking import materialize, top_k
 from wordtally.operators.tokens import WordRule
 from wordtally.plans.resumable import VERSION_KEY, batch_counts
-from wordtally.sources.store import PartitionedTable, VersionedTable
+from wordtally.sources.store import PartitionedTable
 
 PART_KEY = [*VERSION_KEY, "source", "word"]
 PART_SCHEMA = ("file_path string, file_modified_at timestamp, source string, word string, "
                "cnt long")
-DEFAULT_BUCKETS = 256
+COUNT_SCHEMA = "is_total boolean, source string, word string, cnt long"
+COUNT_COLUMNS_RANKED = ["is_total", "source", "word", "cnt", "rnk"]
+DEFAULT_BUCKETS = 64
 
 
 def new_lines(stream: DataFrame) -> DataFrame:
@@ -68,6 +72,15 @@ def _signed_changes(new: DataFrame, old: DataFrame) -> DataFrame:
         .alias("source"), "word", F.col("cnt").cast("long").alias("cnt"))
 
 
+def _count_part(buckets: int) -> F.Column:
+    # File-section rows are bucketed by section, total rows by word.
+    return (F.when(F.col("is_total"),
+                   F.concat(F.lit("t"), F.pmod(F.xxhash64("word"), F.lit(buckets)).cast("string")))
+            .otherwise(F.concat(F.lit("f"),
+                                F.pmod(F.xxhash64("source"), F.lit(buckets)).cast("string")))
+            .alias("_part"))
+
+
 class CountKeeper:
     """``foreachBatch`` sink that keeps count tables up to date under ``root``."""
 
@@ -78,11 +91,11 @@ class CountKeeper:
         self.k = k
         self.buckets = buckets
 
-    def tables(self, spark: SparkSession) -> tuple[PartitionedTable, VersionedTable,
-                                                   VersionedTable]:
+    def tables(self, spark: SparkSession) -> tuple[PartitionedTable, PartitionedTable,
+                                                   PartitionedTable]:
         return (PartitionedTable(spark, f"{self.root}/state", PART_SCHEMA),
-                VersionedTable(spark, f"{self.root}/counts"),
-                VersionedTable(spark, f"{self.root}/top"))
+                PartitionedTable(spark, f"{self.root}/counts", COUNT_SCHEMA),
+                PartitionedTable(spark, f"{self.root}/top", COUNT_SCHEMA + ", rnk long"))
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -99,20 +112,29 @@ class CountKeeper:
         newest = merged.groupBy("file_path").agg(
             F.max("file_modified_at").alias("file_modified_at"))
         current = materialize(merged.join(newest, VERSION_KEY, "left_semi"))
+        changes = materialize(_signed_changes(current, old).select("*", _count_part(self.buckets)))
+        changed = sorted(str(r["_part"]) for r in changes.select("_part").distinct().collect())
         if not counts.applied(tag):
-            before = counts.read()
-            changes = _signed_changes(current, old)
-            table = changes if before is None else counting.merge_counts(before, changes)
-            counts.commit(table.where(F.col("cnt") != 0), tag)
+            before = counts.read(changed)
+            table = counting.merge_counts(before, changes.drop("_part")).where(F.col("cnt") != 0)
+            counts.commit(table.select("*", _count_part(self.buckets)), tag, changed)
         if self.k is not None and not top.applied(tag):
-            latest = counts.read()
-            if latest is not None:
-                top.commit(top_k(latest.select(*counting.COUNT_COLUMNS), self.k), tag)
+            # Sections in untouched buckets keep their top k; the total is re-ranked
+            # when any of its word buckets changed.
+            file_parts = [p for p in changed if p.startswith("f")]
+            ranked = top_k(counts.read(file_parts), self.k).withColumn(
+                "_part", _count_part(self.buckets))
+            parts = list(file_parts)
+            if any(p.startswith("t") for p in changed):
+                totals = counts.read([f"t{b}" for b in range(self.buckets)])
+                ranked = ranked.unionByName(top_k(totals, self.k).withColumn("_part", F.lit("total")))
+                parts.append("total")
+            top.commit(ranked.select(*COUNT_COLUMNS_RANKED, "_part"), tag, parts)
         # Written last: the record makes the new state current.
         state.commit(current.select("*", _bucket(self.buckets)), tag, touched)
 
-    def counts(self, spark: SparkSession) -> DataFrame | None:
+    def counts(self, spark: SparkSession) -> DataFrame:
         return self.tables(spark)[1].read()
 
-    def top(self, spark: SparkSession) -> DataFrame | None:
+    def top(self, spark: SparkSession) -> DataFrame:
         return self.tables(spark)[2].read()
