@@ -71,11 +71,12 @@ def materialize(df: DataFrame) -> DataFrame:
     """Write ``df`` to the session's checkpoint folder and cut its lineage.
 
     Used where later steps must see exactly the same rows and partitions
-    (row positions).  The folder is ``spark.checkpoint.dir``; on a cluster it
-    must be shared storage.
+    (row positions).  The folder is ``spark.checkpoint.dir`` or, without that
+    setting, the warehouse folder; both are shared storage on a cluster.
     """
-    if df.sparkSession.sparkContext.getCheckpointDir() is None:
-        raise RuntimeError("set spark.checkpoint.dir (a shared folder) to rank whole tables")
+    spark = df.sparkSession
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(spark.conf.get("spark.sql.warehouse.dir"))
     return df.checkpoint(eager=True)
 
 

@@ -35,10 +35,12 @@ def spread(df: DataFrame) -> DataFrame:
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
-    """A fresh folder below the session's checkpoint folder for job outputs."""
-    base = spark.sparkContext.getCheckpointDir()
-    if base is None:
-        raise RuntimeError("set spark.checkpoint.dir (a shared folder) for job outputs")
+    """A fresh folder for job outputs, in a place that all executors share.
+
+    That is the folder of ``spark.checkpoint.dir`` or, without that setting,
+    the warehouse folder.
+    """
+    base = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.sql.warehouse.dir")
     return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex}"
 
 
