@@ -53,10 +53,17 @@ def _body(lines: list[bytes], start: int, stop: int) -> bytes:
     return b"\n".join(line for line in lines[start:stop + 1] if line.strip())
 
 
-@F.udf(returnType="array<struct<_hash: bigint, _body: binary>>", useArrow=False)
-def _bodies(text: str, places: list) -> list:
-    lines = text.encode().split(b"\n")
-    return [(p._hash, _body(lines, p._from, p._to)) for p in places]
+def _bodies(text: str):
+    """The lines at the ``_places`` of each document."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(batches, text):
+            found = []
+            for value, places in zip(utf8(part.column(text)), part.column("_places").to_pylist()):
+                lines = value.split(b"\n")
+                found += [(p["_hash"], _body(lines, p["_from"], p["_to"])) for p in places]
+            yield pa.RecordBatch.from_arrays([pa.array([f[0] for f in found], pa.int64()),
+                                              pa.array([f[1] for f in found], pa.binary())], names=["_hash", "_body"])
+    return run
 
 
 @F.udf(returnType="struct<text: string, removed_lines: bigint>", useArrow=False)
@@ -97,15 +104,16 @@ def drop_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS, id_col: str
     place = F.struct("_id", "_key", "_from", "_to")
     firsts = stored(windows.groupBy("_hash").agg(F.min(place).alias("_first"), F.count(F.lit(1)).alias("_n"))
                     .where("_n > 1").select("_hash", "_first"), "first-windows")
-    # The lines of first occurrences, read once for each distinct passage.
+    # The lines of first occurrences, read once for each distinct passage.  Both
+    # joins take the whole rows of ``docs`` by key, so Spark moves the texts once.
+    keyed = docs.withColumn("_key", key)
     wanted = firsts.select("_first._key", F.struct("_hash", "_first._from", "_first._to").alias("_p"))
-    bodies = (rows.select("_key", "_text")
-              .join(wanted.groupBy("_key").agg(F.collect_list("_p").alias("_places")), "_key")
-              .select(F.inline(_bodies("_text", "_places"))).dropDuplicates(["_hash"]))
+    bodies = (keyed.join(wanted.groupBy("_key").agg(F.collect_list("_p").alias("_places")), "_key")
+              .mapInArrow(_bodies(text_col), "_hash bigint, _body binary").dropDuplicates(["_hash"]))
     again = (windows.join(firsts, "_hash").where(~place.eqNullSafe(F.col("_first")))
              .select("_hash", "_key", "_from", "_to").join(bodies, "_hash")
              .groupBy("_key").agg(F.collect_list(F.struct("_from", "_to", "_body")).alias("_places")))
-    cut = docs.withColumn("_key", key).join(again, "_key", "left").withColumn(
+    cut = keyed.join(again, "_key", "left").withColumn(
         "_cut", _without(F.col(text_col), "_places", F.lit(min_words)))
     return cut.select(*[F.col("_cut.text").alias(c) if c == text_col else F.col(c)
                         for c in docs.columns if c != into], F.col("_cut.removed_lines").alias(into))
@@ -113,5 +121,4 @@ def drop_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS, id_col: str
 
 def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the passages that an earlier document holds."""
-    return drop_repeated_lines(spark.read.parquet(f"{folder}/documents.parquet")).select(
-        "doc_id", "text", "removed_lines")
+    return drop_repeated_lines(spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text"))
