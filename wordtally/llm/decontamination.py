@@ -228,14 +228,15 @@ def contamination(docs: DataFrame, items: DataFrame, window: int = WINDOW,
     shared = found.groupBy(*doc).agg(
         F.array_sort(F.collect_set(F.when(F.col("exact"), F.col("item_id")))).alias("item_ids"),
         F.collect_set("item_id").alias("_any"))
-    entries = index.select("segment", F.posexplode("ids").alias("_n", id_col), "starts").select(
-        "segment", id_col, F.element_at("starts", F.col("_n") + 1).alias("_start"),
-        (F.element_at("starts", F.col("_n") + 2) - F.element_at("starts", F.col("_n") + 1)).alias("n_words"))
+    start, end = (lambda i, k=k: F.get(F.col("starts"), i + k) for k in (0, 1))
+    entries = index.select("segment", F.explode(F.transform("ids", lambda doc, i: F.struct(
+        doc.alias("id"), start(i).alias("start"), (end(i) - start(i)).alias("n_words")))).alias("_d")).select(
+            "segment", F.col("_d.id").alias(id_col), F.col("_d.start").alias("_start"), "_d.n_words")
     none = F.array().cast(shared.schema["item_ids"].dataType)
     # A document without words starts where the next one does.
     has_words = F.col("n_words") > 0
     return (entries.withColumn("_start", F.when(has_words, F.col("_start")))
-            .join(hits.join(shared, doc), doc, "left").select(
+            .join(shared.join(hits, doc, "left"), doc, "left").select(
                 id_col, "n_words", F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"),
                 F.coalesce("item_ids", none).alias("item_ids"),
                 F.coalesce(F.array_sort(F.array_except("_any", "item_ids")), none).alias("near_item_ids")))

@@ -16,7 +16,7 @@ from math import log
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wordtally.llm.support import stored, word_array
+from wordtally.llm.support import carried, stored, word_array
 
 #: Phrases that name a licence by themselves.
 NAMED = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
@@ -92,7 +92,7 @@ def _named(phrase: str, label: str) -> Column:
                        lambda x: F.struct(F.lit(label).alias("label"), x["place"].alias("place")))
 
 
-def notices(words: DataFrame, row: str = "_row") -> DataFrame:
+def notices(words: DataFrame, row: str = "_number") -> DataFrame:
     """(row, labels, coverage) for rows of ``licence_words`` that hold a notice.
 
     ``coverage`` is the IDF-weighted share of the best notice's words that stand in place.
@@ -115,7 +115,9 @@ def notices(words: DataFrame, row: str = "_row") -> DataFrame:
 
     own = F.array_distinct(F.transform("found", lambda x: idf[x["word"]]))
     least = F.array_min(F.slice(F.sort_array(own, asc=False), 1, ANCHORS))
-    aligned = (words.where(F.size("found") > 0).select(row, least.alias("_least"), F.explode("found").alias("_x"))
+    # ``_least`` comes first: beside explode it would be worked out again for every word.
+    aligned = (words.where(F.size("found") > 0).select(row, "found", least.alias("_least"))
+               .select(row, "_least", F.explode("found").alias("_x"))
                .select(row, "_least", "_x.place", idf[F.col("_x.word")].alias("_idf"),
                        F.explode(postings[F.col("_x.word")]).alias("_p"))
                .groupBy(row, "_p.notice", (F.col("place") - F.col("_p.at")).alias("_start"))
@@ -136,14 +138,14 @@ def scan_licences(docs: DataFrame, text_col: str = "text") -> DataFrame:
     for none.  Null and empty texts have no words, an empty ``named`` and no
     labels.  Repeated rows are scanned each for itself.
     """
-    kept = [c for c in docs.columns if c not in (text_col, "n_words", "found", "_row", "_w")]
-    words = stored(licence_words(docs.select(*kept, text_col), text_col)
-                   .withColumn("_row", F.monotonically_increasing_id()), "licence-words")
+    new = ("n_words", "named", "labels", "score")
+    words = stored(licence_words(docs.select(carried(docs, text_col, *new), F.col(text_col).alias("_text")), "_text")
+                   .withColumn("_number", F.monotonically_increasing_id()), "licence-words")
     named = F.concat(*[_named(phrase, label) for phrase, label in NAMED.items()])
-    found = words.join(notices(words), "_row", "left").withColumn("named", named)
+    found = words.join(notices(words), "_number", "left").withColumn("named", named)
     names = F.transform("named", lambda x: x["label"])
     return found.select(
-        *kept, "n_words", "named",
+        "_row.*", "n_words", "named",
         F.array_sort(F.array_union(names, F.coalesce("labels", F.array().cast("array<string>")))).alias("labels"),
         F.when(F.size("named") > 0, 1.0).otherwise(F.coalesce("coverage", F.lit(0.0))).alias("score"))
 

@@ -64,7 +64,7 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...] = SOURCE_WEIGHTS
 
 
 def mix_sources(docs: DataFrame, targets: DataFrame, seed: int = 0, slice_rows: int = SLICE_ROWS) -> DataFrame:
-    """Add ``source_size, target, copies`` to ``docs`` (doc_id, source, size, quality).
+    """``docs`` (doc_id, source, size, quality) with ``source_size, target, copies``.
 
     ``copies`` says how often the mix takes the document.  ``targets`` has the
     columns of ``source_targets``.  The last document of a source is taken if
@@ -72,6 +72,7 @@ def mix_sources(docs: DataFrame, targets: DataFrame, seed: int = 0, slice_rows:
     mixes.  A source of any size is summed in slices of its key order of about
     ``slice_rows`` documents.
     """
+    docs = docs.select("doc_id", "source", "size", "quality")
     uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 11) + 0.5) / F.lit(2.0**53)
     counts = docs.groupBy("source").agg(F.count(F.lit(1)).alias("_docs"))
     per_source = targets.join(counts.withColumnRenamed("source", "_s"), F.col("source").eqNullSafe(F.col("_s"))).select(

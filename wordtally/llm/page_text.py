@@ -20,8 +20,9 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
-from wordtally.llm.support import slices, stored
+from wordtally.llm.support import carried, slices, stored
 
 IMPORTANT = 0.5     # least importance of a branch that stays
 TRUST = 0.4         # most weight of the entropy against the stated role
@@ -164,11 +165,10 @@ def main_text(pages: DataFrame, url_col: str = "url", html_col: str = "html") ->
     """
     removed = stored(style_tree(pages, url_col, html_col).where(F.col("importance") < IMPORTANT)
                      .groupBy("_host").agg(F.collect_list("node").alias("_removed")), "removed-branches")
-    kept = [c for c in pages.columns if c not in (html_col, "text")]
-    rows = pages.select(*kept, F.col(html_col).alias("_html"), _host(url_col).alias("_host")).join(
-        removed, "_host", "left").select(*kept, "_html", "_removed")
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.select(*kept).schema)
-    return rows.mapInArrow(_main_text, f"{schema}, text string")
+    rows = pages.select(carried(pages, html_col, "text"), F.col(html_col).alias("_html"), _host(url_col).alias("_host"))
+    rows = rows.join(removed, "_host", "left").select("_row", "_html", "_removed")
+    schema = StructType([rows.schema["_row"], StructField("text", StringType())])
+    return rows.mapInArrow(_main_text, schema).select("_row.*", "text")
 
 
 def article_texts(spark: SparkSession, folder: str) -> DataFrame:

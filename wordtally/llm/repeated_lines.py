@@ -17,8 +17,9 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from wordtally.llm.support import mix64, slices, stored, utf8
+from wordtally.llm.support import carried, mix64, slices, stored, utf8
 
 MIN_WORDS = 50
 
@@ -53,12 +54,12 @@ def _body(lines: list[bytes], start: int, stop: int) -> bytes:
     return b"\n".join(line for line in lines[start:stop + 1] if line.strip())
 
 
-def _bodies(text: str):
+def _bodies():
     """The lines at the ``_places`` of each document."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches, text):
+        for part in slices(batches, "_text"):
             found = []
-            for value, places in zip(utf8(part.column(text)), part.column("_places").to_pylist()):
+            for value, places in zip(utf8(part.column("_text")), part.column("_places").to_pylist()):
                 lines = value.split(b"\n")
                 found += [(p["_hash"], _body(lines, p["_from"], p["_to"])) for p in places]
             yield pa.RecordBatch.from_arrays([pa.array([f[0] for f in found], pa.int64()),
@@ -66,7 +67,8 @@ def _bodies(text: str):
     return run
 
 
-@F.udf(returnType="struct<text: string, removed_lines: bigint>", useArrow=False)
+@F.udf(returnType=StructType([StructField("text", StringType()), StructField("removed_lines", LongType())]),
+       useArrow=False)
 def _without(text: str | None, places: list | None, min_words: int) -> tuple:
     """``text`` without the runs of repeated lines that hold more than ``min_words`` words."""
     if not text or not places:
@@ -106,16 +108,16 @@ def drop_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS, id_col: str
                     .where("_n > 1").select("_hash", "_first"), "first-windows")
     # The lines of first occurrences, read once for each distinct passage.  Both
     # joins take the whole rows of ``docs`` by key, so Spark moves the texts once.
-    keyed = docs.withColumn("_key", key)
+    keyed = docs.select(key.alias("_key"), F.col(text_col).alias("_text"), carried(docs, text_col, into))
     wanted = firsts.select("_first._key", F.struct("_hash", "_first._from", "_first._to").alias("_p"))
     bodies = (keyed.join(wanted.groupBy("_key").agg(F.collect_list("_p").alias("_places")), "_key")
-              .mapInArrow(_bodies(text_col), "_hash bigint, _body binary").dropDuplicates(["_hash"]))
+              .mapInArrow(_bodies(), "_hash bigint, _body binary").dropDuplicates(["_hash"]))
     again = (windows.join(firsts, "_hash").where(~place.eqNullSafe(F.col("_first")))
              .select("_hash", "_key", "_from", "_to").join(bodies, "_hash")
              .groupBy("_key").agg(F.collect_list(F.struct("_from", "_to", "_body")).alias("_places")))
     cut = keyed.join(again, "_key", "left").withColumn(
-        "_cut", _without(F.col(text_col), "_places", F.lit(min_words)))
-    return cut.select(*[F.col("_cut.text").alias(c) if c == text_col else F.col(c)
+        "_cut", _without("_text", "_places", F.lit(min_words)))
+    return cut.select(*[F.col("_cut.text").alias(c) if c == text_col else F.col(f"_row.`{c}`")
                         for c in docs.columns if c != into], F.col("_cut.removed_lines").alias(into))
 
 

@@ -61,6 +61,14 @@ def slices(batches: Iterator[pa.RecordBatch], text: str,
             yield batch.slice(start, stop - start)
 
 
+def carried(docs: DataFrame, *replaced: str) -> Column:
+    """All columns of ``docs`` but the ``replaced`` ones as one struct, ``_row``.
+
+    Inside it no column of the caller can clash with an operator's own.
+    """
+    return F.struct(*[F.col(f"`{c}`") for c in docs.columns if c not in replaced]).alias("_row")
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` below the session's checkpoint folder and read it back.
 

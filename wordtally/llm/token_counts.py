@@ -20,8 +20,9 @@ import regex
 import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
-from wordtally.llm.support import slices
+from wordtally.llm.support import carried, slices
 
 #: How the encoder splits text into pre-tokens.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -153,8 +154,8 @@ def count_edited_tokens(docs: DataFrame, ranks: bytes, text_col: str = "text", e
     Null counts as the empty text, as no edits, or as an empty insertion.
     """
     new = ("n_tokens", "edited_tokens", "encoded_chars")
-    kept = [c for c in docs.columns if c not in (text_col, edits_col, *new)]
-    rows = docs.select(*kept, F.col(text_col).alias("_text"), F.col(edits_col).alias("_edits"))
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.select(*kept).schema)
-    return rows.mapInArrow(_count(docs.sparkSession.sparkContext.broadcast(ranks), "_edits"),
-                           f"{schema}, {', '.join(f'{c} bigint' for c in new)}")
+    rows = docs.select(carried(docs, text_col, edits_col, *new), F.col(text_col).alias("_text"),
+                       F.col(edits_col).alias("_edits"))
+    ranks = docs.sparkSession.sparkContext.broadcast(ranks)
+    schema = StructType([rows.schema["_row"], *[StructField(c, LongType()) for c in new]])
+    return rows.mapInArrow(_count(ranks, "_edits"), schema).select("_row.*", *new)

@@ -23,7 +23,7 @@ from wordtally.llm.support import fold_words, mix64, slices, utf8
 SLOTS = 1 << 20
 PREFIXES = (4, 5, 6)        # bytes of a word's beginning that are terms of their own
 SAMPLE_DOCUMENTS = 20_000   # most labelled documents that the model is fitted on
-TERMS = 4096                # slots that the model uses, by association with the label
+TERMS = 1024                # slots that the model uses, by association with the label
 FACTORS = 8
 EPOCHS = 30
 
