@@ -6,12 +6,14 @@ import os
 
 from wordtally.operators.counting import COUNT_COLUMNS
 from wordtally.operators.ranking import top_k
+from wordtally.operators.tokens import WordRule
 from wordtally.plans.batch import counts_of_lines
 from wordtally.plans.catalog import TableFolder
-from wordtally.plans.resumable import count_in_batches
+from wordtally.plans.resumable import count_in_batches, resumable_count_job
 from wordtally.sources.text import lines_from_blobs
 from wordtally.streaming.jobs import (
-    daily_counts, ingest_files, keep_counts, stream_table, _run)
+    daily_counts, ingest_files, keep_counts, stream_file_ingest, stream_table, streaming_word_counts,
+    windowed_counts_with_watermark, _run)
 
 
 def _table(df):
@@ -160,3 +162,48 @@ def test_daily_counts_merge_across_batches(spark, data_dir, scratch):
             _run(query)
     expected = duck(root).execute(reference_sql.DAILY_WORD_COUNTS_SQL).fetchall()
     assert rows_of(table.read().collect()) == rows_of(expected)
+
+
+def _made_up_lines(spark, days):
+    """Lines made up for the test: one new file on each day, and a rewrite of the first file on day 40."""
+    rows = [(f"/c/f{d}.txt", d, 1, f"common word{d} common", d) for d in days]
+    rows += [("/c/f1.txt", 40, 1, "rewritten", 40)] if 40 in days else []
+    day = "timestamp_seconds({} * 86400)".format
+    return spark.createDataFrame(rows, "file_path string, m long, line_no long, text string, i long").selectExpr(
+        "file_path", f"{day('m')} AS file_modified_at", "line_no", "text", f"{day('i')} AS ingested_at")
+
+
+def _words_of(df):
+    return {r["word"]: r["cnt"] for r in df.where("is_total").collect()}
+
+
+def test_resumable_job_with_other_slices_and_new_lines(spark, scratch):
+    rule = WordRule(delimiters=(" ",), stop_words=None)
+    state = f"{scratch}/state"
+    first = count_in_batches(_made_up_lines(spark, range(1, 36)), rule, state, 30 * 86400, max_batches=1)
+    assert _words_of(first)["common"] == 2 * 29  # days 1 to 29
+    second = count_in_batches(_made_up_lines(spark, range(1, 36)), rule, state, 20 * 86400)
+    assert _words_of(second)["common"] == 2 * 35
+    # Days 36 to 45 lie in a slice that was begun before.
+    third = count_in_batches(_made_up_lines(spark, range(1, 46)), rule, state, 20 * 86400)
+    counts = _words_of(third)
+    assert counts["common"] == 2 * 44 and counts["rewritten"] == 1 and "word1" not in counts
+
+
+def test_resumable_job_runs_again_on_its_state(spark, data_dir, scratch):
+    root = str(data_dir / "odd")
+    runs = [_table(resumable_count_job(spark, root, f"{scratch}/state")) for _ in range(2)]
+    assert runs[0] == runs[1] == _table(counts_of_lines(spark, root))
+
+
+def test_stream_jobs_read_a_table_in_parts(spark, data_dir, scratch):
+    root = data_dir / "odd"
+    for name in ("stop_entries", "delimiter_lines"):
+        os.symlink(root / f"{name}.parquet", f"{scratch}/{name}.parquet")
+    _stage_lines(spark, str(root), f"{scratch}/text_lines.parquet", 3)
+    spark.read.parquet(str(root / "file_blobs.parquet")).repartition(3).write.parquet(f"{scratch}/file_blobs.parquet")
+    expected = _table(counts_of_lines(spark, str(root)))
+    assert _table(streaming_word_counts(spark, scratch, max_files=1)) == expected
+    assert stream_file_ingest(spark, scratch).count() == stream_file_ingest(spark, str(root)).count() > 0
+    hourly = windowed_counts_with_watermark(spark, scratch)
+    assert hourly.count() > 0

@@ -23,6 +23,7 @@ registers merge map-side.
 
 from __future__ import annotations
 
+import math
 import sys
 from collections.abc import Iterator
 
@@ -138,9 +139,12 @@ def approx_counts(words: DataFrame, support: float = 0.001, counters: int = 2000
 
     ``est_cnt`` never undercounts and overcounts by at most
     ``n / (counters + 1)``; all words with a true count of at least
-    ``support x n`` are returned.
+    ``support x n`` are returned.  That takes at least 1 / ``support``
+    counters, so the summary grows to that size if need be.
     """
-    summary = frequent_words(words, counters, section)
+    if not 0 < support <= 1:
+        raise ValueError("support must be above 0 and at most 1")
+    summary = frequent_words(words, max(counters, math.ceil(1 / support)), section)
     upper = F.col("c") + F.col("err")
     return (summary.where(upper >= F.lit(support) * F.col("n"))
             .select(*SECTION, "word", F.floor(upper).cast("long").alias("est_cnt")))
@@ -148,8 +152,11 @@ def approx_counts(words: DataFrame, support: float = 0.001, counters: int = 2000
 
 def approx_top(words: DataFrame, k: int = 100, counters: int = 2000,
                section: str = "source") -> DataFrame:
-    """Approximate top ``k`` words per section, ranked by estimated count then word."""
-    summary = frequent_words(words, counters, section)
+    """Approximate top ``k`` words per section, ranked by estimated count then word.
+
+    The summary keeps ``counters`` words, or twice ``k`` if that is more.
+    """
+    summary = frequent_words(words, max(counters, 2 * k), section)
     ranked = top_k(summary.withColumnRenamed("c", "cnt"), k)
     return ranked.select(*SECTION, "word",
                          F.floor(F.col("cnt") + F.col("err")).cast("long").alias("est_cnt"), "rnk")

@@ -2,9 +2,11 @@
 
 Lines are taken in ``ingested_at`` order, one time slice per batch.  Each
 batch writes its partial counts per file version to a fresh folder and then
-records it in a commit log; a restarted job reads the log and continues with
-the first batch that has no record.  A batch interrupted before its record
-is simply redone into a new folder, so no line is counted twice or missed.
+records that folder, with the time of its newest line, in a commit log.  A
+restarted job goes on behind the newest recorded time, whatever the length of
+its slices, so lines that arrived since then are counted too.  A batch
+interrupted before its record is simply redone into a new folder, so no line is
+counted twice or missed.
 
 The final table keeps, for each file path, only the newest version seen in
 any committed batch, then sums per (section, word) and per word.  Copies of
@@ -14,7 +16,6 @@ where they are removed.
 
 from __future__ import annotations
 
-import datetime
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,11 +30,6 @@ from wordtally.sources.counts import read_counts, write_counts
 
 VERSION_KEY = ["file_path", "file_modified_at"]
 DEFAULT_BATCH_SECONDS = 30 * 24 * 3600
-_EPOCH = datetime.datetime(1970, 1, 1, tzinfo=datetime.timezone.utc)
-
-
-def _slice(ts: F.Column, seconds: int) -> F.Column:
-    return F.floor(F.unix_micros(ts) / F.lit(seconds * 1_000_000)).cast("long")
 
 
 def batch_counts(lines: DataFrame, rule: WordRule) -> DataFrame:
@@ -74,18 +70,18 @@ class BatchLog:
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def committed(self) -> dict[int, str]:
+    def committed(self) -> list[tuple[int, str]]:
+        """Newest ingestion time (microseconds) and folder of each batch, in order."""
         try:
             log = (self.spark.read.option("recursiveFileLookup", "true")
-                   .schema("batch long, path string").json(f"{self.root}/_log"))
+                   .schema("newest long, path string").json(f"{self.root}/_log"))
         except AnalysisException:
-            return {}
-        return {int(r["batch"]): r["path"] for r in log.select("batch", "path").collect()}
+            return []
+        return sorted((r["newest"], r["path"]) for r in log.collect())
 
-    def commit(self, batch: int, path: str) -> None:
-        record = self.spark.createDataFrame([(batch, path)], "batch long, path string")
-        record.coalesce(1).write.mode("errorifexists").json(
-            f"{self.root}/_log/{batch}-{uuid.uuid4().hex}")
+    def commit(self, newest: int, path: str) -> None:
+        record = self.spark.createDataFrame([(newest, path)], "newest long, path string")
+        record.coalesce(1).write.mode("errorifexists").json(f"{self.root}/_log/{uuid.uuid4().hex}")
 
 
 def count_in_batches(lines: DataFrame, rule: WordRule, state: str,
@@ -99,37 +95,37 @@ def count_in_batches(lines: DataFrame, rule: WordRule, state: str,
     """
     spark = lines.sparkSession
     log = BatchLog(spark, state)
-    sliced = lines.withColumn("_batch", _slice(F.col("ingested_at"), batch_seconds))
-    pending = sorted(r["_batch"] for r in sliced.select("_batch").distinct().collect())
     done = log.committed()
-    ran = 0
-    for batch in pending:
-        if batch in done:
-            continue
-        if max_batches is not None and ran >= max_batches:
-            break
-        path = f"{state.rstrip('/')}/parts/{batch}-{uuid.uuid4().hex}"
+
+    def behind(part: DataFrame) -> DataFrame:
         # A plain time range, so the scan prunes row groups by ingested_at.
-        start = _EPOCH + datetime.timedelta(seconds=batch * batch_seconds)
-        end = start + datetime.timedelta(seconds=batch_seconds)
-        in_batch = (F.col("ingested_at") >= F.lit(start)) & (F.col("ingested_at") < F.lit(end))
-        batch_counts(lines.where(in_batch), rule).write.mode("errorifexists").parquet(path)
-        log.commit(batch, path)
-        ran += 1
-    paths = list(log.committed().values())
-    if not paths:
+        return part.where(F.col("ingested_at") > F.timestamp_micros(F.lit(done[-1][0]))) if done else part
+
+    micros = F.unix_micros("ingested_at")
+    pending = (behind(lines).groupBy(F.floor(micros / F.lit(batch_seconds * 1_000_000)))
+               .agg(F.max(micros).alias("newest")).collect())  # one row for each time slice
+    for newest in sorted(r["newest"] for r in pending)[:max_batches]:
+        path = f"{state.rstrip('/')}/parts/{uuid.uuid4().hex}"
+        in_batch = behind(lines.where(F.col("ingested_at") <= F.timestamp_micros(F.lit(newest))))
+        batch_counts(in_batch, rule).write.mode("errorifexists").parquet(path)
+        log.commit(newest, path)
+        done.append((newest, path))
+    if not done:
         return None
-    return counts_of_versions(spark.read.parquet(*paths))
+    return counts_of_versions(spark.read.parquet(*[path for _, path in done]))
 
 
 def resumable_count_job(spark: SparkSession, root: str, state: str | None = None,
                         out: str | None = None,
                         batch_seconds: int = DEFAULT_BATCH_SECONDS) -> DataFrame:
-    """The counting job in ingestion batches over ``text_lines``; writes the count table."""
+    """The counting job in ingestion batches over ``text_lines``.
+
+    Each run writes the count table anew, to ``out`` or a fresh folder below ``state``.
+    """
     tables = TableFolder(spark, root)
     state = state or scratch_path(spark, "batched-count")
     counts = count_in_batches(tables.text_lines(), tables.rule(), state, batch_seconds)
-    out = out or f"{state}/counts"
+    out = out or f"{state}/counts-{uuid.uuid4().hex}"
     if counts is None:
         counts = spark.createDataFrame([], "is_total boolean, source string, word string, cnt long")
     write_counts(counts, out)

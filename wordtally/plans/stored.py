@@ -70,8 +70,11 @@ def cumulative_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def upsert_counts(spark: SparkSession, root: str, store: str | None = None,
-                  batch_id: str = "current-lines") -> DataFrame:
-    """Fold the counts of the current lines into the cumulative count table.
+                  batch_id: str = "current-lines", counts: DataFrame | None = None) -> DataFrame:
+    """Fold the counts of a batch of lines into the cumulative count table.
+
+    ``counts`` is the batch's count table and ``batch_id`` its name, new for
+    each batch; by default all current lines are one batch.
 
     The cumulative table lives in a ``VersionedTable`` at ``store``: it is
     seeded with the merged stored runs, then replaced by a new version that
@@ -84,7 +87,8 @@ def upsert_counts(spark: SparkSession, root: str, store: str | None = None,
         table.commit(counting.merge_counts(valid_counts(_stored(spark, root))), "stored-runs")
     if not table.applied(batch_id):
         before = table.read()
-        table.commit(counting.merge_counts(before, counts_of_lines(spark, root)), batch_id)
+        added = counts_of_lines(spark, root) if counts is None else counts
+        table.commit(counting.merge_counts(before, added), batch_id)
     return table.read()
 
 

@@ -16,11 +16,6 @@ _EDGE_CONTROL = r"\A[\x{0}-\x{20}]+|[\x{0}-\x{20}]+\z"
 # One code point, line terminators included.
 _ONE_CHAR = r"(?s)."
 
-# The delimiter set is turned into one regex literal on the driver.  It holds
-# distinct characters only, so it is bounded by the character repertoire; this
-# limit guards against a mistaken input such as a whole text passed as list.
-MAX_DELIMITERS = 100_000
-
 
 def stop_words_from_table(entries: DataFrame, list_name: str,
                           list_col: str = "list_name", entry_col: str = "entry") -> DataFrame:
@@ -71,10 +66,8 @@ def delimiters_from_file(spark: SparkSession, path: str | list[str]) -> DataFram
 def collect_delimiters(chars: DataFrame, ch_col: str = "ch") -> list[str]:
     """The delimiter set as Python strings, to be compiled into the token regex.
 
-    At most ``MAX_DELIMITERS`` character rows are read; a longer list is an
-    error rather than a silent cut.
+    Repeats are dropped before anything reaches the driver, so the set is
+    bounded by the number of characters that exist.
     """
-    rows = chars.select(ch_col).limit(MAX_DELIMITERS + 1).collect()
-    if len(rows) > MAX_DELIMITERS:
-        raise ValueError(f"delimiter list holds more than {MAX_DELIMITERS} characters")
-    return sorted({r[0] for r in rows if r[0]})
+    found = chars.agg(F.collect_set(ch_col)).first()[0]
+    return sorted(c for c in found if c)

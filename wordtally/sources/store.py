@@ -1,7 +1,7 @@
 """A versioned table kept as Parquet folders plus a commit log.
 
-Each commit writes a complete new version to ``<root>/data/v=<n>`` and then
-one small record to ``<root>/_log/v=<n>``.  Readers take the highest version
+Each commit writes a complete new version to a fresh folder below
+``<root>/data`` and then one small record of it to ``<root>/_log/v=<n>``.  Readers take the highest version
 that has a log record, so they see either the old or the new table, never a
 mix: a half-written data folder has no record, and Spark's commit protocol
 makes a record appear only once its file is complete.  Records also name the
@@ -54,24 +54,26 @@ class VersionedTable:
         version = self.version() if version is None else version
         if version == 0:
             return None
-        return self.spark.read.parquet(f"{self.root}/data/v={version}")
+        record = self._log().where(F.col("v") == version).select("folder").first()
+        return self.spark.read.parquet(f"{self.root}/data/{record['folder']}")
 
     def commit(self, df: DataFrame, batch_id: str) -> int:
         """Write ``df`` as the next version, produced by ``batch_id``.
 
-        A batch that was already committed is skipped.  Two writers racing for
-        the same version fail on the existing data folder instead of mixing.
+        A batch that was already committed is skipped.  Data that a stopped
+        commit left without a record is never read.  Of two writers racing for
+        the same version the second fails on the existing record.
         """
         if self.applied(batch_id):
             return self.version()
         version = self.version() + 1
-        df.write.mode("errorifexists").parquet(f"{self.root}/data/v={version}")
-        record = self.spark.createDataFrame([(batch_id,)], "batch_id STRING")
+        folder = uuid.uuid4().hex
+        df.write.mode("errorifexists").parquet(f"{self.root}/data/{folder}")
+        record = self.spark.createDataFrame([(batch_id, folder)], "batch_id STRING, folder STRING")
         record.coalesce(1).write.mode("errorifexists").json(f"{self.root}/_log/v={version}")
         return version
 
 
-
 class PartitionedTable:
     """A table split into parts that are replaced independently.
 
