@@ -5,7 +5,7 @@ from __future__ import annotations
 import gzip
 import os
 
-from wordtally.sources.text import lines_from_blobs, read_text_files
+from wordtally.sources.text import lines_from_blobs, read_numbered_lines
 
 
 def python_lines(path: str, content: bytes) -> list[str]:
@@ -65,7 +65,7 @@ def _stage(folder: str, files: dict[str, bytes]) -> None:
 def test_text_file_reader(spark, scratch):
     folder = os.path.join(scratch, "in")
     _stage(folder, FILES)
-    got = sorted((r["source"], r["line_no"], r["text"]) for r in read_text_files(spark, folder).collect())
+    got = sorted((r["source"], r["line_no"], r["text"]) for r in read_numbered_lines(spark, folder).collect())
     expected = sorted((name, i + 1, t) for name, content in FILES.items()
                       if not name.startswith(("_", "."))
                       for i, t in enumerate(python_lines(name, content)))
@@ -75,7 +75,7 @@ def test_text_file_reader(spark, scratch):
 def test_text_file_reader_same_base_name_shares_section(spark, scratch):
     _stage(os.path.join(scratch, "x"), {"a.txt": b"one\n"})
     _stage(os.path.join(scratch, "y"), {"a.txt": b"two\nthree\n"})
-    rows = read_text_files(spark, [os.path.join(scratch, "x"), os.path.join(scratch, "y")]).collect()
+    rows = read_numbered_lines(spark, [os.path.join(scratch, "x"), os.path.join(scratch, "y")]).collect()
     assert {r["source"] for r in rows} == {"a.txt"}
     assert sorted(r["text"] for r in rows) == ["one", "three", "two"]
 
@@ -86,7 +86,7 @@ def test_line_numbers_across_splits(spark, scratch):
     _stage(folder, {"big.txt": ("\n".join(lines) + "\n").encode()})
     spark.conf.set("spark.sql.files.maxPartitionBytes", "16384")
     try:
-        got = read_text_files(spark, folder).select("line_no", "text").collect()
+        got = read_numbered_lines(spark, folder).select("line_no", "text").collect()
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
     assert sorted((r["line_no"], r["text"]) for r in got) == [(i + 1, t) for i, t in enumerate(lines)]

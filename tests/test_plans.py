@@ -41,11 +41,34 @@ def test_large_k_is_salted(spark, data_dir):
     assert "xxhash64" in plan
 
 
-def test_hot_files_join_on_a_salted_key(spark, data_dir):
+def test_current_lines_shuffle_the_text_once(spark, data_dir):
     from wordtally.sources.text import current_lines
 
     lines = spark.read.parquet(str(data_dir / "odd" / "text_lines.parquet"))
-    plan = _plan(current_lines(lines, hot_lines=50))
-    # Lines carry a salt and hot version keys are repeated once per salt.
-    assert "_salt" in plan
-    assert "Generate explode(sequence(0" in plan
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        df = current_lines(lines, chunk_lines=50)
+        df.write.format("noop").mode("overwrite").save()
+        plan = df._jdf.queryExecution().sparkPlan().toString()
+        physical = df._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert "Broadcast" not in plan
+    initial = physical.split("== Initial Plan ==")[-1]
+    # One exchange for the versions' aggregate, one for their keys, one for the text.
+    assert initial.count("Exchange hashpartitioning(file_path") == 3 and initial.count("Exchange") == 3
+
+
+def test_report_program_scans_the_text_once(spark, scratch):
+    from wordtally.sources.text import read_text_files
+
+    with open(f"{scratch}/a.txt", "w") as f:
+        f.write("one\n")
+    assert _plan(read_text_files(spark, scratch)).count("FileScan text") == 1
+
+
+def test_accounting_scans_the_lines_once(spark, data_dir):
+    lines = spark.read.parquet(str(data_dir / "odd" / "text_lines.parquet"))
+    plan = _plan(batch.line_accounting(lines)).split("== Initial Plan ==")[-1]
+    assert plan.count("FileScan parquet") == 1

@@ -20,6 +20,7 @@ JOBS = {
     "frequency_report": batch.frequency_report,
     "section_sizes": batch.section_sizes,
     "word_source_spread": batch.word_source_spread,
+    "top_phrases": batch.top_phrases,
     "stop_list_audit": batch.stop_list_audit,
     "input_accounting": batch.input_accounting,
     "rewrite_count_deltas": batch.rewrite_count_deltas,
@@ -56,20 +57,30 @@ def test_columns_are_typed_as_declared(spark, data_dir):
         ("is_total", "boolean"), ("source", "string"), ("pos", "bigint"), ("line", "string")]
 
 
-def test_current_lines_with_hot_files_split(spark, data_dir):
+def test_current_lines_with_files_in_chunks(spark, data_dir):
     from wordtally.sources.text import current_lines
 
     root = str(data_dir / "odd")
     lines = spark.read.parquet(f"{root}/text_lines.parquet")
-    split = current_lines(lines, hot_lines=50)
+    split = current_lines(lines, chunk_lines=50)
     plain = current_lines(lines)
     assert rows_of(split.collect()) == rows_of(plain.collect())
     expected = duck(root).execute(reference_sql.CURRENT_LINES_SQL).fetchall()
     assert rows_of(split.collect()) == rows_of(expected)
 
 
-def test_rewrite_deltas_with_hot_files_split(spark, data_dir):
+def test_rewrite_deltas_with_files_in_chunks(spark, data_dir):
     root = str(data_dir / "odd")
-    got = batch.rewrite_count_deltas(spark, root, hot_lines=20)
+    got = batch.rewrite_count_deltas(spark, root, chunk_lines=20)
     expected = duck(root).execute(reference_sql.REWRITE_COUNT_DELTAS_SQL).fetchall()
     assert rows_of(got.collect()) == rows_of(expected)
+
+
+def test_distinctive_words_match_reference_sql(spark, data_dir):
+    root = str(data_dir / "odd")
+    got = {tuple(r[c] for c in ("source", "word", "cnt", "n_sources", "rnk")): r["score"]
+           for r in batch.distinctive_words(spark, root).collect()}
+    expected = {(source, word, cnt, n, rnk): score for source, word, cnt, n, score, rnk
+                in duck(root).execute(reference_sql.DISTINCTIVE_WORDS_SQL).fetchall()}
+    assert got.keys() == expected.keys()
+    assert all(abs(got[row] - expected[row]) < 1e-9 for row in expected)

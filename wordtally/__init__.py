@@ -15,12 +15,13 @@ from wordtally.operators.tokens import WordRule, words
 from wordtally.sources.lists import (
     collect_delimiters, delimiters_from_file, delimiters_from_table, stop_words_from_file,
     stop_words_from_table)
-from wordtally.sources.text import binary_files, current_lines, lines_from_blobs, read_text_files
+from wordtally.sources.text import binary_files, current_lines, lines_from_blobs, read_numbered_lines, read_text_files
 
 __all__ = [
     "WordRule", "words", "count_words", "count_by_source", "count_corpus", "merge_counts",
     "top_k", "rank_all", "report_positions", "report_lines", "write_report",
     "collect_delimiters", "delimiters_from_file", "delimiters_from_table",
     "stop_words_from_file", "stop_words_from_table",
-    "binary_files", "current_lines", "lines_from_blobs", "read_text_files",
+    "binary_files", "current_lines", "lines_from_blobs", "read_numbered_lines",
+    "read_text_files",
 ]

@@ -1,173 +1,82 @@
 """Approximate word statistics in bounded memory.
 
-Frequent words use a Misra-Gries summary, which is mergeable (Agarwal et al.,
-"Mergeable Summaries", PODS 2012):
-
-1. Every map partition counts its words per section (and for the total) in
-   pandas batches and keeps at most ``counters`` entries per section: when a section holds
-   more, the (counters+1)-th largest count is subtracted from the top
-   ``counters`` entries and the rest are dropped.  Memory per task is
-   bounded by ``counters`` x sections in the partition plus one batch.
-2. The partition summaries are added up by a regular Spark aggregate (only
-   summaries cross the shuffle) and reduced once more the same way.  Exact
-   section sizes ride along as rows with a null word, so the text is read
-   once.
-3. With ``N`` the exact number of tokens of a section and ``C`` the sum of
-   its final counters, every word's true count lies in
-   ``[c, c + (N - C) / (counters + 1)]`` and a word missing from the summary
-   has a true count below ``(N - C) / (counters + 1)``.
-
-Distinct words use Spark's HyperLogLog++ (``approx_count_distinct``), whose
-registers merge map-side.
+Frequent words come from Spark's ``approx_top_k``, a mergeable frequent-items
+sketch for each section and the total, combined map-side.  Words and sizes
+are gathered in one pass over the text.  Distinct words use Spark's
+HyperLogLog++ (``approx_count_distinct``).
 """
 
 from __future__ import annotations
 
 import math
-import sys
-from collections.abc import Iterator
 
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wordtally.operators.counting import TOTAL_SOURCE
-from wordtally.operators.ranking import SECTION, materialize, top_k
+from wordtally.operators.ranking import SECTION, check_k
 
-SUMMARY_SCHEMA = "is_total boolean, source string, word string, c long"
+# A sketch with a table of M slots is wrong by at most 3.5 / M of all words;
+# Spark gives it at least 4 / 3 slots for each tracked word.
+_TRACKED_PER_ERROR = 3.5 * 3 / 4
 
-# The pandas code of this module runs in Python workers.  Ship it by value so
-# workers need only pandas and pyspark, not this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-
-_KEYS = ["is_total", "source", "word"]
-_SECTION_KEYS = ["is_total", "source"]
-# Batch counts are folded into the running summary once this many rows wait.
-_FOLD_ROWS = 200_000
+def _by_section(words: DataFrame, section: str, *aggregates: F.Column) -> DataFrame:
+    grouped = words.groupingSets([[section], []], section).agg(*aggregates, F.grouping(section).alias("_g"))
+    is_total = F.col("_g") == 1
+    return grouped.select(
+        is_total.alias("is_total"),
+        F.when(is_total, F.lit(TOTAL_SOURCE)).otherwise(F.col(section)).alias("source"),
+        *[c for c in grouped.columns if c not in (section, "_g")])
 
 
-def _reduce(summary: pd.DataFrame, counters: int) -> pd.DataFrame:
-    """Keep the top ``counters`` entries per section, less the next largest count.
+def frequent_words(words: DataFrame, k: int, error: float, section: str = "source") -> DataFrame:
+    """The ``k`` most frequent words of every section and the total, from one sketch each.
 
-    Rows with a null word carry section sizes and are kept as they are.
-    """
-    sizes = summary[summary["word"].isna()]
-    summary = summary[summary["word"].notna()]
-    summary = summary.sort_values(["is_total", "source", "c", "word"],
-                                  ascending=[True, True, False, True], kind="stable")
-    rank = summary.groupby(_SECTION_KEYS, sort=False).cumcount()
-    cut = summary.loc[rank == counters, ["is_total", "source", "c"]].rename(columns={"c": "_t"})
-    kept = summary.loc[rank < counters].merge(cut, on=_SECTION_KEYS, how="left")
-    kept["c"] = kept["c"] - kept["_t"].fillna(0).astype("int64")
-    return pd.concat([kept.drop(columns="_t"), sizes], ignore_index=True)
-
-
-def _fold(summary: pd.DataFrame | None, pending: list[pd.DataFrame], counters: int) -> pd.DataFrame:
-    parts = ([] if summary is None else [summary]) + pending
-    merged = (pd.concat(parts, ignore_index=True)
-              .groupby(_KEYS, sort=False, dropna=False)["c"].sum().reset_index())
-    if merged.groupby(_SECTION_KEYS, sort=False).size().max() > 2 * counters:
-        merged = _reduce(merged, counters)
-    return merged
-
-
-def _batch_counts(batch: pd.DataFrame) -> list[pd.DataFrame]:
-    # Counts per (source, word), and per word for the total section.
-    by_file = batch.groupby(["source", "word"], sort=False, dropna=False).size().rename("c")
-    files = by_file.reset_index()
-    files.insert(0, "is_total", False)
-    totals = files.groupby("word", sort=False)["c"].sum().reset_index()
-    totals.insert(0, "source", TOTAL_SOURCE)
-    totals.insert(0, "is_total", True)
-    # Section sizes travel as rows with a null word.
-    sizes = files.groupby("source", sort=False, dropna=False)["c"].sum().reset_index()
-    sizes.insert(0, "is_total", False)
-    sizes["word"] = None
-    total = pd.DataFrame({"is_total": [True], "source": [TOTAL_SOURCE], "word": [None],
-                          "c": [len(batch)]})
-    return [files, totals, sizes[["is_total", "source", "word", "c"]], total]
-
-
-def _partition_summaries(counters: int):
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        summary, pending, waiting = None, [], 0
-        for batch in batches:
-            counts = _batch_counts(batch)
-            pending += counts
-            waiting += sum(len(c) for c in counts)
-            if waiting > _FOLD_ROWS:
-                summary, pending, waiting = _fold(summary, pending, counters), [], 0
-        if summary is not None or pending:
-            final = _reduce(_fold(summary, pending, counters), counters)
-            yield final.astype({"c": "int64"})
-    return summarize
-
-
-def frequent_words(words: DataFrame, counters: int = 2000,
-                   section: str = "source") -> DataFrame:
-    """Misra-Gries summary of every section and the total.
-
-    Columns ``is_total, source, word, c, err, n``: the true count of ``word``
-    is in ``[c, c + err]``; ``n`` is the section's exact token count; a word
-    absent from its section's rows has a true count below ``err``.
+    Columns ``is_total, source, n, _any, _top``: the section's exact size, one
+    of its words, and an array of (item, count).  A count is never too low and
+    at most ``error x n`` too high; a word may be missing only if its count is
+    at most ``2 x error x n`` or ``k`` others are as frequent.
     """
-    if counters < 1:
-        raise ValueError("counters must be at least 1")
-    base = words.select(F.col(section).alias("source"), "word")
-    local = base.mapInPandas(_partition_summaries(counters), SUMMARY_SCHEMA)
-    # The merged summary is small (at most counters x partitions rows per
-    # section) and feeds several branches: write it once.
-    merged = materialize(local.groupBy(*SECTION, "word").agg(F.sum("c").alias("cnt")))
-    sizes = merged.where(F.col("word").isNull()).select(*SECTION, F.col("cnt").alias("n"))
-    ranked = top_k(merged.where(F.col("word").isNotNull()), counters + 1)
-    section_rows = Window.partitionBy(*SECTION)
-    cut = F.coalesce(F.max(F.when(F.col("rnk") == counters + 1, F.col("cnt"))).over(section_rows),
-                     F.lit(0))
-    kept = (ranked.withColumn("_t", cut).where(F.col("rnk") <= counters)
-            .withColumn("c", F.col("cnt") - F.col("_t"))
-            .withColumn("_mass", F.sum("c").over(section_rows)))
-    return kept.join(sizes, SECTION).select(
-        *SECTION, "word", "c", "n",
-        ((F.col("n") - F.col("_mass")) / F.lit(counters + 1)).alias("err"))
-
-
-def approx_counts(words: DataFrame, support: float = 0.001, counters: int = 2000,
-                  section: str = "source") -> DataFrame:
-    """Every word whose count may reach ``support`` x section size, with an upper estimate.
-
-    ``est_cnt`` never undercounts and overcounts by at most
-    ``n / (counters + 1)``; all words with a true count of at least
-    ``support x n`` are returned.  That takes at least 1 / ``support``
-    counters, so the summary grows to that size if need be.
+    if not 0 < error <= 1:
+        raise ValueError("error must be above 0 and at most 1")
+    # Room for more than k words, as the counts of words near the cut are the least certain.
+    tracked = max(4 * k, math.ceil(_TRACKED_PER_ERROR / error))
+    top = F.call_function("approx_top_k", F.col("word"), F.lit(k), F.lit(tracked))
+    return _by_section(words, section, F.count(F.lit(1)).alias("n"), F.min("word").alias("_any"), top.alias("_top"))
+
+
+def approx_counts(words: DataFrame, support: float = 0.001, section: str = "source") -> DataFrame:
+    """Every word that makes up at least ``support`` of its section, with an upper estimate.
+
+    ``est_cnt`` never undercounts and overcounts by less than half of
+    ``support x n``; no word below that half is returned.
     """
     if not 0 < support <= 1:
         raise ValueError("support must be above 0 and at most 1")
-    summary = frequent_words(words, max(counters, math.ceil(1 / support)), section)
-    upper = F.col("c") + F.col("err")
-    return (summary.where(upper >= F.lit(support) * F.col("n"))
-            .select(*SECTION, "word", F.floor(upper).cast("long").alias("est_cnt")))
+    # At most 2 / support words can make up half of the support each.
+    found = frequent_words(words, math.ceil(2 / support), 0.45 * support, section)
+    return (found.select(*SECTION, "n", F.inline("_top"))
+            .where(F.col("count") >= F.lit(support) * F.col("n"))
+            .select(*SECTION, F.col("item").alias("word"), F.col("count").cast("long").alias("est_cnt")))
 
 
-def approx_top(words: DataFrame, k: int = 100, counters: int = 2000,
-               section: str = "source") -> DataFrame:
+def approx_top(words: DataFrame, k: int = 100, error: float = 0.0005, section: str = "source") -> DataFrame:
     """Approximate top ``k`` words per section, ranked by estimated count then word.
 
-    The summary keeps ``counters`` words, or twice ``k`` if that is more.
+    Estimates are at most ``error x n`` too high.  Words below ``2 x error``
+    of a section may be missing; a section of such words only shows one of
+    them, with count 1.
     """
-    summary = frequent_words(words, max(counters, 2 * k), section)
-    ranked = top_k(summary.withColumnRenamed("c", "cnt"), k)
-    return ranked.select(*SECTION, "word",
-                         F.floor(F.col("cnt") + F.col("err")).cast("long").alias("est_cnt"), "rnk")
+    found = frequent_words(words, check_k(k), error, section)
+    entries = F.transform("_top", lambda e: F.struct((-e["count"]).alias("c"), e["item"].alias("word")))
+    one = F.array(F.struct(F.lit(-1).cast("long").alias("c"), F.col("_any").alias("word")))
+    entries = F.when(F.size("_top") > 0, F.array_sort(entries)).otherwise(one)
+    return (found.select(*SECTION, F.posexplode(entries).alias("_pos", "_e"))
+            .select(*SECTION, "_e.word", (-F.col("_e.c")).cast("long").alias("est_cnt"),
+                    (F.col("_pos") + 1).cast("long").alias("rnk")))
 
 
 def approx_distinct(words: DataFrame, rsd: float = 0.01, section: str = "source") -> DataFrame:
     """Estimated number of distinct words per section and overall (HyperLogLog++)."""
-    grouped = (words.groupingSets([[section], []], section)
-               .agg(F.approx_count_distinct("word", rsd).alias("_d"), F.grouping(section).alias("_g")))
-    is_total = F.col("_g") == 1
-    return grouped.select(
-        is_total.alias("is_total"),
-        F.when(is_total, F.lit(TOTAL_SOURCE)).otherwise(F.col(section)).alias("source"),
-        F.col("_d").cast("double").alias("est_distinct"))
+    return _by_section(words, section, F.approx_count_distinct("word", rsd).cast("double").alias("est_distinct"))

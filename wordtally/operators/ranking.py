@@ -8,12 +8,9 @@ The corpus total is one section holding the whole vocabulary, so a plain
 ``Window.partitionBy(section)`` sends all of it to one task.  The operators
 here avoid that:
 
-* ``top_k`` with k up to ``spark.sql.optimizer.windowGroupLimitThreshold``
-  relies on Spark's ``WindowGroupLimit``, which keeps only the first k rows
-  of each section in every map partition before the shuffle.
-* ``top_k`` with a larger k salts the section by a hash of the word, ranks
-  within (section, salt) in parallel, keeps k per salt and ranks the
-  survivors (at most k x salts rows per section).
+* ``top_k`` salts the section by a hash of the row, ranks within (section,
+  salt) in parallel, keeps k per salt and ranks the survivors, which are at
+  most k x salts rows per section.
 * ``rank_all`` and ``report_positions`` sort the whole table with a range
   partitioned shuffle and number the rows from per-partition offsets, so no
   task holds more than one range partition.
@@ -40,31 +37,24 @@ def word_order(cnt: str = "cnt", word: str = "word") -> list[Column]:
     return [F.col(cnt).desc(), F.col(word).asc()]
 
 
-def _window_limit_threshold(df: DataFrame) -> int:
-    conf = df.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold", "1000")
-    return int(conf)
-
-
 def top_k(counts: DataFrame, k: int, sections: list[str] | None = None,
-          salts: int = DEFAULT_SALTS) -> DataFrame:
+          salts: int = DEFAULT_SALTS, order: list[Column] | None = None) -> DataFrame:
     """First ``k`` words of every section with their rank ``rnk`` (BIGINT).
 
-    A section with fewer words is kept whole; the cut may fall inside a tie.
+    ``order`` (default: count descending, then word) must be a total order
+    within a section.  A section with fewer words is kept whole; the cut may
+    fall inside a tie.  The last step holds at most ``k x salts`` rows of a
+    section in one task.
     """
     k = check_k(k)
     sections = SECTION if sections is None else sections
-    order = word_order()
-    if k <= _window_limit_threshold(counts):
-        ranked = counts.withColumn(
-            "rnk", F.row_number().over(Window.partitionBy(*sections).orderBy(*order)))
-        return ranked.where(F.col("rnk") <= k).withColumn("rnk", F.col("rnk").cast("long"))
-    salted = counts.withColumn("_salt", F.pmod(F.xxhash64("word"), F.lit(salts)))
-    first = (salted.withColumn("_r", F.row_number().over(
-        Window.partitionBy(*sections, "_salt").orderBy(*order)))
-        .where(F.col("_r") <= k).drop("_r", "_salt"))
-    ranked = first.withColumn(
-        "rnk", F.row_number().over(Window.partitionBy(*sections).orderBy(*order)))
-    return ranked.where(F.col("rnk") <= k).withColumn("rnk", F.col("rnk").cast("long"))
+    order = word_order() if order is None else order
+    salt = F.pmod(F.xxhash64(*counts.columns), F.lit(salts))
+    within_salt = F.row_number().over(Window.partitionBy(*sections, "_salt").orderBy(*order))
+    within_section = F.row_number().over(Window.partitionBy(*sections).orderBy(*order))
+    return (counts.withColumn("_salt", salt).withColumn("rnk", within_salt).where(F.col("rnk") <= k).drop("_salt")
+            .withColumn("rnk", within_section).where(F.col("rnk") <= k)
+            .withColumn("rnk", F.col("rnk").cast("long")))
 
 
 def materialize(df: DataFrame) -> DataFrame:

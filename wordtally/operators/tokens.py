@@ -79,6 +79,27 @@ def drop_stop_words(df: DataFrame, stop_words: DataFrame, on: str = "word") -> D
     return df.join(stop, F.col(on) == F.col("_stop"), "left_anti")
 
 
+def phrases(df: DataFrame, rule: WordRule, text_col: str = "text", keep: list[str] | None = None) -> DataFrame:
+    """Pairs of kept words that follow each other directly: ``first_word, second_word``.
+
+    A dropped token between two words breaks the phrase; three kept words in a
+    row give two phrases.  Tokens are paired before they are tested, so no
+    step needs their positions and the text isn't shuffled.
+    """
+    keep = [c for c in (keep if keep is not None else df.columns) if c != text_col]
+    tokens = df.select(*keep, extract_tokens(text_col, rule.pattern).alias("_tokens"))
+    following = F.slice("_tokens", 2, F.greatest(F.size("_tokens"), F.lit(0)))
+    pairs = F.zip_with("_tokens", following, lambda a, b: F.struct(a.alias("first_word"), b.alias("second_word")))
+    found = tokens.select(*keep, F.inline(pairs)).where(F.col("second_word").isNotNull())
+    for word in ("first_word", "second_word"):
+        found = found.where(passes_shape_tests(rule, word)).withColumn("_key", fold_case(word))
+        if rule.lowercase:
+            found = found.withColumn(word, F.col("_key"))
+        if rule.stop_words is not None:
+            found = drop_stop_words(found, rule.stop_words, on="_key")
+    return found.drop("_key")
+
+
 def words(df: DataFrame, rule: WordRule, text_col: str = "text",
           keep: list[str] | None = None) -> DataFrame:
     """Kept words of ``text_col``: one row per kept token, column ``word``.

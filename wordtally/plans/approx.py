@@ -14,14 +14,12 @@ def approx_distinct_words(spark: SparkSession, root: str, rsd: float = 0.01) ->
     return approx_distinct(_corpus_words(spark, root), rsd)
 
 
-def approx_word_counts(spark: SparkSession, root: str, support: float = 0.001,
-                       counters: int = 2000) -> DataFrame:
+def approx_word_counts(spark: SparkSession, root: str, support: float = 0.001) -> DataFrame:
     """Approximate count of every frequent word per section and overall."""
-    return approx_counts(_corpus_words(spark, root), support, counters)
+    return approx_counts(_corpus_words(spark, root), support)
 
 
-def approx_top_words(spark: SparkSession, root: str, k: int = 100,
-                     counters: int = 2000) -> DataFrame:
+def approx_top_words(spark: SparkSession, root: str, k: int = 100, error: float = 0.0005) -> DataFrame:
     """Approximate top-k words of each section and overall, in bounded memory."""
     check_k(k)
-    return approx_top(_corpus_words(spark, root), k, counters)
+    return approx_top(_corpus_words(spark, root), k, error)

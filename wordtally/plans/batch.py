@@ -21,10 +21,11 @@ from wordtally.operators import counting
 from wordtally.operators.counting import section_column
 from wordtally.operators.ranking import check_k, materialize, rank_all, report_positions, top_k
 from wordtally.operators.report import report_lines, write_report
-from wordtally.operators.tokens import WordRule, passes_shape_tests, split_tokens, words
-from wordtally.plans.catalog import TableFolder, scratch_path, spread
+from wordtally.operators.tokens import WordRule, passes_shape_tests, phrases, split_tokens, words
+from wordtally.plans.catalog import TableFolder, scratch_path
 from wordtally.sources.counts import read_counts, write_counts
-from wordtally.sources.text import HOT_FILE_LINES, keep_versions
+from wordtally.sources.lists import default_stop_words
+from wordtally.sources.text import CHUNK_LINES, chunked, keep_versions, read_numbered_lines
 from wordtally.sources.text import current_lines as reduce_to_current
 
 LINE_KEYS = ["source", "file_path", "line_no"]
@@ -129,29 +130,35 @@ def top_words_by_file_path(spark: SparkSession, root: str, k: int = 100) -> Data
 
 
 def top_words_of_table(df: DataFrame, rule: WordRule, group: str, text: str,
-                       k: int = 100) -> DataFrame:
+                       k: int = 100, partitions: int | None = None) -> DataFrame:
     """Top words of any table with a group column and a text column.
 
     Rows with equal group share a section; a null group forms ``(null)``.
+    ``partitions`` deals the rows anew before the text is split, for a table
+    stored in fewer row groups than there are cores.
     """
     check_k(k)
-    docs = spread(df.select(section_column(group).alias("source"), F.col(text).alias("text")))
+    docs = df.select(section_column(group).alias("source"), F.col(text).alias("text"))
+    if partitions is not None:
+        docs = docs.repartition(partitions)
     return top_k(counting.count_words(words(docs, rule, keep=["source"])), k).select(
         "is_total", "source", "word", "cnt", "rnk")
 
 
-def top_words_of_documents(spark: SparkSession, root: str, k: int = 100) -> DataFrame:
+def top_words_of_documents(spark: SparkSession, root: str, k: int = 100,
+                           partitions: int | None = None) -> DataFrame:
     """Top words per ``source`` of the ``documents`` table (multilingual stop list)."""
     tables = TableFolder(spark, root)
     return top_words_of_table(tables.table("documents"), tables.rule("multilingual"),
-                              "source", "text", k)
+                              "source", "text", k, partitions)
 
 
-def top_words_by_language(spark: SparkSession, root: str, k: int = 100) -> DataFrame:
+def top_words_by_language(spark: SparkSession, root: str, k: int = 100,
+                          partitions: int | None = None) -> DataFrame:
     """Top words per ``lang`` of the ``documents`` table, with language as the section."""
     tables = TableFolder(spark, root)
     return top_words_of_table(tables.table("documents"), tables.rule("multilingual"),
-                              "lang", "text", k)
+                              "lang", "text", k, partitions)
 
 
 def top_words_options(spark: SparkSession, root: str, k: int = 20, lowercase: bool = False,
@@ -172,11 +179,7 @@ def top_words_options(spark: SparkSession, root: str, k: int = 20, lowercase: bo
 
 def default_rule(spark: SparkSession) -> WordRule:
     """Built-in lists: Spark's English stop words and ASCII punctuation."""
-    from pyspark.ml.feature import StopWordsRemover
-
-    stop = spark.createDataFrame([(w,) for w in StopWordsRemover.loadDefaultStopWords("english")],
-                                 "word string")
-    return WordRule(delimiters=tuple(string.punctuation), stop_words=stop)
+    return WordRule(delimiters=tuple(string.punctuation), stop_words=default_stop_words(spark))
 
 
 def top_words_defaults(spark: SparkSession, root: str, k: int = 100) -> DataFrame:
@@ -197,6 +200,52 @@ def word_source_spread(spark: SparkSession, root: str) -> DataFrame:
     return counting.word_source_spread(counting.count_by_source(_corpus_words(spark, root)))
 
 
+def distinctive_words(spark: SparkSession, root: str, k: int = 100) -> DataFrame:
+    """The ``k`` words that set each section apart: frequent in it, rare in the other sections.
+
+    A word scores its count times ln(sections / sections that have the word),
+    so a word of every section scores 0.  Ranked by score to six decimals, then word.
+    """
+    check_k(k)
+    counts = materialize(counting.count_by_source(_corpus_words(spark, root)))
+    sections = counts.select(F.countDistinct("source")).scalar()
+    n_sources = counts.groupBy("word").agg(F.count(F.lit(1)).alias("n_sources"))
+    scored = counts.join(n_sources, "word").select(
+        "source", "word", "cnt", "n_sources",
+        (F.col("cnt") * F.log(sections / F.col("n_sources"))).alias("score"))
+    return top_k(scored, k, ["source"], order=[F.round("score", 6).desc(), F.col("word").asc()])
+
+
+def top_phrases(spark: SparkSession, root: str, k: int = 100) -> DataFrame:
+    """Top ``k`` two-word phrases of each section and of the whole corpus."""
+    check_k(k)
+    tables = TableFolder(spark, root)
+    found = phrases(reduce_to_current(tables.text_lines()), tables.rule(), keep=["source"])
+    pair = ["first_word", "second_word"]
+    grouped = (found.groupingSets([["source", *pair], pair], "source", *pair)
+               .agg(F.count(F.lit(1)).alias("cnt"), F.grouping("source").alias("_g")))
+    is_total = F.col("_g") == 1
+    counts = grouped.select(
+        is_total.alias("is_total"),
+        F.when(is_total, F.lit(counting.TOTAL_SOURCE)).otherwise(F.col("source")).alias("source"), *pair, "cnt")
+    return top_k(counts, k, order=[F.col("cnt").desc(), *[F.col(w).asc() for w in pair]])
+
+
+def frequency_report_file(spark: SparkSession, root: str, k: int = 100, out: str | None = None) -> DataFrame:
+    """Write the report over ``text_lines`` and ``revised_lines`` and read the file back.
+
+    Each table is reduced to its current lines on its own.  Returns the lines
+    that the written file holds: ``line_number, text``.
+    """
+    check_k(k)
+    tables = TableFolder(spark, root)
+    lines = reduce_to_current(tables.text_lines()).unionByName(reduce_to_current(tables.table("revised_lines")))
+    counts = counting.count_words(words(lines, tables.rule(), keep=["source"]))
+    out = out or scratch_path(spark, "report")
+    write_report(report_lines(top_k(counts, k)), out)
+    return read_numbered_lines(spark, out, line_end="\n").select(F.col("line_no").alias("line_number"), "text")
+
+
 def stop_list_audit(spark: SparkSession, root: str, stop: str = "english",
                     delimiters: str = "ascii") -> DataFrame:
     """How many tokens each stop entry removed; 0 exposes entries that never match.
@@ -217,36 +266,38 @@ def stop_list_audit(spark: SparkSession, root: str, stop: str = "english",
             .select("entry", F.coalesce("removed", F.lit(0)).cast("long").alias("removed")))
 
 
-def input_accounting(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+def line_accounting(lines: DataFrame) -> DataFrame:
     """Account for every delivered line: used, or skipped as hidden, superseded or repeated.
 
-    One row per (file_path, file_modified_at).  The accounting is also
-    written as a table (``out``, or a fresh folder).
+    One row per (file_path, file_modified_at).
     """
-    lines = TableFolder(spark, root).text_lines()
     per_row = lines.groupBy("file_path", "file_modified_at", "line_no").agg(
         F.count(F.lit(1)).alias("_copies"), F.max(F.col("text").isNull().cast("int")).alias("_null"))
     per_version = per_row.groupBy("file_path", "file_modified_at").agg(
         F.sum("_copies").cast("long").alias("delivered"),
         F.count(F.lit(1)).cast("long").alias("_distinct"),
         F.sum("_null").cast("long").alias("null_lines"))
-    newest = per_version.groupBy("file_path").agg(F.max("file_modified_at").alias("_newest"))
+    newest = F.max("file_modified_at").over(Window.partitionBy("file_path"))
     status = (F.when(is_hidden_name(base_name("file_path")), "hidden")
               .when(F.col("file_modified_at") < F.col("_newest"), "superseded")
               .otherwise("current"))
-    result = (per_version.join(newest, "file_path").withColumn("status", status)
-              .select("file_path", "file_modified_at", "status", "delivered",
-                      (F.col("delivered") - F.col("_distinct")).alias("repeated"),
-                      F.when(F.col("status") == "current", F.col("_distinct"))
-                      .otherwise(F.lit(0)).cast("long").alias("used_lines"),
-                      "null_lines"))
+    return (per_version.withColumn("_newest", newest).withColumn("status", status)
+            .select("file_path", "file_modified_at", "status", "delivered",
+                    (F.col("delivered") - F.col("_distinct")).alias("repeated"),
+                    F.when(F.col("status") == "current", F.col("_distinct"))
+                    .otherwise(F.lit(0)).cast("long").alias("used_lines"),
+                    "null_lines"))
+
+
+def input_accounting(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """``line_accounting`` of the delivered lines, written as a table (``out``, or a fresh folder)."""
     out = out or scratch_path(spark, "input_accounting")
-    result.write.mode("errorifexists").parquet(out)
+    line_accounting(TableFolder(spark, root).text_lines()).write.mode("errorifexists").parquet(out)
     return spark.read.parquet(out)
 
 
 def rewrite_count_deltas(spark: SparkSession, root: str, stop: str = "english",
-                         delimiters: str = "ascii", hot_lines: int = HOT_FILE_LINES) -> DataFrame:
+                         delimiters: str = "ascii", chunk_lines: int = CHUNK_LINES) -> DataFrame:
     """Change in word counts caused by files rewritten since their previous version.
 
     For each path with two or more versions, the newest version counts +1
@@ -255,20 +306,17 @@ def rewrite_count_deltas(spark: SparkSession, root: str, stop: str = "english",
     dropped.  Previous counts plus delta give the newest counts.
     """
     tables = TableFolder(spark, root)
-    lines = (tables.text_lines().select("file_path", "file_modified_at", "line_no", "text")
-             .where(~is_hidden_name(base_name("file_path"))))
-    # One row per file version (delivered lines), read by several branches.
-    versions = materialize(lines.groupBy("file_path", "file_modified_at")
-                           .agg(F.count(F.lit(1)).alias("_nv")))
+    lines = chunked(tables.text_lines().select("file_path", "file_modified_at", "line_no", "text")
+                    .where(~is_hidden_name(base_name("file_path"))), chunk_lines)
+    versions = lines.groupBy("file_path", "file_modified_at").agg(F.max("_chunk").alias("_last"))
     newest_first = Window.partitionBy("file_path").orderBy(F.col("file_modified_at").desc())
     pair = (versions.withColumn("_v", F.row_number().over(newest_first))
             .where(F.col("_v") <= 2)
             .withColumn("_k", F.count(F.lit(1)).over(Window.partitionBy("file_path")))
             .where(F.col("_k") == 2)
-            .select("file_path", "file_modified_at",
+            .select("file_path", "file_modified_at", "_last",
                     F.when(F.col("_v") == 1, F.lit(1)).otherwise(F.lit(-1)).alias("_sign")))
-    line_counts = versions.groupBy("file_path").agg(F.sum("_nv").alias("_n"))
-    signed = (keep_versions(lines, pair, line_counts, hot_lines, how="inner").distinct()
+    signed = (keep_versions(lines, pair, how="inner").distinct()
               .withColumn("source", base_name("file_path")))
     kept = words(signed, tables.rule(stop, delimiters), keep=["source", "_sign"])
     grouped = (kept.groupingSets([["source", "word"], ["word"]], "source", "word")

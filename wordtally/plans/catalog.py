@@ -20,20 +20,6 @@ from wordtally.operators.tokens import WordRule
 from wordtally.sources.lists import collect_delimiters, delimiter_chars, stop_words_from_table
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin the rows when the scan yields fewer partitions than cores.
-
-    A small input stored as one Parquet row group is read by one task; text
-    work right after such a scan would then run on one core.  A large input
-    already has many partitions and is left alone, so no shuffle is added.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        # Two partitions per core even out rows of very different lengths.
-        return df.repartition(2 * cores)
-    return df
-
-
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh folder for job outputs, in a place that all executors share.
 

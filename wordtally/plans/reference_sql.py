@@ -106,6 +106,36 @@ SELECT word, CAST(count(*) FILTER (WHERE NOT is_total) AS BIGINT) AS n_sources,
        CAST(sum(cnt) FILTER (WHERE is_total) AS BIGINT) AS cnt
 FROM counts GROUP BY word"""
 
+DISTINCTIVE_WORDS_SQL = "WITH" + _COUNTS + """, spread AS (
+  SELECT word, count(*) AS n_sources FROM counts WHERE NOT is_total GROUP BY word
+), scored AS (
+  SELECT c.source, c.word, c.cnt, s.n_sources,
+         c.cnt * ln((SELECT count(DISTINCT source) FROM counts WHERE NOT is_total) / s.n_sources) AS score
+  FROM counts c JOIN spread s ON c.word = s.word WHERE NOT c.is_total
+)
+SELECT *, row_number() OVER (PARTITION BY source ORDER BY round(score, 6) DESC, word) AS rnk
+FROM scored QUALIFY rnk <= 100"""
+
+TOP_PHRASES_SQL = "WITH" + _CURRENT + r""", lines AS (
+  SELECT source, regexp_extract_all(text, """ + _ASCII_TOKEN + r""") AS t FROM cur
+), pairs AS (
+  SELECT source, unnest(list_zip(t[:-2], t[2:])) AS p FROM lines WHERE len(t) > 1
+), shaped AS (
+  SELECT source, """ + _LOWER.format(x="p[1]") + """ AS first_word, """ + _LOWER.format(x="p[2]") + r""" AS second_word
+  FROM pairs WHERE length(p[1]) >= 3 AND length(p[2]) >= 3
+    AND NOT regexp_full_match(p[1], '\p{Nd}+') AND NOT regexp_full_match(p[2], '\p{Nd}+')
+), kept AS (
+  SELECT * FROM shaped
+  WHERE first_word NOT IN (SELECT entry FROM stop_entries WHERE list_name = 'english')
+    AND second_word NOT IN (SELECT entry FROM stop_entries WHERE list_name = 'english')
+), counts AS (
+  SELECT false AS is_total, source, first_word, second_word, count(*) AS cnt FROM kept GROUP BY ALL
+  UNION ALL
+  SELECT true, 'all', first_word, second_word, count(*) FROM kept GROUP BY ALL
+)
+SELECT *, row_number() OVER (PARTITION BY is_total, source ORDER BY cnt DESC, first_word, second_word) AS rnk
+FROM counts QUALIFY rnk <= 100"""
+
 STOP_LIST_AUDIT_SQL = "WITH" + _CURRENT + r""", tokens AS (
   SELECT unnest(regexp_extract_all(text, """ + _ASCII_TOKEN + r""")) AS token FROM cur
 ), shaped AS (

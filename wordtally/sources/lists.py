@@ -8,6 +8,7 @@ characters and spaces at both ends and each remaining character splits text.
 
 from __future__ import annotations
 
+from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,6 +32,12 @@ def stop_words_from_file(spark: SparkSession, path: str | list[str]) -> DataFram
     return spark.read.text(path).select(F.col("value").alias("word")).distinct()
 
 
+def default_stop_words(spark: SparkSession) -> DataFrame:
+    """Spark's own English stop list (column ``word``)."""
+    entries = StopWordsRemover.loadDefaultStopWords("english")
+    return spark.createDataFrame([(w,) for w in entries], "word string")
+
+
 def delimiter_chars(lines: DataFrame, line_col: str = "line", distinct: bool = True) -> DataFrame:
     """Delimiter characters of the given lines (column ``ch``), one row per distinct one.
 

@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wordtally.functions.words import LINE_END, base_name, is_hidden_name
-from wordtally.operators.ranking import materialize
 
 # Columns of Spark's binaryFile source.
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
@@ -27,73 +26,44 @@ BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, cont
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-# A file with more delivered lines than this is "hot": its lines are salted
-# so no task holds more than about this many of them.  At most
-# (total lines / HOT_FILE_LINES) files can be hot, which bounds the table of
-# hot files that is broadcast.
-HOT_FILE_LINES = 10_000_000
+# Lines of one file that share a join key.
+CHUNK_LINES = 1_000_000
 
 
-def keep_versions(lines: DataFrame, versions: DataFrame, line_counts: DataFrame,
-                  hot_lines: int = HOT_FILE_LINES, how: str = "left_semi") -> DataFrame:
-    """Rows of ``lines`` whose (file_path, file_modified_at) is in ``versions``.
+def chunked(lines: DataFrame, chunk_lines: int = CHUNK_LINES) -> DataFrame:
+    """``lines`` with ``_chunk``, which numbers the stretches of ``chunk_lines`` lines of a file."""
+    return lines.withColumn("_chunk", F.greatest(F.floor(F.col("line_no") / chunk_lines), F.lit(0)))
 
-    With ``how="inner"`` the other columns of ``versions`` (one row per
-    version) are carried along.
 
-    ``line_counts`` has one row per path with ``_n``, its delivered lines.
-    A join keyed by file and version would send a huge file to one task, so
-    lines of hot files get a salt (a hash of the line number modulo
-    ``ceil(_n / hot_lines)``) and their version keys are repeated once per
-    salt; other files use salt 0.  The join is then keyed by
-    (file, version, salt).  Tagging lines with their salt is a broadcast join
-    against the hot files, whose number is bounded by total lines /
-    ``hot_lines``.  When no file is hot (checked on ``line_counts``, which
-    should be a stored table) the join is a plain semi join.
+def keep_versions(lines: DataFrame, versions: DataFrame, how: str = "left_semi") -> DataFrame:
+    """Rows of ``chunked`` lines whose (file_path, file_modified_at) is in ``versions``.
+
+    ``versions`` has one row per version, with ``_last``, the file's highest
+    chunk; with ``how="inner"`` its other columns are carried along.  Each
+    version is repeated for its chunks and joined on (path, version, chunk),
+    so a huge file spreads over many tasks.
     """
-    hot = (line_counts.where(F.col("_n") > hot_lines)
-           .select("file_path", F.ceil(F.col("_n") / F.lit(hot_lines)).cast("int").alias("_salts")))
-    if hot.isEmpty():
-        # No key holds more than hot_lines lines: a plain semi join is safe.
-        keys = versions if how == "inner" else versions.select("file_path", "file_modified_at")
-        return lines.join(keys, ["file_path", "file_modified_at"], how)
-    salt = F.when(F.col("_salts").isNull(), F.lit(0)).otherwise(
-        F.pmod(F.xxhash64("line_no"), F.col("_salts")).cast("int"))
-    tagged = lines.join(F.broadcast(hot), "file_path", "left").withColumn("_salt", salt)
-    carried = [c for c in versions.columns if c not in ("file_path", "file_modified_at")]
-    keys = (versions.select("file_path", "file_modified_at", *(carried if how == "inner" else []))
-            .join(F.broadcast(hot), "file_path", "left")
-            .withColumn("_salt", F.explode(F.sequence(F.lit(0), F.coalesce("_salts", F.lit(1)) - 1)))
-            .drop("_salts"))
-    return (tagged.join(keys, ["file_path", "file_modified_at", "_salt"], how)
-            .drop("_salts", "_salt"))
-
-
-def current_lines(lines: DataFrame, hot_lines: int = HOT_FILE_LINES) -> DataFrame:
+    keys = versions.withColumn("_chunk", F.explode(F.sequence(F.lit(0).cast("long"), "_last"))).drop("_last")
+    return lines.join(keys, ["file_path", "file_modified_at", "_chunk"], how)
+
+
+def current_lines(lines: DataFrame, chunk_lines: int = CHUNK_LINES) -> DataFrame:
     """Reduce delivered text lines to the current corpus.
 
     Input columns: ``file_path, file_modified_at, line_no, text`` (others are
     ignored).  Hidden files are dropped; of each path only the newest version
     (greatest ``file_modified_at``) is kept; exact repeated rows count once.
 
-    Plan: one aggregate with a row per path gives its newest version and its
-    number of delivered lines (combined map-side, checkpointed because three
-    branches read it; this runs a job); lines are kept by a join on
-    (path, version, salt) that splits hot files (see ``keep_versions``);
-    repeated rows go with a hash aggregate keyed by the whole row.  No step is
-    keyed by the file alone on the side that holds the lines.
+    The text is shuffled once: removing the copies (a hash aggregate over the
+    whole row) can reuse the partitioning of the version join.
     """
-    visible = (lines.select("file_path", "file_modified_at", "line_no", "text")
-               .where(~is_hidden_name(base_name("file_path"))))
-    # One row per file, read by several branches: written once.
-    stats = materialize(visible.groupBy("file_path").agg(
-        F.max("file_modified_at").alias("file_modified_at"), F.count(F.lit(1)).alias("_n")))
-    kept = keep_versions(visible, stats, stats.select("file_path", "_n"), hot_lines)
-    # Copies are exact, so a distinct over the four columns removes them; it
-    # plans as a hash aggregate (a keyed dropDuplicates keeps first(text),
-    # which falls back to a sort aggregate).
-    return kept.distinct().select(base_name("file_path").alias("source"), "file_path",
-                                  "file_modified_at", "line_no", "text")
+    visible = chunked(lines.select("file_path", "file_modified_at", "line_no", "text")
+                      .where(~is_hidden_name(base_name("file_path"))), chunk_lines)
+    newest = visible.groupBy("file_path").agg(
+        F.max("file_modified_at").alias("file_modified_at"), F.max("_chunk").alias("_last"))
+    # A keyed dropDuplicates would keep first(text), which needs a sort aggregate.
+    return keep_versions(visible, newest).distinct().select(
+        base_name("file_path").alias("source"), "file_path", "file_modified_at", "line_no", "text")
 
 
 def _decode_uri(col: F.Column) -> F.Column:
@@ -101,40 +71,47 @@ def _decode_uri(col: F.Column) -> F.Column:
     return F.url_decode(F.replace(col, F.lit("+"), F.lit("%2B")))
 
 
-def read_text_files(spark: SparkSession, paths: str | list[str],
-                    recursive: bool = False) -> DataFrame:
-    """Read text files into numbered lines tagged with their section name.
+def _scan_text(spark: SparkSession, paths: str | list[str], recursive: bool,
+               line_end: str | None) -> DataFrame:
+    reader = spark.read.option("recursiveFileLookup", recursive)
+    if line_end is not None:
+        reader = reader.option("lineSep", line_end)
+    path = _decode_uri(F.col("_metadata.file_path"))
+    return reader.text(paths).select(
+        base_name(path).alias("source"), path.alias("file_path"),
+        F.make_valid_utf8(F.col("value")).alias("text"), F.col("_metadata.file_block_start").alias("_block"))
+
+
+def read_text_files(spark: SparkSession, paths: str | list[str], recursive: bool = False,
+                    line_end: str | None = None) -> DataFrame:
+    """Lines of text files tagged with their section name: ``source, file_path, text``.
+
+    Uses Spark's line reader: UTF-8 with LF, CR or CRLF line ends (or only
+    ``line_end``), hidden files skipped, compressed files decoded by
+    extension, a leading byte-order mark dropped.  Invalid bytes become U+FFFD.
+    """
+    return _scan_text(spark, paths, recursive, line_end).drop("_block")
+
 
-    Uses Spark's line reader: UTF-8 with LF, CR or CRLF line ends, hidden
-    files skipped, compressed files decoded by extension, a leading byte-order
-    mark dropped.  Invalid bytes become U+FFFD.
+def read_numbered_lines(spark: SparkSession, paths: str | list[str], recursive: bool = False,
+                        line_end: str | None = None) -> DataFrame:
+    """The lines of ``read_text_files`` with ``line_no``, their number in the file.
 
     Line numbers are computed without funnelling a file through one task:
     rows of a file split keep their order inside a scan partition, so the
     position within the split comes from ``monotonically_increasing_id`` and
     the offset of each split is a running sum over the (small) table of split
-    sizes.  The scan is deterministic, so both uses of it agree; the input
-    files must not change while the job runs.
+    sizes.  The files are scanned twice; they must not change while the job runs.
     """
-    reader = spark.read
-    if recursive:
-        reader = reader.option("recursiveFileLookup", "true")
-    raw = reader.text(paths).select(
-        _decode_uri(F.col("_metadata.file_path")).alias("file_path"),
-        F.col("_metadata.file_block_start").alias("_block"),
-        F.make_valid_utf8(F.col("value")).alias("text"),
-        F.monotonically_increasing_id().alias("_rid"),
-    )
+    raw = _scan_text(spark, paths, recursive, line_end).withColumn("_rid", F.monotonically_increasing_id())
     splits = raw.groupBy("file_path", "_block").agg(
         F.count(F.lit(1)).alias("_n"), F.min("_rid").alias("_first"))
     before = Window.partitionBy("file_path").orderBy("_block").rowsBetween(
         Window.unboundedPreceding, -1)
     offsets = splits.select("file_path", "_block", "_first",
                             F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    return (raw.join(offsets, ["file_path", "_block"])
-            .select(base_name("file_path").alias("source"), "file_path",
-                    (F.col("_offset") + F.col("_rid") - F.col("_first") + 1).alias("line_no"),
-                    "text"))
+    return raw.join(offsets, ["file_path", "_block"]).select(
+        "source", "file_path", (F.col("_offset") + F.col("_rid") - F.col("_first") + 1).alias("line_no"), "text")
 
 
 def binary_files(spark: SparkSession, path: str, stream: bool = False,
