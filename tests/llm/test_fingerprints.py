@@ -34,6 +34,18 @@ def test_word_order_and_repeats_do_not_count(spark):
     assert one == two != three
 
 
+def test_texts_without_a_term_in_the_band_differ(spark):
+    texts = ["alpha beta gamma", "delta epsilon", "Beta, alpha gamma", "zeta", "eta", "theta", "iota", ""]
+    docs = spark.createDataFrame([(t,) for t in texts], "text string")
+    lexicon = fit_lexicon(docs, band=(0.9, 1.0))  # no term is that frequent
+    assert not lexicon.value.any()
+    prints = [r[0] for r in docs.select(fingerprint("text", lexicon)).collect()]
+    assert prints[0] == prints[2] and len(set(prints)) == len(texts) - 1
+    pairs = [(a, b) for i, a in enumerate(prints) for b in prints[:i]]
+    near = spark.createDataFrame(pairs, "a string, b string").select("a", "b", likeness("a", "b").alias("near"))
+    assert all((r.near == 1) == (r.a == r.b) for r in near.collect())
+
+
 def test_odd_texts_have_fingerprints(spark):
     docs = spark.createDataFrame([(t,) for t in ODD_TEXTS], "text string")
     prints = [r[0] for r in docs.select(fingerprint("text", fit_lexicon(docs))).collect()]

@@ -6,7 +6,8 @@ only terms within a band of inverse document frequency count (Chowdhury et al.,
 changed term would change a single hash of them all, so the lexicon is thinned
 to several random subsets, dense and sparse, and each gives a hash of the
 document's sorted distinct terms in it (Kolcz et al., 2004).  The share of equal
-hashes tells how alike two documents are.
+hashes tells how alike two documents are.  A document without a term in the
+lexicon is told by all its terms instead.
 """
 
 from __future__ import annotations
@@ -75,21 +76,35 @@ def fit_lexicon(docs: DataFrame, text_col: str = "text", band: tuple[float, floa
     return docs.sparkSession.sparkContext.broadcast((share >= band[0]) & (share <= band[1]) & (counts[:SLOTS] > 0))
 
 
-def text_fingerprints(texts: list[bytes | None], lexicon: np.ndarray) -> list[str]:
-    """``_DIGITS`` hex digits for each subset of the lexicon."""
-    row, term = _terms(texts)
-    kept = lexicon[(term % np.uint64(SLOTS)).astype(np.int64)]
-    row, term = row[kept], term[kept]
-    cuts = np.searchsorted(row, np.arange(len(texts) + 1))
-    pieces = np.zeros((len(texts), len(SUBSETS)), dtype=np.uint64)
-    for i, share in enumerate(SUBSETS):
+def _pieces(row: np.ndarray, term: np.ndarray, texts: int, subsets: tuple[float, ...]) -> np.ndarray:
+    """A hash of each text's terms in each random subset (texts x subsets), 0 where it has none."""
+    cuts = np.searchsorted(row, np.arange(texts + 1))
+    pieces = np.zeros((texts, len(subsets)), dtype=np.uint64)
+    for i, share in enumerate(subsets):
         draw = mix64(term + np.uint64((i + 1) * 0x9E3779B97F4A7C15 & (2**64 - 1)))
-        inside = draw < np.uint64(int(share * (2**64 - 1)))
+        inside = draw < np.uint64(int(share * (2**64 - 1))) if share < 1 else np.ones(len(draw), dtype=bool)
         # The terms are distinct and sorted, so their sum stands for the list.
         total = np.concatenate([[np.uint64(0)], np.cumsum(np.where(inside, mix64(draw), np.uint64(0)))])
         count = np.concatenate([[0], np.cumsum(inside)])
         piece = mix64(total[cuts[1:]] - total[cuts[:-1]]) % np.uint64(16**_DIGITS - 1) + np.uint64(1)
         pieces[:, i] = np.where(count[cuts[1:]] > count[cuts[:-1]], piece, np.uint64(0))
+    return pieces
+
+
+def text_fingerprints(texts: list[bytes | None], lexicon: np.ndarray) -> list[str]:
+    """``_DIGITS`` hex digits for each subset of the lexicon.
+
+    Where no subset has a term of the text, all its terms are hashed, and the
+    first subset keeps every one of them: such texts agree fully only if their
+    terms are the same, and only a text without words has zeros alone.
+    """
+    row, term = _terms(texts)
+    kept = lexicon[(term % np.uint64(SLOTS)).astype(np.int64)]
+    pieces = _pieces(row[kept], term[kept], len(texts), SUBSETS)
+    untold = ~pieces.any(axis=1)
+    if untold.any():
+        rest = untold[row]
+        pieces[untold] = _pieces(row[rest], term[rest], len(texts), (1.0, *SUBSETS[1:]))[untold]
     return [data.hex() for data in map(bytes, pieces.astype(">u2"))]
 
 
