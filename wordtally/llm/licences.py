@@ -2,10 +2,10 @@
 
 All steps are Spark expressions.  Each document keeps the places of the words
 that licence notices are made of (function words aside).  A notice is looked up
-from the document's highest-IDF licence words: each place of such a word, less
-the word's place in the notice, is a start where the notice may stand.  Words
-that agree on a start are gathered, and a notice counts where its mandatory key
-phrase is complete.
+where the document holds the highest-IDF word of the notice's mandatory key
+phrase: each place of one of its words, less the word's place in the notice, is
+a start where the notice may stand.  Words that agree on a start are gathered,
+and a notice counts where its key phrase is complete.
 """
 
 from __future__ import annotations
@@ -47,8 +47,6 @@ NOTICES = [
 #: Words too frequent in any text to be worth a posting.
 FUNCTION_WORDS = frozenset("a an and any are be by can for in is it of on or the this to with you".split())
 
-ANCHORS = 3  # highest-IDF licence words of a document that start a lookup
-
 
 def _indexed(notice: str) -> list[tuple[int, str]]:
     """Words of a notice that have postings, with their places."""
@@ -113,18 +111,21 @@ def notices(words: DataFrame, row: str = "_number") -> DataFrame:
         F.lit(label).alias("label"), F.lit(_key_mask(notice, phrase)).cast("long").alias("key"),
         F.lit(sum(rarity[w] for _, w in _indexed(notice))).alias("weight")) for label, notice, phrase in NOTICES])
 
-    own = F.array_distinct(F.transform("found", lambda x: idf[x["word"]]))
-    least = F.array_min(F.slice(F.sort_array(own, asc=False), 1, ANCHORS))
-    # ``_least`` comes first: beside explode it would be worked out again for every word.
-    aligned = (words.where(F.size("found") > 0).select(row, "found", least.alias("_least"))
-               .select(row, "_least", F.explode("found").alias("_x"))
-               .select(row, "_least", "_x.place", idf[F.col("_x.word")].alias("_idf"),
+    # Without the rarest word of its key phrase a notice can't count, so no other word of it is looked up.
+    rarest = [max((w for w in phrase.split() if w not in FUNCTION_WORDS), key=rarity.get) for _, _, phrase in NOTICES]
+    own = F.array_distinct(F.transform("found", lambda x: x["word"]))
+    begun = F.array_compact(F.array(*[F.when(F.array_contains("_own", w), F.lit(i)) for i, w in enumerate(rarest)]))
+    # ``_begun`` comes first: beside explode it would be worked out again for every word.
+    aligned = (words.where(F.size("found") > 0).select(row, "found", own.alias("_own"))
+               .select(row, "found", begun.alias("_begun")).where(F.size("_begun") > 0)
+               .select(row, "_begun", F.explode("found").alias("_x"))
+               .select(row, "_begun", "_x.place", idf[F.col("_x.word")].alias("_idf"),
                        F.explode(postings[F.col("_x.word")]).alias("_p"))
+               .where(F.array_contains("_begun", F.col("_p.notice")))
                .groupBy(row, "_p.notice", (F.col("place") - F.col("_p.at")).alias("_start"))
-               .agg(F.bit_or("_p.bit").alias("_bits"), F.sum("_idf").alias("_sum"),
-                    F.max(F.col("_idf") >= F.col("_least")).alias("_anchored")))
+               .agg(F.bit_or("_p.bit").alias("_bits"), F.sum("_idf").alias("_sum")))
     fact = F.get(facts, F.col("notice"))
-    return (aligned.where(F.col("_anchored") & (F.col("_bits").bitwiseAND(fact["key"]) == fact["key"]))
+    return (aligned.where(F.col("_bits").bitwiseAND(fact["key"]) == fact["key"])
             .groupBy(row).agg(F.collect_set(fact["label"]).alias("labels"),
                               F.max(F.least(F.col("_sum") / fact["weight"], F.lit(1.0))).alias("coverage")))
 
