@@ -43,6 +43,27 @@ def test_repeats_within_a_document_and_copies(spark):
     assert got == {0: (f"{passage}\n{other}", 8), 1: ("", 8), 2: ("", 8)}
 
 
+def test_lines_that_other_documents_hold_in_pairs_only_stay(spark):
+    rng = random.Random(4)
+    parts = lines(rng, 8).split("\n")
+    pairs = [f"{a}\n{b}" for a, b in zip(parts, parts[1:])]
+    texts = [*pairs, "\n".join(parts)]  # the whole passage occurs nowhere else
+    assert cut(spark, texts) == {i: (text, 0) for i, text in enumerate(texts)}
+
+
+def test_passage_goes_whole_though_others_hold_parts_of_it(spark):
+    rng = random.Random(5)
+    parts = [lines(rng, 1, words) for words in (30, 30, 1, 12, 12, 40, 2)]
+    part, passage = "\n".join(parts[1:5]), "\n".join(parts)
+    got = cut(spark, [part, passage, f"{lines(rng, 1)}\n{passage}"])
+    assert got[0] == (part, 0) and got[1][1] == 4 and got[2][1] == 7
+
+
+def test_first_occurrence_stays_where_a_text_repeats_one_line(spark):
+    line = lines(random.Random(6), 1, 20)
+    assert cut(spark, ["\n".join([line] * 9)]) == {0: ("\n".join([line] * 3), 6)}
+
+
 def test_odd_texts_stay_as_they_are(spark):
     texts = [*ODD_TEXTS, *ODD_TEXTS[:-1], "crlf line\r\n\r\nend\n", "\n\n\n"]
     assert cut(spark, texts) == {i: (text, 0) for i, text in enumerate(texts)}

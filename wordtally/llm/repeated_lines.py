@@ -1,11 +1,13 @@
 """Remove passages of lines that other documents, or the same one, already hold.
 
-A rolling hash runs over the hashes of neighbouring lines.  A chunk goes on as
-long as the rolling hash is one that the corpus holds elsewhere, and ends where
-it is not, so chunk boundaries follow the content: text put before or after a
-passage does not shift them, and a chunk covers exactly the repeated lines.
-The first occurrence, by document id and line, stays.  Lines are removed only
-where their bytes equal those of the first occurrence.
+A chunk is the shortest run of lines with more than a least number of words that
+starts, or ends, at a given line.  Chunk boundaries follow the content: text put
+before or after a passage does not shift them, and the chunks within a passage
+cover all its lines.  A rolling hash over the hashes of the lines finds chunks
+that the corpus holds elsewhere.  Chunks whose first occurrences follow each
+other in one document are joined, and lines are removed only where the bytes of
+the whole run equal those of the earlier place.  The first occurrence, by
+document id and line, stays.
 """
 
 from __future__ import annotations
@@ -24,65 +26,101 @@ from wordtally.llm.support import carried, mix64, slices, stored, utf8
 MIN_WORDS = 50
 
 
-def _windows(min_words: int):
-    """Rolling hashes: of each two neighbouring lines, and of each line longer than ``min_words``."""
+_BASE = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2**64
+
+
+def _filled(text: bytes | None) -> list[tuple[int, bytes]]:
+    """Number and bytes of the lines that are not blank; blank lines do not part a passage."""
+    return [(i, line) for i, line in enumerate((text or b"").split(b"\n")) if line.strip()]
+
+
+def _powers(base: int, number: int) -> np.ndarray:
+    factors = np.full(number + 1, base, dtype=np.uint64)
+    factors[0] = 1
+    return np.cumprod(factors, dtype=np.uint64)
+
+
+def _chunks(min_words: int):
+    """First and last line (blank ones not counted) and rolling hash of the chunks of each text."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "_text"):
-            row, at, lines, words = [], [], [], []
+            row, lines = [], []
             for i, text in enumerate(utf8(part.column("_text"))):
-                for j, line in enumerate((text or b"").split(b"\n")):
-                    if line.strip():  # blank lines do not part a passage
-                        row.append(i)
-                        at.append(j)
-                        lines.append(line)
-                        words.append(len(line.split()))
-            row, at, words = (np.array(x, dtype=np.int64) for x in (row, at, words))
-            line_hash = pd.util.hash_array(np.array(lines, dtype=object), categorize=False).astype(np.uint64)
-            pair = np.flatnonzero(row[:-1] == row[1:])
-            long = np.flatnonzero(words > min_words)
-            first, last = np.concatenate([pair, long]), np.concatenate([pair + 1, long])
-            rolling = mix64(line_hash[first] * np.uint64(31)
-                            + np.where(first == last, np.uint64(1), line_hash[last]))
+                own = [line for _, line in _filled(text)]
+                row += [i] * len(own)
+                lines += own
+            row, n = np.array(row, dtype=np.int64), len(lines)
+            total = np.concatenate([[0], np.cumsum([len(line.split()) for line in lines])]).astype(np.int64)
+            at = np.arange(n)
+            # The first end with more words than the least after each start, and the last such start before each end.
+            end = np.searchsorted(total, total[:-1] + min_words, side="right") - 1
+            start = np.searchsorted(total, total[1:] - min_words, side="left") - 1
+            first, last = np.concatenate([at, start]), np.concatenate([end, at])
+            inside = (first >= 0) & (last < n)
+            first, last = first[inside], last[inside]
+            inside = row[first] == row[last]
+            first, last = np.unique(np.stack([first[inside], last[inside]]), axis=1)
+            value = mix64(pd.util.hash_array(np.array(lines, dtype=object), categorize=False).astype(np.uint64))
+            sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(value * _powers(_BASE, n)[:n], dtype=np.uint64)])
+            rolling = mix64((sums[last + 1] - sums[first]) * _powers(pow(_BASE, -1, 2**64), n)[first])
             rest = part.drop_columns(["_text"]).take(pa.array(row[first]))
+            head = np.searchsorted(row, row[first])
             yield pa.RecordBatch.from_arrays(
-                [*rest.columns, pa.array(at[first]), pa.array(at[last]), pa.array(rolling.view(np.int64))],
+                [*rest.columns, pa.array(first - head), pa.array(last - head), pa.array(rolling.view(np.int64))],
                 names=[*rest.schema.names, "_from", "_to", "_hash"])
     return run
 
 
-def _body(lines: list[bytes], start: int, stop: int) -> bytes:
-    return b"\n".join(line for line in lines[start:stop + 1] if line.strip())
-
-
-def _bodies():
+def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Repeated chunks of each document, joined where their earlier places also follow each other."""
+    for part in batches:
+        chunks = part.column("_chunks")
+        row = np.repeat(np.arange(part.num_rows), chunks.value_lengths().to_numpy(zero_copy_only=False))
+        start, stop, source, at = (chunks.flatten().field(i).to_numpy(zero_copy_only=False) for i in range(4))
+        order = np.lexsort((stop, start, start - at, source, row))
+        row, start, stop, source, at = (x[order] for x in (row, start, stop, source, at))
+        new = np.ones(len(row), dtype=bool)
+        new[1:] = ((row[1:] != row[:-1]) | (source[1:] != source[:-1]) | (np.diff(start - at) != 0)
+                   | (start[1:] > stop[:-1] + 1))
+        heads = np.flatnonzero(new)
+        tails = np.append(heads[1:], len(row))[:len(heads)] - 1
+        key = part.column("_key").take(pa.array(row[heads]))
+        yield pa.RecordBatch.from_arrays(
+            [key, *(pa.array(x) for x in (source[heads], at[heads], stop[tails] - start[heads] + 1, start[heads]))],
+            names=["_key", "_source", "_at", "_lines", "_from"])
+
+
+def _bodies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The lines at the ``_places`` of each document."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches, "_text"):
-            found = []
-            for value, places in zip(utf8(part.column("_text")), part.column("_places").to_pylist()):
-                lines = value.split(b"\n")
-                found += [(p["_hash"], _body(lines, p["_from"], p["_to"])) for p in places]
-            yield pa.RecordBatch.from_arrays([pa.array([f[0] for f in found], pa.int64()),
-                                              pa.array([f[1] for f in found], pa.binary())], names=["_hash", "_body"])
-    return run
+    for part in slices(batches, "_text"):
+        found = []
+        for key, value, places in zip(part.column("_key").to_pylist(), utf8(part.column("_text")),
+                                      part.column("_places").to_pylist()):
+            lines = [line for _, line in _filled(value)]
+            found += [(key, p["_at"], p["_lines"], b"\n".join(lines[p["_at"]:p["_at"] + p["_lines"]])) for p in places]
+        columns = list(zip(*found)) or [()] * 4
+        yield pa.RecordBatch.from_arrays(
+            [*(pa.array(c, pa.int64()) for c in columns[:3]), pa.array(columns[3], pa.binary())],
+            names=["_source", "_at", "_lines", "_body"])
 
 
 @F.udf(returnType=StructType([StructField("text", StringType()), StructField("removed_lines", LongType())]),
        useArrow=False)
-def _without(text: str | None, places: list | None, min_words: int) -> tuple:
-    """``text`` without the runs of repeated lines that hold more than ``min_words`` words."""
+def _without(text: str | None, places: list | None) -> tuple:
+    """``text`` without the runs of lines that equal their earlier places."""
     if not text or not places:
         return text, 0
     lines = text.encode().split(b"\n")
-    repeated = np.zeros(len(lines) + 1, dtype=bool)
+    filled = [i for i, line in enumerate(lines) if line.strip()]
+    keep = np.ones(len(lines), dtype=bool)
     for p in places:
-        if p._to < len(lines) and _body(lines, p._from, p._to) == p._body:
-            repeated[p._from:p._to + 1] = True
-    edges = np.flatnonzero(np.diff(repeated, prepend=False))
-    keep = ~repeated[:-1]
-    for start, stop in edges.reshape(-1, 2):
-        if sum(len(line.split()) for line in lines[start:stop]) <= min_words:
-            keep[start:stop] = True
+        for start in p._starts:
+            own = filled[start:start + p._lines]
+            if b"\n".join([lines[i] for i in own]) == p._body:
+                # An earlier place in this very text may overlap the run; its own lines stay.
+                first = max(start, p._at + p._lines) if p._same else start
+                if first < start + p._lines:
+                    keep[filled[first]:own[-1] + 1] = False
     left = b"\n".join(line for line, k in zip(lines, keep) if k)
     return left.decode(), int((~keep).sum())
 
@@ -93,30 +131,35 @@ def drop_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS, id_col: str
     of lines removed as ``into``.
 
     A passage is a run of whole lines with more than ``min_words`` words in
-    all, in which each two neighbours (or a single line that long) also stand
-    together at an earlier place.  Documents keep their row even if no text is
+    all that also stands, line after line, at an earlier place.  Documents keep their row even if no text is
     left; null stays null.  Rows equal in id and text count as one document.
     A document without an id comes first.
     """
     key = F.xxhash64(F.col(id_col), F.col(text_col))  # a clash is harmless: bytes are compared
     rows = docs.select(F.col(id_col).alias("_id"), key.alias("_key"), F.col(text_col).alias("_text"))
     kind = rows.schema["_id"].dataType.simpleString()
-    windows = stored(rows.mapInArrow(
-        _windows(min_words), f"_id {kind}, _key bigint, _from bigint, _to bigint, _hash bigint"), "line-windows")
+    chunks = stored(rows.mapInArrow(
+        _chunks(min_words), f"_id {kind}, _key bigint, _from bigint, _to bigint, _hash bigint"), "line-chunks")
     place = F.struct("_id", "_key", "_from", "_to")
-    firsts = stored(windows.groupBy("_hash").agg(F.min(place).alias("_first"), F.count(F.lit(1)).alias("_n"))
-                    .where("_n > 1").select("_hash", "_first"), "first-windows")
-    # The lines of first occurrences, read once for each distinct passage.  Both
-    # joins take the whole rows of ``docs`` by key, so Spark moves the texts once.
+    firsts = (chunks.groupBy("_hash").agg(F.min(place).alias("_first"), F.count(F.lit(1)).alias("_n"))
+              .where("_n > 1").select("_hash", "_first"))
+    again = chunks.join(firsts, "_hash").where(~place.eqNullSafe(F.col("_first"))).select("_key", F.struct(
+        "_from", "_to", F.col("_first._key").alias("_source"), F.col("_first._from").alias("_at")).alias("_c"))
+    runs = stored(again.groupBy("_key").agg(F.collect_set("_c").alias("_chunks")).mapInArrow(
+        _runs, "_key bigint, _source bigint, _at bigint, _lines bigint, _from bigint"), "repeated-runs")
+    # The lines of earlier places, read once for each distinct run.  Both joins
+    # take the whole rows of ``docs`` by key, so Spark moves the texts once.
     keyed = docs.select(key.alias("_key"), F.col(text_col).alias("_text"), carried(docs, text_col, into))
-    wanted = firsts.select("_first._key", F.struct("_hash", "_first._from", "_first._to").alias("_p"))
-    bodies = (keyed.join(wanted.groupBy("_key").agg(F.collect_list("_p").alias("_places")), "_key")
-              .mapInArrow(_bodies(), "_hash bigint, _body binary").dropDuplicates(["_hash"]))
-    again = (windows.join(firsts, "_hash").where(~place.eqNullSafe(F.col("_first")))
-             .select("_hash", "_key", "_from", "_to").join(bodies, "_hash")
-             .groupBy("_key").agg(F.collect_list(F.struct("_from", "_to", "_body")).alias("_places")))
-    cut = keyed.join(again, "_key", "left").withColumn(
-        "_cut", _without("_text", "_places", F.lit(min_words)))
+    source = ["_source", "_at", "_lines"]
+    wanted = runs.select(*source).distinct().groupBy(F.col("_source").alias("_key")).agg(
+        F.collect_list(F.struct("_at", "_lines")).alias("_places"))
+    bodies = keyed.join(wanted, "_key").mapInArrow(
+        _bodies, "_source bigint, _at bigint, _lines bigint, _body binary").dropDuplicates(source)
+    places = (runs.groupBy("_key", *source).agg(F.collect_list("_from").alias("_starts")).join(bodies, source)
+              .groupBy("_key").agg(F.collect_list(F.struct(
+                  "_at", "_lines", "_starts", "_body", (F.col("_key") == F.col("_source")).alias("_same")))
+                  .alias("_places")))
+    cut = keyed.join(places, "_key", "left").withColumn("_cut", _without("_text", "_places"))
     return cut.select(*[F.col("_cut.text").alias(c) if c == text_col else F.col(f"_row.`{c}`")
                         for c in docs.columns if c != into], F.col("_cut.removed_lines").alias(into))
 
