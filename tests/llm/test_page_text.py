@@ -35,6 +35,15 @@ def test_branch_that_repeats_on_every_page_of_a_host_goes(spark):
     assert got == {i: f"Story {i} about thing {i * i}" for i in range(40)}
 
 
+def test_copies_of_a_page_keep_their_text(spark):
+    long = "".join(f"<p>Paragraph {i}</p>" for i in range(10))
+    pages = [(i, "http://d.example/a", "<body><div>One story</div></body>", 1) for i in range(2)]
+    pages += [(i, "http://e.example/a", f"<body><div>{long}</div></body>", 1) for i in range(2, 10)]
+    got = texts(spark, pages)
+    assert got[0] == got[1] == "One story"
+    assert {got[i] for i in range(2, 10)} == {" ".join(f"Paragraph {i}" for i in range(10))}
+
+
 def test_odd_pages(spark):
     long = "word " * 50_000
     got = texts(spark, [

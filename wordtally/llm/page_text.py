@@ -101,12 +101,18 @@ def _nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For each page: the content of its text nodes and the children of their parents."""
     for part in slices(batches, "_html"):
         host, path, role, content, children = [], [], [], [], []
-        for name, html in zip(part.column("_host").to_pylist(), part.column("_html").to_pylist()):
+        page, at, first = [], [], []
+        for name, html, number in zip(*(part.column(c).to_pylist() for c in ("_host", "_html", "_page"))):
             blocks = list(page_blocks(html or ""))
             below: dict[str, list[str]] = {}
             for where, _, _ in blocks:
                 below.setdefault(where.rpartition("/")[0], []).append(where)
-            for where, stated, text in blocks:
+            seen = set()
+            for i, (where, stated, text) in enumerate(blocks):
+                page.append(number)
+                at.append(i)
+                first.append(int(where not in seen))
+                seen.add(where)
                 host.append(name)
                 path.append(where)
                 role.append(stated)
@@ -114,7 +120,8 @@ def _nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 children.append(" ".join(below[where.rpartition("/")[0]]))
         yield pa.RecordBatch.from_arrays(
             [pa.array(host, pa.string()), _hashes(path), pa.array(role, pa.float64()), _hashes(content),
-             _hashes(children)], names=["_host", "node", "role", "content", "children"])
+             _hashes(children), pa.array(page, pa.int64()), pa.array(at, pa.int64()), pa.array(first, pa.int64())],
+            names=["_host", "node", "role", "content", "children", "page", "at", "first"])
 
 
 def _host(url: str) -> F.Column:
@@ -123,23 +130,29 @@ def _host(url: str) -> F.Column:
 
 def _entropy(nodes: DataFrame, feature: str) -> DataFrame:
     """Entropy of ``feature`` for each (host, node), from 0 (always the same) to 1 (never)."""
-    counted = nodes.groupBy("_host", "node", feature).agg(F.count(F.lit(1)).alias("n"), F.min("role").alias("role"))
+    counted = nodes.groupBy("_host", "node", feature).agg(
+        F.count(F.lit(1)).alias("n"), F.min("role").alias("role"), F.sum("first").alias("pages"))
     total = counted.groupBy("_host", "node").agg(
         F.sum("n").alias("n"), F.sum(F.col("n") * F.log("n")).alias("s"), F.count(F.lit(1)).alias(f"{feature}_kinds"),
-        F.min("role").alias("role"))
+        F.min("role").alias("role"), F.sum("pages").alias("pages"))
     bits = F.when(F.col("n") > 1, 1 - F.col("s") / (F.col("n") * F.log("n"))).otherwise(F.lit(1.0))
-    return total.select("_host", "node", "role", f"{feature}_kinds", bits.alias(feature))
+    return total.select("_host", "node", "role", "pages", f"{feature}_kinds", bits.alias(feature))
 
 
 def style_tree(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:
-    """(_host, node, importance) for every text node of the merged pages of each host."""
-    rows = pages.select(_host(url_col).alias("_host"), F.col(html_col).alias("_html"))
-    nodes = stored(rows.mapInArrow(_nodes, "_host string, node bigint, role double, content bigint, children bigint"),
-                   "page-nodes")
-    seen = _entropy(nodes, "content").join(_entropy(nodes, "children").drop("role"), ["_host", "node"])
+    """(_host, node, importance) for every text node of the merged pages of each host.
+
+    Copies of a page count once, and a node of a single page has no entropy to judge it by.
+    """
+    rows = pages.select(_host(url_col).alias("_host"), F.col(html_col).alias("_html"),
+                        F.xxhash64(html_col).alias("_page"))
+    nodes = rows.mapInArrow(_nodes, "_host string, node bigint, role double, content bigint, children bigint, "
+                                    "page bigint, at bigint, first bigint")
+    nodes = stored(nodes.dropDuplicates(["_host", "page", "at"]), "page-nodes")
+    seen = _entropy(nodes, "content").join(_entropy(nodes, "children").drop("role", "pages"), ["_host", "node"])
     # Content decides; a branch whose children vary is a little likelier to be content.
     entropy = 0.9 * F.col("content") + 0.1 * F.col("children")
-    trust = TRUST * F.col("content_kinds") / (F.col("content_kinds") + TRUST_PAGES)
+    trust = F.when(F.col("pages") > 1, TRUST * F.col("content_kinds") / (F.col("content_kinds") + TRUST_PAGES)).otherwise(0.0)
     return seen.select("_host", "node", ((1 - trust) * F.col("role") + trust * entropy).alias("importance"))
 
 
