@@ -51,8 +51,8 @@ def test_notices_add_labels(spark):
 def test_text_with_several_notices_gets_all_their_labels(spark):
     everything = ("Licensed under the Apache License. Subject to the terms of the Mozilla Public License. Redistribution "
                   "and use in source and binary forms. Licensed under CC BY-NC 4.0. All rights reserved.")
-    frequent = ["All rights reserved"] * 20  # makes the words of this notice the least rare ones
-    rows = scanned(spark, [everything, *frequent, *["no licence"] * 20])
+    others = ["cc nc", "nc", *["All rights reserved"] * 20]  # makes words of the other notices rarer, to several degrees
+    rows = scanned(spark, [everything, *others, *["no licence"] * 20])
     assert rows[0].labels == ["all-rights-reserved", "apache", "bsd", "cc-by-nc", "mpl"]
 
 
