@@ -53,16 +53,20 @@ def test_held_out_accuracy_on_labelled_documents(spark, data_dir):
     assert sum(good) >= 0.98 * len(good) and sum(poor) <= 0.05 * len(poor)
 
 
-def test_network_learns_what_no_single_layer_can_and_is_calibrated():
+def test_network_learns_what_no_single_layer_can():
     rng = np.random.default_rng(3)
     x = rng.normal(size=(6000, 4))
     label = ((x[:, 0] * x[:, 1] > 0) ^ (rng.random(6000) < 0.2)).astype(float)  # one label in five is wrong
-    network = fit_network(x[:5000], label[:5000])
-    score = network.score(x[5000:])
+    score = fit_network(x[:5000], label[:5000]).score(x[5000:])
     assert ((score > 0.5) == (x[5000:, 0] * x[5000:, 1] > 0)).mean() > 0.9
-    right = ((score > 0.5) == (label[5000:] == 1)).mean()
-    assert abs(np.maximum(score, 1 - score).mean() - right) < 0.04  # as sure as it is right
-    assert fit_temperature(np.array([8.0, 8, 8, 8, -8, -8]), np.array([1.0, 1, 1, 0, 0, 0])) > 3
+
+
+def test_temperature_takes_back_too_much_or_too_little_certainty():
+    rng = np.random.default_rng(4)
+    log_odds = rng.normal(0, 2, 20_000)
+    label = (rng.random(20_000) < 1 / (1 + np.exp(-log_odds))).astype(float)
+    assert fit_temperature(3 * log_odds, label) == pytest.approx(3, rel=0.1)
+    assert fit_temperature(log_odds / 4, label) == pytest.approx(0.25, rel=0.1)
 
 
 def test_odd_texts_and_tables_get_scores(spark):

@@ -146,7 +146,8 @@ def merkle_proofs(docs: DataFrame, columns: tuple[str, ...] = COLUMNS, group_col
         F.col(f"`{id_col}`").alias("_id"), row_digest([F.col(f"`{c}`") for c in columns]).alias("digest"),
         row_digest(list(now.values())).alias("current"))
     # Ids pass through pandas as text, which keeps nulls and large numbers as they are.
-    leaves = stored(_numbered(leaves, ["_id", "digest", "current"]).withColumn("id", F.col("_id").cast("string"))
+    leaves = stored(leaves, "manifest-digests")  # sorting reads its input twice; the texts are read once
+    leaves = stored(_numbered(leaves, ["_id", "digest"]).withColumn("id", F.col("_id").cast("string"))
                     .drop("_id"), "manifest-leaves")
     groups = _levels_above(leaves.select("tree", "i", "n", "digest"))
     subroots = groups[-1].select("tree", "digest").withColumn("one", F.lit(""))
