@@ -18,12 +18,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wordtally.llm.support import fold_words, mix64, slices, utf8
+from wordtally.llm.support import fold_words, mix64, slices, stored, utf8
 
 SLOTS = 1 << 20
 PREFIXES = (4, 5, 6)        # bytes of a word's beginning that are terms of their own
 SAMPLE_DOCUMENTS = 20_000   # most labelled documents that the model is fitted on
-TERMS = 1024                # slots that the model uses, by association with the label
+TERMS = (512, 1024, 2048)   # how many slots the model may use; documents left out of a first fit decide
 FACTORS = 8
 EPOCHS = 30
 
@@ -83,20 +83,17 @@ def text_slots(texts: list[bytes | None]) -> tuple[np.ndarray, np.ndarray]:
     return np.divmod(np.unique(np.concatenate(pairs)), SLOTS)
 
 
-def fit_machine(row: np.ndarray, slot: np.ndarray, label: np.ndarray, terms: int = TERMS, factors: int = FACTORS,
+def fit_machine(row: np.ndarray, slot: np.ndarray, label: np.ndarray, used: np.ndarray, factors: int = FACTORS,
                 epochs: int = EPOCHS, rate: float = 0.1, decay: float = 1e-3, seed: int = 0) -> FactorizationMachine:
-    """Fit a machine to (row, slot) pairs of documents with 0/1 ``label``.
+    """Fit a machine to (row, slot) pairs of documents with 0/1 ``label``, sorted by row.
 
-    Keeps the ``terms`` slots whose occurrence deviates most from chance
-    between the labels, then runs AdaGrad on mini-batches of documents.
-    Without any document the machine scores everything close to 0.
+    Runs AdaGrad on mini-batches of documents, with the slots in ``used`` as
+    terms.  Without any document the machine scores everything close to 0.
     """
     rng = np.random.default_rng(seed)
     share = min(max(label.mean(), 1e-6), 1 - 1e-6) if len(label) else 1e-6
-    seen = np.bincount(slot, minlength=SLOTS)
-    labelled = np.bincount(slot, label[row].astype(float), minlength=SLOTS)
-    deviation = np.abs(labelled - seen * share) / np.sqrt(seen * share * (1 - share) + 1)
-    used = np.sort(np.argsort(-deviation, kind="stable")[:terms])
+    used = np.sort(used) if len(used) else np.zeros(1, dtype=np.int64)
+    terms = len(used)
     at = np.minimum(np.searchsorted(used, slot), len(used) - 1)
     kept = used[at] == slot
     row, term = row[kept], at[kept]
@@ -105,8 +102,9 @@ def fit_machine(row: np.ndarray, slot: np.ndarray, label: np.ndarray, terms: int
     bias = float(np.log(share / (1 - share)))
     weights, vectors = np.zeros(terms), rng.normal(0, 0.01, (terms, factors))
     weight_sum, vector_sum = np.full(terms, 1e-6), np.full((terms, factors), 1e-6)
+    batches = max(len(label) // 256, min(len(label) // 16, 32), 1)  # few documents still need many steps
     for _ in range(epochs if len(label) else 0):
-        for batch in np.array_split(rng.permutation(len(label)), max(1, len(label) // 256)):
+        for batch in np.array_split(rng.permutation(len(label)), batches):
             size = starts[batch + 1] - starts[batch]
             doc = np.repeat(np.arange(len(batch)), size)
             own = term[np.repeat(starts[batch] - np.cumsum(size) + size, size) + np.arange(size.sum())]
@@ -130,26 +128,70 @@ def _slot_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         row, slot = text_slots(utf8(part.column("text")))
         cuts = np.searchsorted(row, np.arange(part.num_rows + 1))
         yield pa.RecordBatch.from_arrays(
-            [part.column("label"), pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), pa.array(slot, pa.int32()))],
-            names=["label", "slots"])
+            [*(part.column(c) for c in ("id", "label", "left_out")),
+             pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), pa.array(slot, pa.int32()))],
+            names=["id", "label", "left_out", "slots"])
+
+
+def _telling_slots(sample: DataFrame, most: int) -> np.ndarray:
+    """The ``most`` slots whose documents differ most from chance in their labels, best first."""
+    docs, positive = sample.agg(F.count(F.lit(1)), F.coalesce(F.sum("label"), F.lit(0))).first()
+    share = min(max(positive / max(docs, 1), 1e-6), 1 - 1e-6)
+    counts = sample.select("label", F.explode("slots").alias("slot")).groupBy("slot").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("label").alias("n_label"))
+    deviation = F.abs(F.col("n_label") - F.col("n") * share) / F.sqrt(F.col("n") * (share * (1 - share)) + 1)
+    best = counts.orderBy(deviation.desc(), "slot").limit(most).collect()
+    return np.array([r.slot for r in best], dtype=np.int64)
+
+
+def _log_loss(machine: FactorizationMachine, row: np.ndarray, slot: np.ndarray, label: np.ndarray) -> float:
+    score = np.clip(machine.score(row, slot, len(label)), 1e-6, 1 - 1e-6)
+    return float(-np.log(np.where(label == 1, score, 1 - score)).mean())
 
 
 def train_toxicity(docs: DataFrame, labels: DataFrame, most: int = SAMPLE_DOCUMENTS, id_col: str = "doc_id",
-                   text_col: str = "text", label_col: str = "toxic") -> FactorizationMachine:
+                   text_col: str = "text", label_col: str = "toxic",
+                   terms: tuple[int, ...] = TERMS) -> FactorizationMachine:
     """Fit a machine on at most about ``most`` labelled documents, chosen by a hash of their id.
 
-    Rows without a label, or whose id is null, are not used.  The sample is
-    what reaches the Spark driver; its size does not grow with the corpus.
+    Spark counts how often each slot occurs with each label.  How many of the
+    most telling slots are used is settled on a fifth of the sample that is left
+    out of a first fit; the machine is then fitted on the whole sample.  Only
+    those slots of the sampled documents reach the Spark driver, at most
+    ``most`` times the largest of ``terms``, however long the texts are.  Rows
+    without a label, or whose id is null, are not used.
     """
-    known = labels.where(F.col(label_col).isNotNull()).select(id_col, F.col(label_col).cast("int").alias("label"))
+    known = labels.where(F.col(f"`{label_col}`").isNotNull()).select(
+        F.col(f"`{id_col}`").alias("id"), F.col(f"`{label_col}`").cast("int").alias("label"))
     share = min(1.0, most / max(known.count(), 1))
-    chosen = known.where(F.pmod(F.xxhash64(id_col), F.lit(1_000_000)) < int(share * 1_000_000))
-    sample = (docs.select(id_col, F.col(text_col).alias("text")).join(chosen, id_col).select("label", "text")
-              .mapInArrow(_slot_rows, "label int, slots array<int>").toArrow())
-    slots = sample.column("slots").combine_chunks()
+    chosen = known.where(F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < int(share * 1_000_000))
+    sample = stored(
+        docs.select(F.col(f"`{id_col}`").alias("id"), F.col(f"`{text_col}`").alias("text")).join(chosen, "id")
+        .select(F.xxhash64("id", "text").alias("id"), "label", (F.pmod(F.hash("id"), F.lit(5)) == 0).alias("left_out"),
+                "text")
+        .mapInArrow(_slot_rows, "id long, label int, left_out boolean, slots array<int>"), "labelled-slots")
+    first, best = (_telling_slots(rows, max(terms)) for rows in (sample.where("not left_out"), sample))
+    wanted = np.union1d(first, best)
+
+    def only_wanted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            slots = batch.column("slots")
+            used = np.isin(slots.flatten().to_numpy(), wanted)
+            cuts = np.concatenate([[0], np.cumsum(used)])[slots.offsets.to_numpy() - slots.offsets[0].as_py()]
+            yield batch.set_column(3, "slots", pa.ListArray.from_arrays(
+                pa.array(cuts, pa.int32()), slots.flatten().filter(pa.array(used))))
+
+    found = sample.mapInArrow(only_wanted, sample.schema).toArrow().sort_by("id")
+    slots = found.column("slots").combine_chunks()
     size = np.diff(slots.offsets.to_numpy()) if len(slots) else np.zeros(0, dtype=np.int64)
-    return fit_machine(np.repeat(np.arange(len(size)), size), slots.flatten().to_numpy().astype(np.int64),
-                       sample.column("label").to_numpy())
+    row, slot = np.repeat(np.arange(len(size)), size), slots.flatten().to_numpy()
+    label, left_out = found.column("label").to_numpy(), found.column("left_out").to_numpy()
+    number = terms[0]
+    if left_out.any() and not left_out.all():
+        part = {side: (np.cumsum(side_rows) - 1, side_rows) for side, side_rows in ((0, ~left_out), (1, left_out))}
+        pairs = [(new[row[own[row]]], slot[own[row]], label[own]) for new, own in part.values()]
+        number = min(terms, key=lambda n: _log_loss(fit_machine(*pairs[0], first[:n]), *pairs[1]))
+    return fit_machine(row, slot, label, best[:number])
 
 
 def score_toxicity(docs: DataFrame, machine: FactorizationMachine, text_col: str = "text",
@@ -159,7 +201,7 @@ def score_toxicity(docs: DataFrame, machine: FactorizationMachine, text_col: str
     Null and empty texts have no terms and get the model's base rate.  Only
     the text is an input.
     """
-    model = docs.sparkSession.sparkContext.broadcast(machine)  # TERMS rows, whatever the corpus
+    model = docs.sparkSession.sparkContext.broadcast(machine)  # at most max(TERMS) rows, whatever the corpus
 
     @F.pandas_udf("double")
     def score(texts: pd.Series) -> pd.Series:
