@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import gzip
 import os
+import re
 
 from wordtally.sources.text import lines_from_blobs, read_numbered_lines
 
@@ -90,3 +91,35 @@ def test_line_numbers_across_splits(spark, scratch):
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
     assert sorted((r["line_no"], r["text"]) for r in got) == [(i + 1, t) for i, t in enumerate(lines)]
+
+
+def test_command_over_written_files_counts_tokens_as_written(spark, data_dir):
+    from collections import Counter
+
+    from wordtally.plans.files import report_command
+
+    for folder in ("sf0.001", "odd"):
+        root = str(data_dir / folder)
+        counts: dict = {}
+        for path, content in spark.read.parquet(f"{root}/file_blobs.parquet").select("file_path", "content").collect():
+            name = path.rsplit("/", 1)[-1]
+            if not name.startswith(("_", ".")):
+                tokens = [t for line in python_lines(path, bytes(content)) for t in re.split(r"[ \t\n\r]+", line) if t]
+                for section in ((False, name), (True, "all")):
+                    counts.setdefault(section, Counter()).update(tokens)
+        want = {(*section, i + 1, f"{i + 1}:{word},{n}") for section, words in counts.items()
+                for i, (word, n) in enumerate(sorted(words.items(), key=lambda x: (-x[1], x[0].encode()))[:100])}
+        assert {tuple(r) for r in report_command(spark, root).where("pos > 0").collect()} == want and want
+
+
+def test_written_files_are_read_back_from_nested_folders(spark, scratch):
+    from wordtally.sources.text import write_files
+
+    rows = [(f"/deep/{i}/{name}", content) for i in range(3) for name, content in FILES.items()]
+    write_files(spark.createDataFrame(rows, "file_path string, content binary"), f"{scratch}/inbox")
+    found = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(f"{scratch}/inbox").collect()
+    visible = [path for path, content in rows if content and not path.rsplit("/", 1)[-1].startswith(("_", "."))]
+    assert len(found) == len(visible)  # Spark lists neither hidden nor empty files
+    for path, content in rows:
+        with open(f"{scratch}/inbox{path}", "rb") as f:
+            assert f.read() == content

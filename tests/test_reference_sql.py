@@ -21,6 +21,7 @@ JOBS = {
     "section_sizes": batch.section_sizes,
     "word_source_spread": batch.word_source_spread,
     "top_phrases": batch.top_phrases,
+    "spelling_variants": batch.spelling_variants,
     "stop_list_audit": batch.stop_list_audit,
     "input_accounting": batch.input_accounting,
     "rewrite_count_deltas": batch.rewrite_count_deltas,

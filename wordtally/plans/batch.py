@@ -21,6 +21,8 @@ from wordtally.operators import counting
 from wordtally.operators.counting import section_column
 from wordtally.operators.ranking import check_k, materialize, rank_all, report_positions, top_k
 from wordtally.operators.report import report_lines, write_report
+from wordtally.operators.search import search
+from wordtally.operators.spelling import spelling_variants as find_variants
 from wordtally.operators.tokens import WordRule, passes_shape_tests, phrases, split_tokens, words
 from wordtally.plans.catalog import TableFolder, scratch_path
 from wordtally.sources.counts import read_counts, write_counts
@@ -325,3 +327,24 @@ def rewrite_count_deltas(spark: SparkSession, root: str, stop: str = "english",
         (F.col("_g") == 1).alias("is_total"),
         F.when(F.col("_g") == 1, F.lit("all")).otherwise(F.col("source")).alias("source"),
         "word", "delta")
+
+
+def spelling_variants(spark: SparkSession, root: str) -> DataFrame:
+    """Words that are probably misspelt, each with the frequent word it was probably meant to be."""
+    counts = count_words(spark, root)  # stored, as the vocabulary is read several times
+    return find_variants(counts.where("is_total"))
+
+
+def search_files(spark: SparkSession, root: str, k: int = 10, counts: str | None = None) -> DataFrame:
+    """The ``k`` files that fit each file's name best, the name taken as a search request.
+
+    ``counts`` is a stored count table to search in, so that later requests need
+    no text to be counted; by default the current lines are counted and stored.
+    """
+    check_k(k)
+    tables = TableFolder(spark, root)
+    table = count_words(spark, root) if counts is None else read_counts(spark, counts)
+    names = reduce_to_current(tables.text_lines()).select("source").distinct()
+    requests = words(names.select(F.col("source").alias("request"), F.col("source").alias("text")), tables.rule(),
+                     keep=["request"])
+    return search(table.where("not is_total"), requests, k)

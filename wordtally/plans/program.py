@@ -3,6 +3,7 @@
     python -m wordtally <in> <out> [stop] [punctuation] [k]
 
 ``in`` is a file, folder or glob of text files (one section per base name),
+folders inside it included,
 ``stop`` a stop-word file (one entry per line, taken verbatim),
 ``punctuation`` a delimiter file (each line trimmed; every character splits),
 ``k`` the entries per section (default 100).  Without the two files the
@@ -47,7 +48,7 @@ def frequency_report_of_files(spark: SparkSession, inputs: str | list[str], out:
     if drop_stop_words:
         stop_words = default_stop_words(spark) if stop is None else stop_words_from_file(spark, stop)
     rule = WordRule(delimiters=tuple(delimiters), stop_words=stop_words, **cleaning)
-    counts = counting.count_words(words(read_text_files(spark, inputs), rule, keep=["source"]))
+    counts = counting.count_words(words(read_text_files(spark, inputs, recursive=True), rule, keep=["source"]))
     if counts_out is not None:
         write_counts(counts, counts_out)
         counts = spark.read.parquet(counts_out)
@@ -56,9 +57,10 @@ def frequency_report_of_files(spark: SparkSession, inputs: str | list[str], out:
     return report
 
 
-def main(argv: list[str] | None = None) -> None:
+def run(argv: list[str] | None = None) -> DataFrame:
+    """Run the command with ``argv`` (default: the process's own arguments); returns the report rows."""
     parser = argparse.ArgumentParser(prog="wordtally", description=__doc__.splitlines()[0])
-    parser.add_argument("inputs", help="text file, folder or glob")
+    parser.add_argument("inputs", help="text file, folder (with all folders inside) or glob")
     parser.add_argument("out", help="report folder (must not exist)")
     parser.add_argument("stop", nargs="?", help="stop-word file")
     parser.add_argument("punctuation", nargs="?", help="delimiter file")
@@ -76,7 +78,11 @@ def main(argv: list[str] | None = None) -> None:
     except ValueError as err:
         parser.error(str(err))
     spark = SparkSession.builder.appName("wordtally").getOrCreate()
-    frequency_report_of_files(
+    return frequency_report_of_files(
         spark, args.inputs, args.out, args.stop, args.punctuation, args.k, counts_out=args.counts,
         drop_stop_words=not args.keep_stop_words, split_punctuation=not args.keep_punctuation,
         min_len=args.min_length, drop_numeric=not args.keep_numbers, lowercase=not args.keep_case)
+
+
+def main(argv: list[str] | None = None) -> None:
+    run(argv)

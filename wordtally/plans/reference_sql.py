@@ -357,3 +357,45 @@ TOP_WORDS_OPTIONS_SQL = "WITH" + _CURRENT + r""", tokens AS (
         (SELECT entry FROM stop_entries WHERE list_name = 'minimal')
 )""" + _COUNT_WORDS + """
 SELECT is_total, source, word, cnt, rnk FROM ranked WHERE rnk <= 20"""
+
+SPELLING_VARIANTS_SQL = "WITH" + _COUNTS + """, v AS (
+  SELECT word, cnt FROM counts WHERE is_total
+), places AS (
+  SELECT word, cnt, unnest(range(1, length(word) + 1)) AS i FROM v
+), dropped AS (
+  SELECT word, cnt, i, substr(word, 1, i - 1) || substr(word, i + 1) AS rest FROM places
+), near AS (
+  SELECT a.word, b.word AS other FROM dropped a JOIN dropped b ON a.rest = b.rest AND a.i = b.i AND a.word <> b.word
+  UNION SELECT word, rest FROM dropped
+  UNION SELECT rest, word FROM dropped
+  UNION SELECT word, substr(word, 1, i - 1) || substr(word, i + 1, 1) || substr(word, i, 1) || substr(word, i + 2)
+        FROM places WHERE i < length(word)
+)
+SELECT a.word, a.cnt, b.word AS suggestion, b.cnt AS suggestion_cnt
+FROM near JOIN v a ON near.word = a.word JOIN v b ON near.other = b.word
+WHERE a.word <> b.word AND b.cnt >= 10 * a.cnt
+QUALIFY row_number() OVER (PARTITION BY a.word ORDER BY b.cnt DESC, b.word) = 1"""
+
+SEARCH_FILES_SQL = "WITH" + _COUNTS + r""", t AS (
+  SELECT source, word, cnt FROM counts WHERE NOT is_total
+), lengths AS (
+  SELECT source, sum(cnt) AS len FROM t GROUP BY source
+), spread AS (
+  SELECT word, count(*) AS df FROM t GROUP BY word
+), tokens_of_names AS (
+  SELECT source AS request, unnest(regexp_extract_all(source, """ + _ASCII_TOKEN + r""")) AS token
+  FROM (SELECT DISTINCT source FROM cur)
+), requests AS (
+  SELECT DISTINCT request, """ + _LOWER.format(x="token") + r""" AS word FROM tokens_of_names
+  WHERE length(token) >= 3 AND NOT regexp_full_match(token, '\p{Nd}+')
+), scores AS (
+  SELECT request, source, sum(
+    ln(1 + ((SELECT count(*) FROM lengths) - df + 0.5) / (df + 0.5)) * 2.2 * cnt
+    / (cnt + 1.2 * (0.25 + 0.75 * len / (SELECT avg(len) FROM lengths)))) AS score
+  FROM requests JOIN t USING (word) JOIN spread USING (word) JOIN lengths USING (source)
+  WHERE word NOT IN (SELECT entry FROM stop_entries WHERE list_name = 'english')
+  GROUP BY request, source
+)
+SELECT request, source, score,
+       row_number() OVER (PARTITION BY request ORDER BY round(score, 6) DESC, source) AS rnk
+FROM scores QUALIFY rnk <= 10"""

@@ -7,10 +7,15 @@ base name starts with ``_`` or ``.`` are hidden, as a file reader skips them.
 
 from __future__ import annotations
 
-import sys
 import gzip
+import re
+import sys
+import uuid
+from collections.abc import Iterator
 
 import pandas as pd
+import pyarrow as pa
+from pyarrow import fs
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -164,3 +169,27 @@ def lines_from_blobs(blobs: DataFrame, path_col: str = "file_path",
         base_name("file_path").alias("source"), "file_path",
         F.posexplode(F.split(body, LINE_END)).alias("_pos", "text"),
     ).select("source", "file_path", (F.col("_pos") + 1).cast("long").alias("line_no"), "text")
+
+
+def write_files(blobs: DataFrame, folder: str) -> None:
+    """Write each row of ``blobs`` (file_path, content) as a file below ``folder``: the inverse of ``binary_files``.
+
+    Tasks write the files where they run, so ``folder`` must be storage that
+    all executors share.  A file appears whole or not at all, and a task that
+    runs again writes the same files.
+    """
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        uri = re.sub(r"^file:/+", "file:///", folder)
+        storage, base = fs.FileSystem.from_uri(uri)
+        for batch in batches:
+            for path, content in zip(batch.column(0), batch.column(1)):
+                place = f"{base}/{path.as_py().lstrip('/')}"
+                parent = place.rsplit("/", 1)[0]
+                storage.create_dir(parent)
+                part = f"{parent}/.{uuid.uuid4().hex}.part"
+                with storage.open_output_stream(part, compression=None) as out:
+                    out.write(content.as_buffer())
+                storage.move(part, place)
+            yield pa.RecordBatch.from_pydict({"written": pa.array([batch.num_rows], pa.int64())})
+
+    blobs.select("file_path", "content").mapInArrow(write, "written long").agg(F.sum("written")).collect()
