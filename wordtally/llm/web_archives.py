@@ -21,6 +21,8 @@ import uuid
 from bisect import bisect_left
 from collections.abc import Iterator
 from dataclasses import dataclass
+from datetime import datetime, timezone
+from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
@@ -52,28 +54,34 @@ def capture_key(url: str | Column = "url", page_id: str | Column = "page_id") ->
                     F.coalesce(F.col(page_id).cast("string") if isinstance(page_id, str) else page_id, F.lit("-")))
 
 
-def _record(row: dict) -> bytes:
-    """One compressed WARC record: the payload, or a reference to the page that holds it."""
+def _record(row: dict, date: str) -> bytes:
+    """One compressed WARC record: an HTTP response with the page, or one without that names the page that holds it."""
     revisit = row["refers_to"] is not None
-    payload = b"" if revisit else row["payload"]
+    http = ("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n"
+            f"Content-Length: {len(row['payload'])}\r\n\r\n").encode()
+    block = http if revisit else http + row["payload"]
+    target = quote(row["url"] or "", safe="!#$%&'()*+,/:;=?@[]~") or "about:blank"
     head = [("WARC-Type", "revisit" if revisit else "response"), ("WARC-Record-ID", f"<urn:uuid:{uuid.uuid4()}>"),
-            ("WARC-Target-URI", json.dumps(row["url"])), ("WARC-Page-ID", json.dumps(row["page_id"])),
-            ("WARC-Payload-Digest", f"sha256:{row['digest']}"), ("WARC-Payload-Length", len(row["payload"])),
-            ("Content-Type", "text/html; charset=utf-8"), ("Content-Length", len(payload))]
+            ("WARC-Date", date), ("WARC-Target-URI", target),
+            ("WARC-Payload-Digest", f"sha256:{row['digest']}"), ("Content-Type", "application/http; msgtype=response"),
+            ("Content-Length", len(block)), ("WARC-Page-ID", json.dumps(row["page_id"])),
+            ("WARC-Payload-Length", len(row["payload"]))]
+    if target != row["url"]:  # characters that a header can't hold, or no address at all
+        head.append(("WARC-Page-URL", json.dumps(row["url"])))
     if revisit:
         head += [("WARC-Profile", _PROFILE), ("WARC-Refers-To-Page", json.dumps(row["refers_to"]))]
     text = "WARC/1.1\r\n" + "".join(f"{k}: {v}\r\n" for k, v in head) + "\r\n"
-    return gzip.compress(text.encode() + payload + b"\r\n\r\n", compresslevel=4, mtime=0)
+    return gzip.compress(text.encode() + block + b"\r\n\r\n", compresslevel=4, mtime=0)
 
 
 def parse_record(data: bytes) -> tuple[dict[str, str], bytes]:
     """Headers and payload of one compressed record."""
     head, _, rest = gzip.decompress(data).partition(b"\r\n\r\n")
     fields = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
-    return fields, rest[:int(fields["Content-Length"])]
+    return fields, rest[:int(fields["Content-Length"])].partition(b"\r\n\r\n")[2]
 
 
-def _write_archive(folder: str):
+def _write_archive(folder: str, date: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         storage, path = _storage(folder)
         name, at, out = f"{uuid.uuid4().hex}.warc.gz", 0, None
@@ -81,7 +89,7 @@ def _write_archive(folder: str):
             out = out or storage.open_output_stream(f"{path}/{name}", compression=None)
             places = []
             for row in part.to_pylist():
-                data = _record(row)
+                data = _record(row, date)
                 out.write(data)
                 places.append((at, len(data)))
                 at += len(data)
@@ -144,6 +152,7 @@ def write_archive(pages: DataFrame, folder: str | None = None) -> Archive:
     folder = folder or scratch_path(pages.sparkSession, "archive")
     storage, path = _storage(folder)
     storage.create_dir(path)
+    date = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
     payload = F.coalesce(F.col("html").cast("binary"), F.lit(b""))
     rows = pages.select("page_id", "url", capture_key().alias("key"), payload.alias("payload"),
                         F.sha2(payload, 256).alias("digest"))
@@ -153,7 +162,7 @@ def write_archive(pages: DataFrame, folder: str | None = None) -> Archive:
     tagged = rows.join(repeated, "digest", "left").withColumn(
         "refers_to", F.when(~F.col("_first").eqNullSafe(F.col("page_id")), F.col("_first"))).drop("_first")
     line = "key string, file string, start bigint, size bigint"
-    captures = stored(tagged.mapInArrow(_write_archive(folder), line), "captures")
+    captures = stored(tagged.mapInArrow(_write_archive(folder, date), line), "captures")
     index = stored(captures.repartitionByRange("key").sortWithinPartitions("key").mapInArrow(
         _write_index(folder), line.replace("key", "first_key", 1)), "capture-index")
     # One row for each index file, so at most one for each task that wrote one.
@@ -215,7 +224,8 @@ def _lookup(archive, id_type: pa.DataType):
                             size = int(head["WARC-Payload-Length"])
                         elif hashlib.sha256(payload).hexdigest() != digest:
                             raise ValueError(f"damaged record: {key}")
-                        rows.append((json.loads(head["WARC-Page-ID"]), json.loads(head["WARC-Target-URI"]), size,
+                        url = json.loads(head["WARC-Page-URL"]) if "WARC-Page-URL" in head else head["WARC-Target-URI"]
+                        rows.append((json.loads(head["WARC-Page-ID"]), url, size,
                                      digest, head["WARC-Type"], json.loads(head.get("WARC-Refers-To-Page", "null")),
                                      payload))
                 types = [id_type, pa.string(), pa.int64(), pa.string(), pa.string(), id_type, pa.binary()]
