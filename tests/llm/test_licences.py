@@ -5,7 +5,7 @@ from __future__ import annotations
 import random
 
 from invented import ODD_TEXTS, ascii_words, prose
-from wordtally.llm.licences import NAMED, scan_licences
+from wordtally.llm.licences import NAMED, NOTICES, scan_licences
 
 SCHEMA = "doc_id long, text string, score string, _row int"  # with names the operator uses itself
 
@@ -48,6 +48,21 @@ def test_notices_add_labels(spark):
     assert all(0 < r.score <= 1 for r in rows[:3]) and rows[3].score == rows[4].score == 0
 
 
+def test_key_phrases_are_checked_word_by_word(spark):
+    near = ["see cc at 4 0 today", "redistribution or use of source or binary forms",
+            "permission was hereby granted free without charge", "cc 4 by 0", "all rights were reserved"]
+    assert [r.labels for r in scanned(spark, near)] == [[]] * len(near)
+
+
+def test_notices_equal_a_search_for_key_phrases(spark):
+    rng = random.Random(11)
+    pieces = [w for *_, phrase in NOTICES for w in (phrase, phrase.replace(" and ", " or "), phrase.split(" ", 1)[-1])]
+    texts = [" ".join(rng.choice([*pieces, "of", "by", "x y", "is"]) for _ in range(rng.randrange(9))) for _ in range(400)]
+    want = [sorted({label for label, _, phrase in NOTICES if f" {phrase} " in f" {text} "}
+                   | {label for label, _ in brute_force(text)}) for text in texts]
+    assert [r.labels for r in scanned(spark, texts)] == want
+
+
 def test_text_with_several_notices_gets_all_their_labels(spark):
     everything = ("Licensed under the Apache License. Subject to the terms of the Mozilla Public License. Redistribution "
                   "and use in source and binary forms. Licensed under CC BY-NC 4.0. All rights reserved.")

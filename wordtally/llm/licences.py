@@ -1,11 +1,12 @@
 """Find licence notices in documents with a positional index of rare words.
 
 All steps are Spark expressions.  Each document keeps the places of the words
-that licence notices are made of (function words aside).  A notice is looked up
+that licence notices are made of; function words count only beside one of the
+others, where they may belong to a key phrase.  A notice is looked up
 where the document holds the highest-IDF word of the notice's mandatory key
 phrase: each place of one of its words, less the word's place in the notice, is
 a start where the notice may stand.  Words that agree on a start are gathered,
-and a notice counts where its key phrase is complete.
+and a notice counts where every word of its key phrase stands in its place.
 """
 
 from __future__ import annotations
@@ -44,32 +45,46 @@ NOTICES = [
     ("all-rights-reserved", "all rights reserved", "all rights reserved"),
 ]
 
-#: Words too frequent in any text to be worth a posting.
+#: Words too frequent in any text to be worth a posting of their own.
 FUNCTION_WORDS = frozenset("a an and any are be by can for in is it of on or the this to with you".split())
 
 
-def _indexed(notice: str) -> list[tuple[int, str]]:
-    """Words of a notice that have postings, with their places."""
-    return [(i, w) for i, w in enumerate(notice.split()) if w not in FUNCTION_WORDS]
+def _key_start(notice: str, phrase: str) -> int:
+    words, key = notice.split(), phrase.split()
+    return next(i for i in range(len(words)) if words[i:i + len(key)] == key)
+
+
+def _indexed(notice: str, phrase: str) -> list[tuple[int, str]]:
+    """Words of a notice that have postings, with their places: all of the key phrase, and no other function words."""
+    start = _key_start(notice, phrase)
+    return [(i, w) for i, w in enumerate(notice.split())
+            if w not in FUNCTION_WORDS or start <= i < start + len(phrase.split())]
 
 
 def _key_mask(notice: str, phrase: str) -> int:
     """Bits of the notice's indexed words that belong to its key phrase."""
-    words, key = notice.split(), phrase.split()
-    start = next(i for i in range(len(words)) if words[i:i + len(key)] == key)
-    return sum(1 << bit for bit, (i, _) in enumerate(_indexed(notice)) if start <= i < start + len(key))
+    start = _key_start(notice, phrase)
+    return sum(1 << bit for bit, (i, _) in enumerate(_indexed(notice, phrase))
+               if start <= i < start + len(phrase.split()))
 
 
-VOCABULARY = sorted({w for _, notice, _ in NOTICES for _, w in _indexed(notice)}
+VOCABULARY = sorted({w for _, notice, _ in NOTICES for w in notice.split() if w not in FUNCTION_WORDS}
                     | {w for phrase in NAMED for w in phrase.split()})
+KEY_FUNCTION_WORDS = sorted({w for *_, phrase in NOTICES for w in phrase.split()} & FUNCTION_WORDS)
 
 
 def licence_words(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """``docs`` without the text, with ``n_words`` and ``found``: word and place of each licence word."""
     listed = docs.withColumn("_w", word_array(text_col))
     placed = F.transform("_w", lambda w, i: F.struct(w.alias("word"), i.cast("long").alias("place")))
+
+    def counts(x: Column) -> Column:
+        beside = [F.coalesce(F.get("_w", (x["place"] + step).cast("int")).isin(VOCABULARY), F.lit(False))
+                  for step in (-1, 1)]
+        return x["word"].isin(VOCABULARY) | (x["word"].isin(KEY_FUNCTION_WORDS) & (beside[0] | beside[1]))
+
     return listed.select(*[c for c in docs.columns if c != text_col], F.size("_w").cast("long").alias("n_words"),
-                         F.filter(placed, lambda x: x["word"].isin(VOCABULARY)).alias("found"))
+                         F.filter(placed, counts).alias("found"))
 
 
 def _named(phrase: str, label: str) -> Column:
@@ -100,16 +115,17 @@ def notices(words: DataFrame, row: str = "_number") -> DataFrame:
                .groupBy("word").agg(F.count(F.lit(1)).alias("n")).collect())  # at most the vocabulary
     seen = {r.word: r.n for r in counted}
     rarity = {w: log((total + 1) / (seen.get(w, 0) + 1)) + 1e-3 for w in VOCABULARY}
+    rarity |= dict.fromkeys(KEY_FUNCTION_WORDS, 1e-3)
     idf = F.create_map(*chain.from_iterable((F.lit(w), F.lit(v)) for w, v in rarity.items()))
-    index: dict[str, list[Column]] = {w: [] for w in VOCABULARY}
-    for number, (_, notice, _) in enumerate(NOTICES):
-        for bit, (place, word) in enumerate(_indexed(notice)):
+    index: dict[str, list[Column]] = {w: [] for w in [*VOCABULARY, *KEY_FUNCTION_WORDS]}
+    for number, (_, notice, phrase) in enumerate(NOTICES):
+        for bit, (place, word) in enumerate(_indexed(notice, phrase)):
             index[word].append(F.struct(F.lit(number).alias("notice"), F.lit(place).cast("long").alias("at"),
                                         F.lit(1 << bit).cast("long").alias("bit")))
     postings = F.create_map(*chain.from_iterable((F.lit(w), F.array(*p)) for w, p in index.items() if p))
     facts = F.array(*[F.struct(
         F.lit(label).alias("label"), F.lit(_key_mask(notice, phrase)).cast("long").alias("key"),
-        F.lit(sum(rarity[w] for _, w in _indexed(notice))).alias("weight")) for label, notice, phrase in NOTICES])
+        F.lit(sum(rarity[w] for _, w in _indexed(notice, phrase))).alias("weight")) for label, notice, phrase in NOTICES])
 
     # Without the rarest word of its key phrase a notice can't count, so no other word of it is looked up.
     rarest = [max((w for w in phrase.split() if w not in FUNCTION_WORDS), key=rarity.get) for _, _, phrase in NOTICES]
