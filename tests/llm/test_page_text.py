@@ -35,6 +35,24 @@ def test_branch_that_repeats_on_every_page_of_a_host_goes(spark):
     assert got == {i: f"Story {i} about thing {i * i}" for i in range(40)}
 
 
+def test_article_inside_a_wrapper_stays(spark):
+    story = "<article data-id='share-12'><p>The story</p></article><div class=comments><article>Me too</article></div>"
+    pages = [f"<body class='has-sidebar'>{story}", f"<body><form action=/><div>{story}</div><button>Go</button></form>",
+             f"<body><form id=search><main class=widget><p>The story</p></main></form><aside><article>Ad</article></aside>",
+             f"<body class=search><div class='page no-sidebar'>{story}</div>"]
+    got = texts(spark, [(i, f"http://{i}.example/", html, 1) for i, html in enumerate(pages)])
+    assert got == dict.fromkeys(range(len(pages)), "The story")
+
+
+def test_notice_inside_every_article_of_a_host_goes(spark):
+    def story(i: int) -> str:
+        return f"<article id=post-{i}><div class=box>Support our work today</div><p>Story {i} of {i * i}</p></article>"
+    got = texts(spark, [(i, f"http://f.example/{i}", story(i), 1) for i in range(30)])
+    assert got == {i: f"Story {i} of {i * i}" for i in range(30)}
+    few = texts(spark, [(i, f"http://f.example/{i}", story(i), 1) for i in range(3)])
+    assert few == {i: f"Support our work today Story {i} of {i * i}" for i in range(3)}
+
+
 def test_copies_of_a_page_keep_their_text(spark):
     long = "".join(f"<p>Paragraph {i}</p>" for i in range(10))
     pages = [(i, "http://d.example/a", "<body><div>One story</div></body>", 1) for i in range(2)]

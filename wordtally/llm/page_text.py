@@ -6,7 +6,8 @@ children on page after page belongs to the site's template and has low entropy;
 an element whose content differs from page to page is what readers come for
 (Yi, Liu and Li, "Eliminating Noisy Information in Web Pages", 2003).  Each
 branch's importance joins that entropy with the role that its markup states;
-branches of low importance are removed from every page of the host.
+branches of low importance are removed from every page of the host.  A text
+that is the same on many different pages goes even where it stands in an article.
 """
 
 from __future__ import annotations
@@ -26,17 +27,18 @@ from wordtally.llm.support import carried, slices, stored
 
 IMPORTANT = 0.5     # least importance of a branch that stays
 TRUST = 0.4         # most weight of the entropy against the stated role
-TRUST_PAGES = 10    # distinct contents at which the entropy has half of that weight
+TRUST_PAGES = 10    # distinct contents at which the entropy has half of that weight; also the number of
+                    # pages on which a text that is always the same is template, whatever its markup says
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|textarea|template|noscript|svg)\b.*?(?:</\1\s*>|\Z)"
     r"""|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+)>|<[!?/][^>]*>""", re.S | re.I)
-_NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
+_NAMED = re.compile(r"""(?<![\w-])(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small span "
                    "strike strong sub sup time tt u var wbr".split())
-MAIN = frozenset("article main".split())
+_OF_PAGE = re.compile("(?:has|with|no|without)[-_]")
 #: Elements, and words in class, id or role, that state a role beside the main text.
 BESIDE_TAGS = frozenset("head nav footer aside form button select dialog iframe object".split())
 BESIDE_NAMES = frozenset(
@@ -49,9 +51,14 @@ def page_blocks(html: str) -> Iterator[tuple[str, float, str]]:
     """(element path, role, text) of each text block, in page order.
 
     The role is 1 inside an article or main element, 0 beside the main text
-    (menus, footers, forms, adverts, comments...), and 0.5 elsewhere.
+    (menus, footers, forms, adverts, comments...), and 0.5 elsewhere.  A main
+    element has its role anywhere, an article also inside a form, which may span
+    the page.  Class names such as ``has-sidebar`` speak of the page, not of the
+    element.  Paths hold classes and roles but no ids or numbers, which may
+    differ from page to page.
     """
     path: list[tuple[str, str, float]] = [("", "", 0.5)]
+    forms = [False]  # for each open element: whether only a form puts it beside the main text
     pieces: list[str] = []
     last = 0
 
@@ -74,20 +81,27 @@ def page_blocks(html: str) -> Iterator[tuple[str, float, str]]:
         if m[2]:
             depth = next((i for i in range(len(path) - 1, 0, -1) if path[i][0] == tag), None)
             if depth:
-                del path[depth:]
+                del path[depth:], forms[depth:]
             continue
         if path[-1][0] == tag and tag in ("p", "li", "option", "dt", "dd", "tr", "td", "th"):
             path.pop()  # these end where the next one begins
+            forms.pop()
         elif path[-1][0] == "p":
             path.pop()
-        names = " ".join(a or b or c for a, b, c in _NAMED.findall(m[4])).lower() if m[4] else ""
-        role = path[-1][2]
-        if tag in BESIDE_TAGS or (tag == "header" and role < 1) or not BESIDE_NAMES.isdisjoint(
-                re.split(r"[^a-z]+", names)):
-            role = 0.0
-        elif tag in MAIN and role > 0:
-            role = 1.0
-        path.append((tag, f"{path[-1][1]}/{tag}" + (f".{names}" if names else ""), role))
+            forms.pop()
+        named = [(name.lower(), (a or b or c).lower()) for name, a, b, c in _NAMED.findall(m[4])] if m[4] else []
+        words = [w for _, value in named for name in value.split() if not _OF_PAGE.match(name)
+                 for w in re.split(r"[^a-z]+", name)]
+        role, in_form = path[-1][2], forms[-1]
+        if tag == "main" or (tag == "article" and (role > 0 or in_form)):
+            role, in_form = 1.0, False
+        if tag not in ("html", "body") and not BESIDE_NAMES.isdisjoint(words) and tag != "main":
+            role, in_form = 0.0, False
+        elif tag in BESIDE_TAGS or (tag == "header" and role < 1):
+            role, in_form = 0.0, tag == "form" and (role > 0 or in_form)
+        classes = re.sub(r"\d+", "", " ".join(value for name, value in named if name == "class"))
+        path.append((tag, f"{path[-1][1]}/{tag}" + (f".{classes}" if classes else "") + f":{role:g}", role))
+        forms.append(in_form)
     if last < len(html):
         pieces.append(html[last:])
     yield from block()
@@ -152,7 +166,8 @@ def style_tree(pages: DataFrame, url_col: str = "url", html_col: str = "html") -
     seen = _entropy(nodes, "content").join(_entropy(nodes, "children").drop("role", "pages"), ["_host", "node"])
     # Content decides; a branch whose children vary is a little likelier to be content.
     entropy = 0.9 * F.col("content") + 0.1 * F.col("children")
-    trust = F.when(F.col("pages") > 1, TRUST * F.col("content_kinds") / (F.col("content_kinds") + TRUST_PAGES)).otherwise(0.0)
+    always_same = (F.col("content_kinds") == 1) & (F.col("pages") >= TRUST_PAGES)
+    trust = F.when(always_same, 1.0).when(F.col("pages") > 1, TRUST * F.col("content_kinds") / (F.col("content_kinds") + TRUST_PAGES)).otherwise(0.0)
     return seen.select("_host", "node", ((1 - trust) * F.col("role") + trust * entropy).alias("importance"))
 
 
