@@ -1,4 +1,4 @@
-"""Command line: ``python -m wordtally <in> <out> <stop> <punctuation> [k]``."""
+"""Command line: ``python -m wordtally <in> <out> [stop] [punctuation] [k]``."""
 
 from wordtally.plans.program import main
 
