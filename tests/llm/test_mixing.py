@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import math
 import random
 
 import pytest
 from pyspark.sql import functions as F
 
 from invented import ODD_TEXTS, prose
-from wordtally.llm.mixing import document_mix, mix_sources, source_targets
+from wordtally.llm.mixing import _in_slices, document_mix, mix_sources, source_targets
 
 
 def test_targets_share_what_capped_sources_leave(spark):
@@ -39,10 +40,42 @@ def test_slices_take_the_same_documents_as_one_order(spark):
     docs = spark.range(2000).select(F.col("id").alias("doc_id"), F.lit("s").alias("source"),
                                     (F.col("id") % 9).alias("size"), F.lit(0.7).alias("quality"))
     targets = spark.createDataFrame([("s", 7996, 3000.0)], "source string, source_size long, target double")
-    whole, sliced = (sorted(map(tuple, mix_sources(docs, targets, slice_rows=n).collect())) for n in (10**6, 50))
+    whole, sliced = (sorted(map(tuple, mix_sources(docs, targets, slices=n).collect())) for n in (1, 40))
     assert whole == sliced
 
 
+def test_mix_equals_one_walk_through_each_source(spark):
+    rng = random.Random(12)
+    rows = [(i, rng.choice(["a", "a", "b", None]), rng.randrange(30), rng.choice([0.1, 0.5, 1.0])) for i in range(600)]
+    rows += [(7000, "a", 5, 0.5)] * 40  # one row many times
+    schema = "doc_id long, source string, size long, quality double"
+    docs = spark.createDataFrame(rows, schema)
+    sizes = docs.groupBy("source").agg(F.sum("size").alias("source_size"))
+    targets = source_targets(sizes)
+    draws = {r.doc_id: r.u for r in docs.select("doc_id", (
+        (F.shiftrightunsigned(F.xxhash64(F.lit(0), "doc_id"), 11) + 0.5) / 2.0**53).alias("u")).distinct().collect()}
+    expected = []
+    for source, size, target in targets.collect():
+        epochs, taken = int(target // size), 0
+        own = sorted((-math.log(draws[r[0]]) / r[3], *r) for r in rows if r[1] == source)
+        for _, doc, _, words, _ in own:
+            rest = target - epochs * size
+            expected.append((doc, source, epochs + (rest > 0 and taken + words / 2 <= rest)))
+            taken += words
+    got = mix_sources(docs, targets, slices=9).select("doc_id", "source", "copies").collect()
+    assert sorted(map(tuple, got), key=repr) == sorted(((d, s, int(c)) for d, s, c in expected), key=repr)
+
+
+@pytest.mark.parametrize("quality", [0.1, 1.0])
+def test_no_slice_is_far_above_the_others(spark, quality):
+    keyed = spark.range(0, 40_000, 1, 8).select(
+        F.col("id").alias("doc_id"), F.lit("s").alias("source"), F.lit(1).alias("size"),
+        (-F.log((F.col("id") + 0.5) / 40_000) / quality).alias("_key"))
+    repeated = keyed.where("doc_id = 5").crossJoin(spark.range(20_000)).drop("id")  # a third of all rows are one row
+    sizes = [r["count"] for r in _in_slices(keyed.union(repeated), 20).groupBy("_slice").count().collect()]
+    assert sum(sizes) == 60_000 and max(sizes) < 3 * 60_000 / 20
+
+
 def test_good_documents_are_taken_more_often(spark):
     docs = spark.range(4000).select(F.col("id").alias("doc_id"), F.lit("s").alias("source"), F.lit(1).alias("size"),
                                     F.when(F.col("id") % 2 == 0, 1.0).otherwise(0.2).alias("quality"))

@@ -20,7 +20,6 @@ from wordtally.operators.ranking import global_positions
 SOURCE_WEIGHTS = (5, 2, 1)
 BUDGET = 1.5       # words of the mix, as a share of all words
 MOST_EPOCHS = 2.0  # times that a source may be repeated
-SLICE_ROWS = 20_000
 
 
 def word_count(text: str = "text") -> Column:
@@ -63,32 +62,39 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...] = SOURCE_WEIGHTS
     return ranked.select("source", "source_size", F.least(cap, F.lit(level) * F.col("_w")).alias("target"))
 
 
-def mix_sources(docs: DataFrame, targets: DataFrame, seed: int = 0, slice_rows: int = SLICE_ROWS) -> DataFrame:
+def _in_slices(keyed: DataFrame, slices: int | None) -> DataFrame:
+    """``keyed`` cut into ranges of source and key of about even numbers of rows, numbered by ``_slice``.
+
+    Rows that agree in all of these columns take the same place in the mix, so
+    a group of them may be cut anywhere.
+    """
+    order = ["source", "_key", "doc_id", "size", "_tie"]
+    keyed = keyed.withColumn("_tie", F.monotonically_increasing_id())
+    ranged = keyed.repartitionByRange(slices, *order) if slices else keyed.repartitionByRange(*order)
+    return stored(ranged.drop("_tie").withColumn("_slice", F.spark_partition_id()), "mix-order")
+
+
+def mix_sources(docs: DataFrame, targets: DataFrame, seed: int = 0, slices: int | None = None) -> DataFrame:
     """``docs`` (doc_id, source, size, quality) with ``source_size, target, copies``.
 
     ``copies`` says how often the mix takes the document.  ``targets`` has the
     columns of ``source_targets``.  The last document of a source is taken if
     that brings the source nearer to its target.  Equal inputs give equal
-    mixes.  A source of any size is summed in slices of its key order of about
-    ``slice_rows`` documents.
+    mixes.  Sizes are summed in slices of the order by source and key, so a
+    source of any size and quality spreads over many tasks; ``slices`` is their
+    number (default: the session's shuffle partitions).
     """
     docs = docs.select("doc_id", "source", "size", "quality")
     uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 11) + 0.5) / F.lit(2.0**53)
-    counts = docs.groupBy("source").agg(F.count(F.lit(1)).alias("_docs"))
-    per_source = targets.join(counts.withColumnRenamed("source", "_s"), F.col("source").eqNullSafe(F.col("_s"))).select(
-        "_s", "source_size", "target", F.ceil(F.col("_docs") / slice_rows).alias("_slices"))
-    keyed = (docs.join(per_source, F.col("source").eqNullSafe(F.col("_s"))).drop("_s")
-             .withColumn("_key", -F.log(uniform) / F.col("quality")))
-    # 1 - exp(-key) runs from 0 to 1 with the key, so equal steps of it cut the order into slices.
-    keyed = keyed.withColumn("_slice", F.least(
-        F.floor(F.col("_slices") * (1 - F.exp(-F.col("_key")))), F.col("_slices") - 1))
+    keyed = _in_slices(docs.withColumn("_key", -F.log(uniform) / F.col("quality")), slices)
     before = Window.partitionBy("_s").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (keyed.groupBy(F.col("source").alias("_s"), F.col("_slice").alias("_b")).agg(F.sum("size").alias("_n"))
                .select("_s", "_b", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset")))
+    per_slice = offsets.join(targets, F.col("_s").eqNullSafe(F.col("source"))).drop("source")
     earlier = (Window.partitionBy("source", "_slice").orderBy("_key", "doc_id", "size")
                .rowsBetween(Window.unboundedPreceding, -1))
     placed = (keyed.withColumn("_before", F.coalesce(F.sum("size").over(earlier), F.lit(0)))
-              .join(offsets, F.col("source").eqNullSafe(F.col("_s")) & (F.col("_slice") == F.col("_b"))))
+              .join(per_slice, F.col("source").eqNullSafe(F.col("_s")) & (F.col("_slice") == F.col("_b"))))
     epochs = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(F.lit(0))
     rest = F.col("target") - epochs * F.col("source_size")
     one_more = (F.col("_offset") + F.col("_before") + F.col("size") / 2 <= rest) & (rest > 0)
