@@ -4,16 +4,19 @@ from __future__ import annotations
 
 import os
 
+from tests.conftest import duck, rows_of
 from wordtally.operators.counting import COUNT_COLUMNS
 from wordtally.operators.ranking import top_k
 from wordtally.operators.tokens import WordRule
+from wordtally.plans import reference_sql
 from wordtally.plans.batch import counts_of_lines
 from wordtally.plans.catalog import TableFolder
 from wordtally.plans.resumable import count_in_batches, resumable_count_job
 from wordtally.sources.text import lines_from_blobs
+from wordtally.streaming.counts import CountKeeper
 from wordtally.streaming.jobs import (
-    daily_counts, ingest_files, keep_counts, stream_file_ingest, stream_table, streaming_word_counts,
-    windowed_counts_with_watermark, _run)
+    daily_counts, ingest_files, keep_counts, keep_daily_counts, read_daily_counts, stream_file_ingest, stream_table,
+    streaming_word_counts, windowed_counts_with_watermark, _run)
 
 
 def _table(df):
@@ -139,29 +142,31 @@ def test_hourly_windows_drop_lines_behind_the_watermark(spark, scratch):
 
 
 def test_daily_counts_merge_across_batches(spark, data_dir, scratch):
-    from wordtally.sources.store import PartitionedTable
-    from wordtally.streaming.jobs import publish_daily
-    from tests.conftest import duck, rows_of
-    from wordtally.plans import reference_sql
-
     root = str(data_dir / "odd")
     staged = f"{scratch}/staged"
     parts = _stage_lines(spark, root, staged)
     inbox = f"{scratch}/inbox"
     os.makedirs(inbox)
     rule = TableFolder(spark, root).rule()
-    table = PartitionedTable(spark, f"{scratch}/daily", "day date, word string, cnt long")
     for i, name in enumerate(parts):
         os.link(f"{staged}/{name}", f"{inbox}/{name}")
         if i in (1, len(parts) - 1):
-            lines = stream_table(spark, inbox, "*.parquet", max_files=2)
-            query = (daily_counts(lines, rule).writeStream.outputMode("update")
-                     .foreachBatch(publish_daily(table))
-                     .option("checkpointLocation", f"{scratch}/ck")
-                     .trigger(availableNow=True).start())
-            _run(query)
+            _run(keep_daily_counts(stream_table(spark, inbox, "*.parquet", max_files=2), rule, f"{scratch}/daily"))
     expected = duck(root).execute(reference_sql.DAILY_WORD_COUNTS_SQL).fetchall()
-    assert rows_of(table.read().collect()) == rows_of(expected)
+    assert rows_of(read_daily_counts(spark, f"{scratch}/daily").collect()) == rows_of(expected)
+
+
+def test_micro_batch_that_runs_again_counts_once(spark, scratch):
+    keeper = CountKeeper(spark, WordRule(delimiters=(" ",), stop_words=None), scratch, k=2)
+    assert keeper.counts(spark).collect() == keeper.top(spark).collect() == []
+    first, second = _made_up_lines(spark, range(1, 4)), _made_up_lines(spark, [40])
+    for number, batch in enumerate([first, second, second]):
+        keeper(batch, min(number, 1))  # the last one repeats the second
+    counts = _words_of(keeper.counts(spark))
+    # File 1 was rewritten on day 40, so its first words are gone.
+    assert counts == {"common": 6, "word2": 1, "word3": 1, "word40": 1, "rewritten": 1}
+    top = keeper.top(spark)
+    assert sorted((r.word, r.rnk) for r in top.where("is_total").collect()) == [("common", 1), ("rewritten", 2)]
 
 
 def _made_up_lines(spark, days):

@@ -1,11 +1,11 @@
-"""Versioned and partitioned tables: replacement, replays and emptied parts."""
+"""Versioned tables: replacement, replays and stopped commits."""
 
 from __future__ import annotations
 
 import pytest
 
 from wordtally.plans.stored import upsert_counts
-from wordtally.sources.store import PartitionedTable, VersionedTable
+from wordtally.sources.store import VersionedTable
 
 
 def test_versioned_table_replaces_and_skips_replays(spark, scratch):
@@ -20,22 +20,6 @@ def test_versioned_table_replaces_and_skips_replays(spark, scratch):
     assert table.applied_batches() == {"a", "b"}
 
 
-def test_partitioned_table_rewrites_only_named_parts(spark, scratch):
-    table = PartitionedTable(spark, f"{scratch}/p", "k string, v long")
-    first = spark.createDataFrame([("a", 1, "p1"), ("b", 2, "p2")], "k string, v long, _part string")
-    table.commit(first, "batch-0", ["p1", "p2"])
-    second = spark.createDataFrame([("c", 3, "p2")], "k string, v long, _part string")
-    table.commit(second, "batch-1", ["p2"])
-    table.commit(second, "batch-1", ["p2"])
-    assert sorted(tuple(r) for r in table.read().collect()) == [("a", 1), ("c", 3)]
-    assert sorted(tuple(r) for r in table.read(["p1"]).collect()) == [("a", 1)]
-    emptied = spark.createDataFrame([], "k string, v long, _part string")
-    table.commit(emptied, "batch-2", ["p1"])
-    assert sorted(tuple(r) for r in table.read().collect()) == [("c", 3)]
-    assert table.read(["p1"]).count() == 0
-    assert table.applied("batch-2") and not table.applied("batch-3")
-
-
 def test_commit_goes_on_after_a_stop_before_its_record(spark, scratch, monkeypatch):
     table = VersionedTable(spark, f"{scratch}/t")
     table.commit(spark.createDataFrame([(1,)], "x int"), "a")

@@ -72,71 +72,3 @@ class VersionedTable:
         record = self.spark.createDataFrame([(batch_id, folder)], "batch_id STRING, folder STRING")
         record.coalesce(1).write.mode("errorifexists").json(f"{self.root}/_log/v={version}")
         return version
-
-
-class PartitionedTable:
-    """A table split into parts that are replaced independently.
-
-    Each commit writes new versions of some parts (rows carry the part in a
-    ``_part`` column) to a fresh folder, then one log record naming the batch,
-    the folder and the parts.  The current table is, for every part, the
-    folder of the last record that names it, so a commit rewrites only the
-    parts it touches.  The record is written last: a commit that stopped
-    half-way leaves no trace for readers, and a batch that has a record is
-    not applied again.
-    """
-
-    def __init__(self, spark: SparkSession, root: str, schema: str) -> None:
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.schema = schema
-
-    def records(self) -> list[dict]:
-        try:
-            log = (self.spark.read.option("recursiveFileLookup", "true")
-                   .schema("seq long, batch string, path string, parts array<string>")
-                   .json(f"{self.root}/_log"))
-        except AnalysisException:
-            return []
-        return sorted((r.asDict() for r in log.collect()), key=lambda r: r["seq"])
-
-    def applied(self, batch: str) -> bool:
-        return any(r["batch"] == batch for r in self.records())
-
-    def latest(self) -> dict[str, str]:
-        """Folder holding the current version of every part."""
-        current: dict[str, str] = {}
-        for record in self.records():
-            for part in record["parts"] or []:
-                current[part] = f"{record['path']}/_part={part}"
-        return current
-
-    def read(self, parts: list[str] | None = None) -> DataFrame:
-        """Current rows of the given parts (default: all), without ``_part``."""
-        current = self.latest()
-        paths = [current[p] for p in (current if parts is None else parts) if p in current]
-        if not paths:
-            return self.spark.createDataFrame([], self.schema)
-        stored = self.spark.read.schema(self.schema + ", _row boolean").parquet(*paths)
-        return stored.where(F.col("_row")).drop("_row")
-
-    def commit(self, df: DataFrame, batch: str, parts: list[str]) -> None:
-        """Replace ``parts`` by the rows of ``df`` (which has a ``_part`` column).
-
-        Each named part also gets one marker row, so a part left without
-        rows is still written (and read as empty).
-        """
-        if self.applied(batch):
-            return
-        path = f"{self.root}/data/{batch}-{uuid.uuid4().hex}"
-        columns = [c for c in df.columns if c != "_part"]
-        markers = self.spark.createDataFrame([(str(p),) for p in parts], "_part string").select(
-            *[F.lit(None).cast(df.schema[c].dataType).alias(c) for c in columns],
-            F.lit(None).cast("boolean").alias("_row"), "_part")
-        rows = df.select(*columns, F.lit(True).alias("_row"), F.col("_part").cast("string"))
-        rows.unionByName(markers).write.mode("errorifexists").partitionBy("_part").parquet(path)
-        seq = max((r["seq"] for r in self.records()), default=0) + 1
-        record = self.spark.createDataFrame(
-            [(seq, batch, path, [str(p) for p in parts])],
-            "seq long, batch string, path string, parts array<string>")
-        record.coalesce(1).write.mode("errorifexists").json(f"{self.root}/_log/{seq}-{batch}")

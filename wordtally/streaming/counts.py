@@ -4,29 +4,15 @@ Stream side: Spark's state store drops rows delivered twice
 (``dropDuplicates`` on path, version and line number, checkpointed with the
 query), so every micro-batch holds only new lines.
 
-Batch side (``foreachBatch``), per micro-batch:
-
-1. Partial counts of the new lines per file version are computed and
-   checkpointed (their size grows with the batch, not with the corpus).
-2. The per-file-version state is split into buckets by a hash of the file
-   path.  Only the buckets the batch touches are read, merged with the new
-   counts, reduced to the newest version of each path, and written as a new
-   version of those buckets.  A later version of a file thus replaces the
-   counts of the earlier one; late rows of the current version count like
-   others.
-3. The difference between the new and the old state of the touched buckets
-   gives signed changes per (section, word) and per word.  The count table
-   is partitioned too (file sections by section name, the total by word), so
-   only the parts with changes are rewritten; rows that reach zero
-   disappear.  The top-k table, when asked for, is re-ranked for the
-   sections in changed parts and for the total.
-4. The new bucket versions are committed last (``PartitionedTable``), so a
-   batch that stopped half-way is redone from the old state, and a replayed
-   batch that was recorded changes nothing.
-
-A micro-batch therefore reads and rewrites state in proportion to the
-buckets it touches.  Re-ranking the total reads all total rows (the
-vocabulary) when any word changed.
+Batch side (``foreachBatch``): the counts of the new lines per file version are
+appended to a Parquet table, each row with the number of its micro-batch.  A
+micro-batch that runs again after a stop holds the same lines, so it appends the
+same rows, and readers count equal rows once.  A micro-batch therefore writes in
+proportion to its own lines, and the newest version of each file is chosen when
+the table is read.
+
+The top-k table, when asked for, is ranked anew after every micro-batch.  That
+reads all stored counts, so the trigger interval sets what it costs.
 """
 
 from __future__ import annotations
@@ -35,18 +21,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordtally.functions.words import base_name, is_hidden_name
-from wordtally.operators import counting
-from wordtally.operators.ranking import materialize, top_k
+from wordtally.operators.ranking import top_k
 from wordtally.operators.tokens import WordRule
-from wordtally.plans.resumable import VERSION_KEY, batch_counts
-from wordtally.sources.store import PartitionedTable
+from wordtally.plans.resumable import batch_counts, counts_of_versions
 
-PART_KEY = [*VERSION_KEY, "source", "word"]
+PART_COLUMNS = ["file_path", "file_modified_at", "source", "word", "cnt", "batch"]
 PART_SCHEMA = ("file_path string, file_modified_at timestamp, source string, word string, "
-               "cnt long")
-COUNT_SCHEMA = "is_total boolean, source string, word string, cnt long"
-COUNT_COLUMNS_RANKED = ["is_total", "source", "word", "cnt", "rnk"]
-DEFAULT_BUCKETS = 64
+               "cnt long, batch long")
+TOP_COLUMNS = ["is_total", "source", "word", "cnt", "rnk"]
+TOP_SCHEMA = "is_total boolean, source string, word string, cnt long, rnk long, batch long"
 
 
 def new_lines(stream: DataFrame) -> DataFrame:
@@ -55,86 +38,36 @@ def new_lines(stream: DataFrame) -> DataFrame:
             .dropDuplicates(["file_path", "file_modified_at", "line_no"]))
 
 
-def _bucket(buckets: int) -> F.Column:
-    return F.pmod(F.xxhash64("file_path"), F.lit(buckets)).cast("string").alias("_part")
-
-
-def _signed_changes(new: DataFrame, old: DataFrame) -> DataFrame:
-    # New state counts +cnt, old state -cnt; per (section, word) and per word.
-    rows = (new.where(F.col("word").isNotNull()).select("source", "word", "cnt")
-            .unionByName(old.where(F.col("word").isNotNull())
-                         .select("source", "word", (-F.col("cnt")).alias("cnt"))))
-    grouped = (rows.groupingSets([["source", "word"], ["word"]], "source", "word")
-               .agg(F.sum("cnt").alias("cnt"), F.grouping("source").alias("_g")))
-    return grouped.where(F.col("cnt") != 0).select(
-        (F.col("_g") == 1).alias("is_total"),
-        F.when(F.col("_g") == 1, F.lit(counting.TOTAL_SOURCE)).otherwise(F.col("source"))
-        .alias("source"), "word", F.col("cnt").cast("long").alias("cnt"))
-
-
-def _count_part(buckets: int) -> F.Column:
-    # File-section rows are bucketed by section, total rows by word.
-    return (F.when(F.col("is_total"),
-                   F.concat(F.lit("t"), F.pmod(F.xxhash64("word"), F.lit(buckets)).cast("string")))
-            .otherwise(F.concat(F.lit("f"),
-                                F.pmod(F.xxhash64("source"), F.lit(buckets)).cast("string")))
-            .alias("_part"))
+def begin_table(spark: SparkSession, path: str, schema: str) -> None:
+    """Make an empty Parquet table at ``path`` unless something is there."""
+    spark.createDataFrame([], schema).write.mode("ignore").parquet(path)
 
 
 class CountKeeper:
     """``foreachBatch`` sink that keeps count tables up to date under ``root``."""
 
-    def __init__(self, rule: WordRule, root: str, k: int | None = None,
-                 buckets: int = DEFAULT_BUCKETS) -> None:
+    def __init__(self, spark: SparkSession, rule: WordRule, root: str, k: int | None = None) -> None:
         self.rule = rule
-        self.root = root.rstrip("/")
+        self.parts = f"{root.rstrip('/')}/counts"
+        self.ranked = f"{root.rstrip('/')}/top"
         self.k = k
-        self.buckets = buckets
-
-    def tables(self, spark: SparkSession) -> tuple[PartitionedTable, PartitionedTable,
-                                                   PartitionedTable]:
-        return (PartitionedTable(spark, f"{self.root}/state", PART_SCHEMA),
-                PartitionedTable(spark, f"{self.root}/counts", COUNT_SCHEMA),
-                PartitionedTable(spark, f"{self.root}/top", COUNT_SCHEMA + ", rnk long"))
+        begin_table(spark, self.parts, PART_SCHEMA)
+        begin_table(spark, self.ranked, TOP_SCHEMA)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        tag = f"batch-{batch_id}"
-        state, counts, top = self.tables(spark)
-        if state.applied(tag):
-            return
-        fresh = materialize(batch_counts(batch, self.rule).select(
-            "file_path", "file_modified_at", "source", "word", "cnt", _bucket(self.buckets)))
-        touched = sorted(str(r["_part"]) for r in fresh.select("_part").distinct().collect())
-        old = state.read(touched)
-        merged = (old.unionByName(fresh.drop("_part"))
-                  .groupBy(*PART_KEY).agg(F.sum("cnt").cast("long").alias("cnt")))
-        newest = merged.groupBy("file_path").agg(
-            F.max("file_modified_at").alias("file_modified_at"))
-        current = materialize(merged.join(newest, VERSION_KEY, "left_semi"))
-        changes = materialize(_signed_changes(current, old).select("*", _count_part(self.buckets)))
-        changed = sorted(str(r["_part"]) for r in changes.select("_part").distinct().collect())
-        if not counts.applied(tag):
-            before = counts.read(changed)
-            table = counting.merge_counts(before, changes.drop("_part")).where(F.col("cnt") != 0)
-            counts.commit(table.select("*", _count_part(self.buckets)), tag, changed)
-        if self.k is not None and not top.applied(tag):
-            # Sections in untouched buckets keep their top k; the total is re-ranked
-            # when any of its word buckets changed.
-            file_parts = [p for p in changed if p.startswith("f")]
-            ranked = top_k(counts.read(file_parts), self.k).withColumn(
-                "_part", _count_part(self.buckets))
-            parts = list(file_parts)
-            if any(p.startswith("t") for p in changed):
-                totals = counts.read([f"t{b}" for b in range(self.buckets)])
-                ranked = ranked.unionByName(top_k(totals, self.k).withColumn("_part", F.lit("total")))
-                parts.append("total")
-            top.commit(ranked.select(*COUNT_COLUMNS_RANKED, "_part"), tag, parts)
-        # Written last: the record makes the new state current.
-        state.commit(current.select("*", _bucket(self.buckets)), tag, touched)
+        number = F.lit(batch_id).cast("long").alias("batch")
+        fresh = batch_counts(batch, self.rule).withColumn("batch", number)
+        fresh.select(*PART_COLUMNS).write.mode("append").parquet(self.parts)
+        if self.k is not None:
+            ranked = top_k(self.counts(batch.sparkSession), self.k)
+            ranked.select(*TOP_COLUMNS, number).write.mode("append").parquet(self.ranked)
 
     def counts(self, spark: SparkSession) -> DataFrame:
-        return self.tables(spark)[1].read()
+        """Counts per section and in total over the newest version of each file."""
+        return counts_of_versions(spark.read.schema(PART_SCHEMA).parquet(self.parts).distinct())
 
     def top(self, spark: SparkSession) -> DataFrame:
-        return self.tables(spark)[2].read()
+        """The top words as the latest micro-batch published them."""
+        published = spark.read.schema(TOP_SCHEMA).parquet(self.ranked)
+        latest = published.agg(F.max("batch")).first()[0]
+        return published.where(F.col("batch") == F.lit(latest)).select(*TOP_COLUMNS).distinct()
