@@ -16,7 +16,7 @@ from wordtally.sources.text import lines_from_blobs
 from wordtally.streaming.counts import CountKeeper
 from wordtally.streaming.jobs import (
     daily_counts, ingest_files, keep_counts, keep_daily_counts, read_daily_counts, stream_file_ingest, stream_table,
-    streaming_word_counts, windowed_counts_with_watermark, _run)
+    streaming_word_counts, windowed_counts_with_watermark, run_to_end)
 
 
 def _table(df):
@@ -57,7 +57,7 @@ def test_streaming_counts_survive_restart(spark, data_dir, scratch):
         if i in (2, len(parts) - 1):
             lines = stream_table(spark, inbox, "*.parquet", max_files=1)
             query, keeper = keep_counts(lines, rule, f"{scratch}/job", k=100)
-            _run(query)
+            run_to_end(query)
     assert _table(keeper.counts(spark)) == _table(counts_of_lines(spark, root))
     expected_top = sorted(tuple(r) for r in top_k(counts_of_lines(spark, root), 100).collect())
     got_top = sorted(tuple(r) for r in keeper.top(spark).select(
@@ -72,7 +72,7 @@ def test_daily_counts_stream(spark, data_dir, scratch):
     query = (daily_counts(lines, rule).writeStream.outputMode("complete").format("memory")
              .queryName("daily_test").option("checkpointLocation", f"{scratch}/ck")
              .trigger(availableNow=True).start())
-    _run(query)
+    run_to_end(query)
     got = {(r["day"], r["word"]): r["cnt"] for r in spark.table("daily_test").collect()}
     assert sum(got.values()) > 0
     assert all(v > 0 for v in got.values())
@@ -84,7 +84,7 @@ def test_file_ingest_is_exactly_once(spark, data_dir, scratch):
     expected = sorted(tuple(r) for r in lines_from_blobs(blobs).collect())
     for _ in range(2):
         files = stream_table(spark, root, "file_blobs.parquet")
-        _run(ingest_files(files, f"{scratch}/lines", f"{scratch}/ck"))
+        run_to_end(ingest_files(files, f"{scratch}/lines", f"{scratch}/ck"))
     got = sorted(tuple(r) for r in spark.read.parquet(f"{scratch}/lines")
                  .select("source", "file_path", "line_no", "text").collect())
     assert got == expected
@@ -105,7 +105,7 @@ def test_inbox_ingest_resumes_with_new_files(spark, scratch):
             with open(f"{inbox}/{name}", "wb") as fh:
                 fh.write(content)
         files = binary_files(spark, inbox, stream=True, max_files=1)
-        _run(ingest_files(files, f"{scratch}/lines", f"{scratch}/ck"))
+        run_to_end(ingest_files(files, f"{scratch}/lines", f"{scratch}/ck"))
     got = sorted((r["source"], r["line_no"], r["text"])
                  for r in spark.read.parquet(f"{scratch}/lines").collect())
     assert got == [("a.txt", 1, "one"), ("a.txt", 2, "two"), ("b b.txt.gz", 1, "x"),
@@ -134,7 +134,7 @@ def test_hourly_windows_drop_lines_behind_the_watermark(spark, scratch):
         query = (hourly_counts(lines, rule, "6 hours").writeStream.outputMode("append")
                  .format("parquet").option("path", f"{scratch}/out")
                  .option("checkpointLocation", f"{scratch}/ck").trigger(availableNow=True).start())
-        _run(query)
+        run_to_end(query)
     got = {(r["window_start"].hour, r["word"], r["cnt"])
            for r in spark.read.parquet(f"{scratch}/out").collect()}
     assert (10, "alpha", 2) in got
@@ -151,7 +151,7 @@ def test_daily_counts_merge_across_batches(spark, data_dir, scratch):
     for i, name in enumerate(parts):
         os.link(f"{staged}/{name}", f"{inbox}/{name}")
         if i in (1, len(parts) - 1):
-            _run(keep_daily_counts(stream_table(spark, inbox, "*.parquet", max_files=2), rule, f"{scratch}/daily"))
+            run_to_end(keep_daily_counts(stream_table(spark, inbox, "*.parquet", max_files=2), rule, f"{scratch}/daily"))
     expected = duck(root).execute(reference_sql.DAILY_WORD_COUNTS_SQL).fetchall()
     assert rows_of(read_daily_counts(spark, f"{scratch}/daily").collect()) == rows_of(expected)
 

@@ -51,10 +51,14 @@ class WordRule:
 
 
 def split_tokens(df: DataFrame, rule: WordRule, text_col: str = "text",
-                 keep: list[str] | None = None) -> DataFrame:
-    """One row per token of ``text_col`` (column ``token``), before any test."""
+                 keep: list[str] | None = None, at: str | None = None) -> DataFrame:
+    """One row per token of ``text_col`` (column ``token``), before any test.
+
+    With ``at``, a column of that name holds the token's place in the text, from 0.
+    """
     keep = [c for c in (keep if keep is not None else df.columns) if c != text_col]
-    return df.select(*keep, F.explode(extract_tokens(text_col, rule.pattern)).alias("token"))
+    tokens = extract_tokens(text_col, rule.pattern)
+    return df.select(*keep, F.explode(tokens).alias("token") if at is None else F.posexplode(tokens).alias(at, "token"))
 
 
 def passes_shape_tests(rule: WordRule, token: str = "token") -> Column:
@@ -101,13 +105,14 @@ def phrases(df: DataFrame, rule: WordRule, text_col: str = "text", keep: list[st
 
 
 def words(df: DataFrame, rule: WordRule, text_col: str = "text",
-          keep: list[str] | None = None) -> DataFrame:
+          keep: list[str] | None = None, at: str | None = None) -> DataFrame:
     """Kept words of ``text_col``: one row per kept token, column ``word``.
 
-    Columns listed in ``keep`` (default: all but the text) are carried along.
+    Columns listed in ``keep`` (default: all but the text) are carried along;
+    ``at`` names a column for the token's place among all tokens of the text.
     Null text yields no rows.
     """
-    tokens = split_tokens(df, rule, text_col, keep).where(passes_shape_tests(rule))
+    tokens = split_tokens(df, rule, text_col, keep, at).where(passes_shape_tests(rule))
     if rule.lowercase:
         tokens = tokens.withColumn("word", fold_case("token")).drop("token")
         stop_key = "word"

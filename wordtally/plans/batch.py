@@ -18,10 +18,12 @@ from pyspark.sql import functions as F
 
 from wordtally.functions.words import base_name, is_hidden_name
 from wordtally.operators import counting
+from wordtally.operators.associations import associations, near_pairs
 from wordtally.operators.counting import section_column
 from wordtally.operators.ranking import check_k, materialize, rank_all, report_positions, top_k
 from wordtally.operators.report import report_lines, write_report
 from wordtally.operators.search import search
+from wordtally.operators.similarity import similar_sources
 from wordtally.operators.spelling import spelling_variants as find_variants
 from wordtally.operators.tokens import WordRule, passes_shape_tests, phrases, split_tokens, words
 from wordtally.plans.catalog import TableFolder, scratch_path
@@ -202,6 +204,16 @@ def word_source_spread(spark: SparkSession, root: str) -> DataFrame:
     return counting.word_source_spread(counting.count_by_source(_corpus_words(spark, root)))
 
 
+def _scored_words(spark: SparkSession, root: str) -> DataFrame:
+    """Counts per section with a score: the count times ln(sections / sections that have the word)."""
+    counts = materialize(counting.count_by_source(_corpus_words(spark, root)))
+    sections = counts.select(F.countDistinct("source")).scalar()
+    n_sources = counts.groupBy("word").agg(F.count(F.lit(1)).alias("n_sources"))
+    return counts.join(n_sources, "word").select(
+        "source", "word", "cnt", "n_sources",
+        (F.col("cnt") * F.log(sections / F.col("n_sources"))).alias("score"))
+
+
 def distinctive_words(spark: SparkSession, root: str, k: int = 100) -> DataFrame:
     """The ``k`` words that set each section apart: frequent in it, rare in the other sections.
 
@@ -209,13 +221,26 @@ def distinctive_words(spark: SparkSession, root: str, k: int = 100) -> DataFrame
     so a word of every section scores 0.  Ranked by score to six decimals, then word.
     """
     check_k(k)
-    counts = materialize(counting.count_by_source(_corpus_words(spark, root)))
-    sections = counts.select(F.countDistinct("source")).scalar()
-    n_sources = counts.groupBy("word").agg(F.count(F.lit(1)).alias("n_sources"))
-    scored = counts.join(n_sources, "word").select(
-        "source", "word", "cnt", "n_sources",
-        (F.col("cnt") * F.log(sections / F.col("n_sources"))).alias("score"))
-    return top_k(scored, k, ["source"], order=[F.round("score", 6).desc(), F.col("word").asc()])
+    return top_k(_scored_words(spark, root), k, ["source"],
+                 order=[F.round("score", 6).desc(), F.col("word").asc()])
+
+
+def similar_files(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """For each section the ``k`` others most like it in their choice of words.
+
+    Words weigh as in ``distinctive_words``, so those of every section don't count.
+    """
+    check_k(k)
+    return similar_sources(_scored_words(spark, root), k)
+
+
+def word_associations(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """For each word the ``k`` words that stand near it most often, given how frequent both are."""
+    check_k(k)
+    tables = TableFolder(spark, root)
+    line = ["file_path", "line_no"]
+    kept = words(reduce_to_current(tables.text_lines()), tables.rule(), keep=line, at="at")
+    return associations(near_pairs(kept, line), k)
 
 
 def top_phrases(spark: SparkSession, root: str, k: int = 100) -> DataFrame:

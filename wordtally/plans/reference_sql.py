@@ -116,6 +116,46 @@ DISTINCTIVE_WORDS_SQL = "WITH" + _COUNTS + """, spread AS (
 SELECT *, row_number() OVER (PARTITION BY source ORDER BY round(score, 6) DESC, word) AS rnk
 FROM scored QUALIFY rnk <= 100"""
 
+SIMILAR_FILES_SQL = "WITH" + _COUNTS + """, spread AS (
+  SELECT word, count(*) AS n_sources FROM counts WHERE NOT is_total GROUP BY word
+), scored AS (
+  SELECT c.source, c.word,
+         c.cnt * ln((SELECT count(DISTINCT source) FROM counts WHERE NOT is_total) / s.n_sources) AS score
+  FROM counts c JOIN spread s ON c.word = s.word WHERE NOT c.is_total
+), lengths AS (
+  SELECT source, sqrt(sum(score * score)) AS length FROM scored GROUP BY source
+), pairs AS (
+  SELECT a.source, b.source AS similar_source, sum(a.score * b.score) AS product
+  FROM scored a JOIN scored b ON a.word = b.word AND a.source <> b.source
+  WHERE a.score > 0 GROUP BY ALL
+), alike AS (
+  SELECT p.source, p.similar_source, p.product / x.length / y.length AS similarity
+  FROM pairs p JOIN lengths x ON p.source = x.source JOIN lengths y ON p.similar_source = y.source
+)
+SELECT *, row_number() OVER (PARTITION BY source ORDER BY round(similarity, 6) DESC, similar_source) AS rnk
+FROM alike QUALIFY rnk <= 10"""
+
+WORD_ASSOCIATIONS_SQL = "WITH" + _CURRENT + r""", lines AS (
+  SELECT file_path, line_no, regexp_extract_all(text, """ + _ASCII_TOKEN + r""") AS t FROM cur
+), tokens AS (
+  SELECT file_path, line_no, unnest(t) AS token, unnest(range(len(t))) AS pos FROM lines
+), shaped AS (
+  SELECT file_path, line_no, pos, """ + _LOWER.format(x="token") + r""" AS word FROM tokens
+  WHERE length(token) >= 3 AND NOT regexp_full_match(token, '\p{Nd}+')
+), kept AS (
+  SELECT *, row_number() OVER (PARTITION BY file_path, line_no ORDER BY pos) AS n FROM shaped
+  WHERE word NOT IN (SELECT entry FROM stop_entries WHERE list_name = 'english')
+), pairs AS (
+  SELECT a.word, b.word AS partner, count(*) AS pairs
+  FROM kept a JOIN kept b ON a.file_path = b.file_path AND a.line_no = b.line_no
+  WHERE abs(a.n - b.n) <= 5 AND a.word <> b.word GROUP BY ALL
+), totals AS (
+  SELECT word, sum(pairs) AS n FROM pairs GROUP BY word
+)
+SELECT p.word, p.partner, p.pairs, CAST(2 * p.pairs AS DOUBLE) / CAST(a.n + b.n AS DOUBLE) AS strength,
+       row_number() OVER (PARTITION BY p.word ORDER BY strength DESC, p.partner) AS rnk
+FROM pairs p JOIN totals a ON p.word = a.word JOIN totals b ON p.partner = b.word QUALIFY rnk <= 10"""
+
 TOP_PHRASES_SQL = "WITH" + _CURRENT + r""", lines AS (
   SELECT source, regexp_extract_all(text, """ + _ASCII_TOKEN + r""") AS t FROM cur
 ), pairs AS (
@@ -297,6 +337,17 @@ SELECT day, word, CAST(count(*) AS BIGINT) AS cnt FROM words
 WHERE word NOT IN (SELECT entry FROM stop_entries WHERE list_name = 'english')
 GROUP BY day, word"""
 
+TRENDING_WORDS_SQL = "WITH daily AS (" + DAILY_WORD_COUNTS_SQL + """), days AS (
+  SELECT day, sum(cnt) AS total FROM daily GROUP BY day
+), risen AS (
+  SELECT d.day, d.word, d.cnt, d.cnt / t.total
+         - (SELECT coalesce(sum(e.cnt), 0) FROM daily e WHERE e.word = d.word AND e.day < d.day)
+         / (SELECT sum(e.total) FROM days e WHERE e.day < d.day) AS rise
+  FROM daily d JOIN days t ON d.day = t.day
+)
+SELECT *, row_number() OVER (PARTITION BY day ORDER BY round(rise, 12) DESC, word) AS rnk
+FROM risen WHERE round(rise, 12) > 0 QUALIFY rnk <= 100"""
+
 _COUNT_WORDS = r""", counts AS (
   SELECT false AS is_total, source, word, CAST(count(*) AS BIGINT) AS cnt
   FROM words GROUP BY source, word
