@@ -30,6 +30,7 @@ WINDOW = 10
 SLACK = 3          # words by which a proximity match may be displaced
 NEAR_SHARE = 0.8   # share of a window's words that a proximity match needs
 BLOCK_WINDOWS = 100_000
+SEGMENTS_AT_ONCE = 4  # segments that a task holds in memory while it writes or reads the index
 _RARE = 3          # words of a window that narrow its candidates before the full test
 
 _SEGMENT = ("segment bigint, starts array<bigint>, terms array<binary>, "
@@ -71,7 +72,8 @@ def build_index(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     rows = docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text"))
     kind = rows.schema["_id"].dataType
     schema = _SEGMENT.replace("starts", f"ids array<{kind.simpleString()}>, starts", 1)
-    return stored(rows.mapInArrow(_segments("_text", to_arrow_type(kind)), schema), "word-index")
+    return stored(rows.mapInArrow(_segments("_text", to_arrow_type(kind)), schema), "word-index",
+                  rows_at_once=SEGMENTS_AT_ONCE)
 
 
 def item_windows(items: DataFrame, id_col: str = "item_id", text_col: str = "text",

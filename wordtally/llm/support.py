@@ -69,15 +69,22 @@ def carried(docs: DataFrame, *replaced: str) -> Column:
     return F.struct(*[F.col(f"`{c}`") for c in docs.columns if c not in replaced]).alias("_row")
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
+def stored(df: DataFrame, name: str, rows_at_once: int | None = None) -> DataFrame:
     """Write ``df`` below the session's checkpoint folder and read it back.
 
     Cuts the lineage and survives lost executors, as the folder is shared.
     The files stay until the owner of the checkpoint folder clears it, because
     the returned DataFrame reads them.
+
+    Parquet is written and read a row group at a time, and its size is looked at
+    only every hundred rows.  ``rows_at_once`` bounds the rows of a group, for
+    tables whose single rows take megabytes.
     """
     path = scratch_path(df.sparkSession, name)
-    df.write.option("compression", "zstd").parquet(path)
+    writer = df.write.option("compression", "zstd")
+    if rows_at_once is not None:
+        writer = writer.option("parquet.block.row.count.limit", rows_at_once)
+    writer.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
