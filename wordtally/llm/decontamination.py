@@ -198,7 +198,7 @@ def find_phrases(index: DataFrame, windows: DataFrame, slack: int = SLACK,
         vocabulary = spark.createDataFrame(
             [(bytearray(w),) for w in {w for words in texts for w in words}], "term binary")
         counted = (frequencies.select(F.col("t.terms").alias("term"), F.col("t.counts").alias("n"))
-                   .join(vocabulary, "term").groupBy("term").agg(F.sum("n").alias("n")))
+                   .join(F.broadcast(vocabulary), "term").groupBy("term").agg(F.sum("n").alias("n")))
         query = _Query(texts, {bytes(r.term): r.n for r in counted.collect()})
         search = _search(spark.sparkContext.broadcast(query), [r.item_id for r in part],
                          to_arrow_type(kind), slack, near_share)
