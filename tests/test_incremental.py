@@ -212,3 +212,11 @@ def test_stream_jobs_read_a_table_in_parts(spark, data_dir, scratch):
     assert stream_file_ingest(spark, scratch).count() == stream_file_ingest(spark, str(root)).count() > 0
     hourly = windowed_counts_with_watermark(spark, scratch)
     assert hourly.count() > 0
+
+
+def test_small_micro_batches_keep_their_state_in_few_partitions(spark, data_dir, scratch):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    windowed_counts_with_watermark(spark, str(data_dir / "sf0.001"), out=f"{scratch}/hourly")
+    state = [n for n in os.listdir(f"{scratch}/hourly/checkpoint/state/0") if n.isdigit()]
+    assert 0 < len(state) <= spark.sparkContext.defaultParallelism < int(before)
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
