@@ -96,3 +96,9 @@ def test_trends_go_on_after_a_restart(spark, data_dir, scratch):
     want = duck(root).execute(reference_sql.TRENDING_WORDS_SQL).fetchall()
     got = [tuple(r) for r in read_trends(spark, f"{scratch}/trends").collect()]
     assert len(got) == len(want) and {(r[0], r[-1]): r for r in got} == by_rank(want, 3)
+
+
+def test_small_totals_are_broadcast_so_pairs_are_not_shuffled(spark):
+    rows = [(1, i, f"w{i % 7}") for i in range(60)]
+    found = associations(near_pairs(spark.createDataFrame(rows, "line int, at int, word string"), ["line"]), 3)
+    assert "SortMergeJoin" not in found._jdf.queryExecution().executedPlan().toString()
