@@ -66,3 +66,11 @@ def test_file_names_as_requests_match_reference_sql(spark, data_dir, folder):
     got = {(r.request, r.rnk): (r.source, r.score) for r in batch.search_files(spark, root).collect()}
     want = {(q, n): (s, pytest.approx(x)) for q, s, x, n in duck(root).execute(reference_sql.SEARCH_FILES_SQL).fetchall()}
     assert got == want and got
+
+
+def test_a_few_requests_do_not_shuffle_the_counts(spark):
+    counts = spark.createDataFrame([("a", "sea", 2), ("b", "sea", 1), ("b", "ship", 3)],
+                                   "source string, word string, cnt long")
+    found = search(counts, spark.createDataFrame([("r", "ship")], "request string, word string"))
+    assert "SortMergeJoin" not in found._jdf.queryExecution().executedPlan().toString()
+    assert [(r.request, r.source, r.rnk) for r in found.collect()] == [("r", "b", 1)]
