@@ -40,8 +40,13 @@ def batch_counts(lines: DataFrame, rule: WordRule) -> DataFrame:
     """
     visible = (lines.select("file_path", "file_modified_at", "line_no", "text")
                .where(~is_hidden_name(base_name("file_path")))
-               .distinct()
-               .withColumn("source", base_name("file_path")))
+               .distinct())
+    return version_counts(visible, rule)
+
+
+def version_counts(lines: DataFrame, rule: WordRule) -> DataFrame:
+    """``batch_counts`` of visible lines that hold no copies."""
+    visible = lines.withColumn("source", base_name("file_path"))
     counted = (words(visible, rule, keep=[*VERSION_KEY, "source"])
                .groupBy(*VERSION_KEY, "source", "word")
                .agg(F.count(F.lit(1)).cast("long").alias("cnt")))

@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 from wordtally.functions.words import base_name, is_hidden_name
 from wordtally.operators.ranking import top_k
 from wordtally.operators.tokens import WordRule
-from wordtally.plans.resumable import batch_counts, counts_of_versions
+from wordtally.plans.resumable import VERSION_KEY, counts_of_versions, version_counts
+from wordtally.sources.text import chunked
 
 PART_COLUMNS = ["file_path", "file_modified_at", "source", "word", "cnt", "batch"]
 PART_SCHEMA = ("file_path string, file_modified_at timestamp, source string, word string, "
@@ -56,7 +57,9 @@ class CountKeeper:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         number = F.lit(batch_id).cast("long").alias("batch")
-        fresh = batch_counts(batch, self.rule).withColumn("batch", number)
+        # Spread by line, a word of a file would be counted in every task; a stretch of a file stays together.
+        lines = chunked(batch.select(*VERSION_KEY, "line_no", "text")).repartition(*VERSION_KEY, "_chunk")
+        fresh = version_counts(lines, self.rule).withColumn("batch", number)
         fresh.select(*PART_COLUMNS).write.mode("append").parquet(self.parts)
         if self.k is not None:
             ranked = top_k(self.counts(batch.sparkSession), self.k)
