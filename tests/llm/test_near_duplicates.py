@@ -116,3 +116,15 @@ def test_rows_without_an_id_and_repeated_rows(spark):
 def test_empty_table(spark):
     docs = spark.createDataFrame([], SCHEMA)
     assert duplicate_classes(docs).collect() == [] and drop_duplicates(docs).collect() == []
+
+
+def less_similar_texts() -> list[tuple]:
+    rng = random.Random(0)
+    original = prose(rng, 300)
+    return [(i, edited(rng, original, 5), "", 0) for i in range(150)]  # most pairs are just below the limit
+
+
+def test_no_link_is_missed_without_options(spark):
+    rows = less_similar_texts()
+    got = duplicate_classes(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert {r.doc_id: r.class_id for r in got} == brute_force(rows)

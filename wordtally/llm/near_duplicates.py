@@ -13,9 +13,8 @@ texts verify them.  Inside a band no pairs are listed: every document is
 compared with the band's densest document, the one with most neighbours over
 all bands, which is the original in a group of edited copies.  Documents of
 different classes that are left in a band are compared with the next densest in
-a fixed number of further turns, so the work grows with the number of documents
-whatever the size of a group.  ``exact`` goes on until no band holds documents
-of different classes.
+further turns, until no band holds documents of different classes.  Without
+``exact`` the search ends after a fixed number of turns and can miss links.
 """
 
 from __future__ import annotations
@@ -195,14 +194,14 @@ def _linked(members: DataFrame, texts: DataFrame, size: int, similarity: float,
 
 def duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                       similarity: float = SIMILARITY, size: int = SHINGLE,
-                      widths: tuple[int, ...] = BAND_WIDTHS, turns: int = TURNS, exact: bool = False) -> DataFrame:
+                      widths: tuple[int, ...] = BAND_WIDTHS, turns: int = TURNS, exact: bool = True) -> DataFrame:
     """One row per row of ``docs``: its id and ``class_id``, the smallest id of its class.
 
     Two documents are linked when their texts are equal or the Jaccard
     similarity of their shingle sets is at least ``similarity``; a class is all
-    that links reach.  A link in a large group can be missed if neither document
-    led a band they share within ``turns`` turns and nothing else joins them;
-    ``exact`` compares all that share a band.
+    that links reach.  Documents that share a band are compared unless links already
+    join them.  With ``exact`` off the search ends after ``turns`` turns, and a
+    link can be missed if neither document led a band they share by then.
 
     Null counts as the empty text; documents without words are linked by equal
     texts only.  Rows that share an id are one document.  A row without an id
