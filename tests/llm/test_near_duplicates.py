@@ -128,3 +128,9 @@ def test_no_link_is_missed_without_options(spark):
     rows = less_similar_texts()
     got = duplicate_classes(spark.createDataFrame(rows, SCHEMA)).collect()
     assert {r.doc_id: r.class_id for r in got} == brute_force(rows)
+
+
+def test_one_document_of_each_class_stays_where_links_are_rare(spark):
+    rows = less_similar_texts()
+    kept = drop_duplicates(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert sorted(r.doc_id for r in kept) == sorted(set(brute_force(rows).values()))
