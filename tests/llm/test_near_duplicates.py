@@ -6,6 +6,7 @@ import random
 from itertools import combinations
 
 from invented import ODD_TEXTS, ascii_words, prose
+from wordtally.llm import near_duplicates
 from wordtally.llm.near_duplicates import drop_duplicates, duplicate_classes
 
 SCHEMA = "doc_id long, text string, _h string, class_id int"  # with names the operator uses itself
@@ -134,3 +135,17 @@ def test_one_document_of_each_class_stays_where_links_are_rare(spark):
     rows = less_similar_texts()
     kept = drop_duplicates(spark.createDataFrame(rows, SCHEMA)).collect()
     assert sorted(r.doc_id for r in kept) == sorted(set(brute_force(rows).values()))
+
+
+def test_no_link_is_missed_between_the_parts_of_a_large_group(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "CELL", 1 << 14)  # about 50 texts
+    rows = less_similar_texts()
+    got = duplicate_classes(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert {r.doc_id: r.class_id for r in got} == brute_force(rows)
+
+
+def test_documents_left_apart_are_not_listed_as_pairs(spark):
+    groups = spark.range(1, 2000).selectExpr("0L AS a", "id AS b")
+    roots = spark.createDataFrame([], "node long, root long")
+    cells = near_duplicates._cells(groups, roots, groups.selectExpr("b", "300L AS _size"))
+    assert cells.count() < 3 * 2000

@@ -9,12 +9,14 @@ shingles need one or two arrivals.  The share of equal registers estimates the
 probability Jaccard similarity of two documents.
 
 Bands of registers gather candidates, and shingle sets computed from the whole
-texts verify them.  Inside a band no pairs are listed: every document is
-compared with the band's densest document, the one with most neighbours over
-all bands, which is the original in a group of edited copies.  Documents of
-different classes that are left in a band are compared with the next densest in
-further turns, until no band holds documents of different classes.  Without
-``exact`` the search ends after a fixed number of turns and can miss links.
+texts verify them.  No pairs are listed: every document is compared with the
+densest document of each of its bands, the one with most neighbours over all
+bands, which is the original in a group of edited copies.  Documents that this
+leaves apart are compared with all others of their bands as products of sparse
+matrices.  So two documents that share a band are either compared or of one
+class.  That last step takes rows in proportion to the documents of a group
+times the matrices it fills, and its arithmetic grows with the number of
+documents left apart times the size of their group.
 """
 
 from __future__ import annotations
@@ -24,9 +26,11 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wordtally.functions.vectors import Vectors
 from wordtally.llm.components import connected_components
 from wordtally.llm.support import fold_words, mix64, slices, stored, utf8
 
@@ -36,7 +40,7 @@ REGISTERS = 128
 #: Registers in a band; each width cuts the sketch into as many bands as fit.
 #: With width 5 a pair of similarity 0.8 shares a band with probability 0.9999.
 BAND_WIDTHS = (5, 8, 11)
-TURNS = 3
+CELL = 1 << 20  # shingles on each side of one comparison of many documents
 _DOC_BITS = 20
 
 
@@ -117,22 +121,73 @@ def _sketches(size: int, widths: tuple[int, ...]):
     return run
 
 
-def _verified(size: int, similarity: float):
+def _shingle_sets(size: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        leader, wanted = None, np.array([], dtype=np.uint64)
-        for part in slices(batches, "_text_b"):
-            doc, shingle, _ = shingles(utf8(part.column("_text_b")), size)
-            cuts = np.searchsorted(doc, np.arange(part.num_rows + 1))
-            keep = []
-            for i in range(part.num_rows):
-                text = part.column("_text_a")[i].as_buffer()
-                if leader is None or not leader.equals(text):  # rows of one leader follow each other
-                    leader, wanted = text, shingles([text.to_pybytes()], size)[1]
-                own = shingle[cuts[i]:cuts[i + 1]]
-                place = np.minimum(np.searchsorted(wanted, own), len(wanted) - 1)
-                both = int((wanted[place] == own).sum()) if len(wanted) else 0
-                keep.append(both > 0 and both >= similarity * (len(own) + len(wanted) - both))
-            yield part.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+        for part in slices(batches, "_text"):
+            doc, shingle, _ = shingles(utf8(part.column("_text")), size)
+            ends = np.searchsorted(doc, np.arange(part.num_rows + 1))
+            sets = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(shingle.view(np.int64)))
+            yield pa.RecordBatch.from_arrays([part.column("_node"), sets], names=["_node", "_set"])
+    return run
+
+
+def _alike(both: np.ndarray, size_a: np.ndarray, size_b: np.ndarray, similarity: float) -> np.ndarray:
+    return (both > 0) & (both >= similarity * (size_a + size_b - both))
+
+
+def _verified(similarity: float):
+    """The pairs (a, b) whose shingle sets are alike."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            first, second = batch.column("_set_a"), batch.column("_set_b")
+            both = np.array([len(np.intersect1d(a.values.to_numpy(), b.values.to_numpy(), assume_unique=True))
+                             for a, b in zip(first, second)], dtype=np.int64)
+            keep = _alike(both, first.value_lengths().to_numpy(), second.value_lengths().to_numpy(), similarity)
+            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+    return run
+
+
+def _spanning_links(cell: pa.Table, similarity: float) -> pa.RecordBatch:
+    """Links that join what the links between the held documents of a cell and its others join."""
+    sides, sizes = [], []
+    for held in (True, False):
+        part = cell.filter(pc.equal(cell.column("_held"), held)).combine_chunks()
+        sets = part.column("_set").combine_chunks()
+        sizes.append(sets.value_lengths().to_numpy(zero_copy_only=False).astype(np.int64))
+        terms = sets.flatten().to_numpy()
+        sides.append((part.column("b"), Vectors(np.repeat(np.arange(len(sets)), sizes[-1]), terms,
+                                                np.ones(len(terms)), len(sets))))
+    (held, own), (others, rest) = sides
+    linked = _alike(rest.products(own), sizes[1][:, None], sizes[0][None, :], similarity)
+    label = np.arange(len(held))  # held documents with equal labels are joined already
+    a, b = [], []
+    for i in np.flatnonzero(linked.any(axis=1)):
+        found, at = np.unique(label[linked[i]], return_index=True)
+        a += [i] * len(found)
+        b += np.flatnonzero(linked[i])[at].tolist()
+        if len(found) > 1:
+            label[np.isin(label, found)] = found[0]
+    return pa.RecordBatch.from_arrays(
+        [c.take(pa.array(at, pa.int64())).combine_chunks() for c, at in ((others, a), (held, b))], names=["a", "b"])
+
+
+def _links_of_cells(similarity: float):
+    """``_spanning_links`` of each cell, over rows sorted by cell."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        place, parts = None, []
+        for batch in batches:
+            cells = batch.column("_cell").to_numpy()
+            bounds = [0, *(np.flatnonzero(np.diff(cells)) + 1).tolist(), batch.num_rows]
+            for start, stop in zip(bounds, bounds[1:]):
+                if start == stop:
+                    continue
+                if parts and cells[start] != place:
+                    yield _spanning_links(pa.Table.from_batches(parts), similarity)
+                    parts = []
+                place = cells[start]
+                parts.append(batch.slice(start, stop - start))
+        if parts:
+            yield _spanning_links(pa.Table.from_batches(parts), similarity)
     return run
 
 
@@ -144,64 +199,69 @@ def _band_members(nodes: DataFrame) -> DataFrame:
     return shared.join(shared.groupBy("_node").agg(F.sum("_n").alias("_d")), "_node").select("_key", "_node", "_d")
 
 
-def _linked(members: DataFrame, texts: DataFrame, size: int, similarity: float, turns: int,
-            exact: bool) -> DataFrame:
+def _cells(groups: DataFrame, roots: DataFrame, sizes: DataFrame) -> DataFrame:
+    """What is left to compare in each group, as cells of bounded size: ``_cell, _held, b``.
+
+    The documents of a group's largest class are joined already.  Each of the
+    others is held in a cell with every document of the group.
+    """
+    members = stored(groups.join(sizes, "b").join(roots.select(F.col("node").alias("b"), "root"), "b", "left").select(
+        "a", "b", "_size", F.coalesce("root", "b").alias("_class")), "group-members")
+    classes = members.groupBy("a", "_class").agg(F.count(F.lit(1)).alias("n"), F.sum("_size").alias("size"))
+    mixed = classes.groupBy("a").agg(F.max(F.struct("n", "size", "_class")).alias("_main"),
+                                     F.sum("size").alias("_all"), F.count(F.lit(1)).alias("_classes"))
+    parts = [F.ceil(size / F.lit(CELL)).cast("int") for size in (F.col("_all") - F.col("_main.size"), F.col("_all"))]
+    mixed = mixed.where("_classes > 1").select("a", F.col("_main._class").alias("_joined"),
+                                               parts[0].alias("_rows"), parts[1].alias("_columns"))
+    row, column = (F.pmod(F.xxhash64("b"), F.col(c)).cast("int") for c in ("_rows", "_columns"))
+    beside = F.transform(F.sequence(F.lit(0), F.col("_rows") - 1),
+                         lambda i: F.struct(F.lit(False).alias("_held"), i.alias("_i"), column.alias("_j")))
+    held = F.transform(F.sequence(F.lit(0), F.col("_columns") - 1),
+                       lambda j: F.struct(F.lit(True).alias("_held"), row.alias("_i"), j.alias("_j")))
+    places = F.when(F.col("_class") != F.col("_joined"), F.concat(beside, held)).otherwise(beside)
+    return members.join(mixed, "a").select("a", "b", F.inline(places)).select(
+        F.xxhash64("a", "_i", "_j").alias("_cell"), "_held", "b")
+
+
+def _linked(members: DataFrame, sets: DataFrame, similarity: float, exact: bool) -> DataFrame:
     """(node, root) of all documents that verified links join.
 
-    In each turn one document of every band leads: it is compared with the
-    band's documents of other classes and then leaves it.  A band is done when
-    the documents left in it are all of one class.  The first turn joins most
-    copies.  After ``turns`` turns the search ends; with ``exact`` it goes on
-    until all bands are done, so any two documents that share a band are either
-    compared or of one class.  For that the number of leaders grows from turn
-    to turn, and the work with the number of pairs of different classes.
+    The densest document of a band leads it, and all documents of the bands that
+    one document leads are its group.  So any two documents that share a band are
+    in one group, and all groups together are no larger than the bands.  First
+    every document is compared with its leaders, which joins most copies.  With
+    ``exact``, those that are not of a group's largest class by then are compared
+    with the whole group, many at once.
     """
-    kind = texts.schema["_node"].dataType.simpleString()
-    members = members.select("*", F.col("_node").alias("_class"), F.lit(True).alias("_single"))
-    links = roots = None
-    number, turn = 1, 0
-    while turn == 0 or (exact or turn < turns) and not members.isEmpty():
-        turn += 1
-        members = members.withColumn("_part", F.pmod(F.xxhash64("_node"), F.lit(number)))
-        leaders = members.groupBy("_key", "_part").agg(
-            F.max(F.struct("_single", "_d", "_node", "_class")).alias("_l"))
-        marked = members.join(leaders, ["_key", "_part"]).select(
-            "_key", "_node", "_d", "_class", "_single", (F.col("_node") == F.col("_l._node")).alias("_leads"))
-        twice = F.col("_leads") & (F.col("_node") > F.col("_l._node"))  # two leaders are compared once
-        pairs = (marked.join(leaders.select("_key", "_l"), "_key")
-                 .where((F.col("_class") != F.col("_l._class")) & ~twice)
-                 .select(F.col("_l._node").alias("a"), F.col("_node").alias("b")).distinct())
-        new = stored(
-            pairs.join(texts.select(F.col("_node").alias("b"), F.col("_text").alias("_text_b")), "b")
-            .join(texts.select(F.col("_node").alias("a"), F.col("_text").alias("_text_a")), "a")
-            .select("a", "b", "_text_a", "_text_b").sortWithinPartitions("a")
-            .mapInArrow(_verified(size, similarity), f"a {kind}, b {kind}"), "verified-links")
-        left = marked.where("not _leads").drop("_leads")
-        if roots is None or not new.isEmpty():
-            links = new if links is None else links.unionByName(new)
-            roots = connected_components(links)
-            # Classes belong to documents, so one row for each is joined, not one for each of its bands.
-            left = (left.groupBy("_node", "_d", "_class", "_single").agg(F.collect_list("_key").alias("_keys"))
-                    .join(roots.withColumnRenamed("node", "_node"), "_node", "left")
-                    .select("_node", "_d", F.coalesce("root", "_class").alias("_class"),
-                            F.isnull("root").alias("_single"), F.explode("_keys").alias("_key")))
-        mixed = left.groupBy("_key").agg(F.min("_class").alias("_low"), F.max("_class").alias("_high"))
-        members = stored(left.join(mixed.where("_low != _high").select("_key"), "_key", "left_semi"), "band-members")
-        if exact:
-            number *= 16
-    return roots
+    kind = sets.schema["_node"].dataType.simpleString()
+    leaders = members.groupBy("_key").agg(F.max(F.struct("_d", "_node")).alias("_l"))
+    groups = stored(members.join(leaders, "_key").where(F.col("_node") != F.col("_l._node")).select(
+        F.col("_l._node").alias("a"), F.col("_node").alias("b")).distinct(), "groups")
+    set_a, set_b = (sets.select(F.col("_node").alias(c), F.col("_set").alias(f"_set_{c}")) for c in "ab")
+    roots = connected_components(stored(groups.join(set_b, "b").join(set_a, "a").select(
+        "a", "b", "_set_a", "_set_b").mapInArrow(_verified(similarity), f"a {kind}, b {kind}"), "verified-links"))
+    if not exact:
+        return roots
+    # Each document counts for some shingles more, which bounds the documents of a cell too.
+    sizes = sets.groupBy(F.col("_node").alias("b")).agg(F.sum(F.size("_set") + CELL // 2048).alias("_size"))
+    more = stored(_cells(groups, roots, sizes).join(set_b, "b").select("_cell", "_held", "b", F.col("_set_b").alias("_set"))
+                  .repartition("_cell").sortWithinPartitions("_cell")
+                  .mapInArrow(_links_of_cells(similarity), f"a {kind}, b {kind}"), "verified-links")
+    if more.isEmpty():
+        return roots
+    return connected_components(roots.select(F.col("node").alias("a"), F.col("root").alias("b")).unionByName(more))
 
 
 def duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                       similarity: float = SIMILARITY, size: int = SHINGLE,
-                      widths: tuple[int, ...] = BAND_WIDTHS, turns: int = TURNS, exact: bool = True) -> DataFrame:
+                      widths: tuple[int, ...] = BAND_WIDTHS, exact: bool = True) -> DataFrame:
     """One row per row of ``docs``: its id and ``class_id``, the smallest id of its class.
 
     Two documents are linked when their texts are equal or the Jaccard
     similarity of their shingle sets is at least ``similarity``; a class is all
     that links reach.  Documents that share a band are compared unless links already
-    join them.  With ``exact`` off the search ends after ``turns`` turns, and a
-    link can be missed if neither document led a band they share by then.
+    join them.  With ``exact`` off documents are compared with the densest one of
+    each of their bands only, and links between others can be missed.
 
     Null counts as the empty text; documents without words are linked by equal
     texts only.  Rows that share an id are one document.  A row without an id
@@ -218,9 +278,9 @@ def duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     first = sketched.groupBy(*same).agg(F.min("_node").alias("_first"))
     nodes = sketched.join(first, same).where("_node = _first").dropDuplicates(["_node"])
     members = _band_members(nodes)
-    texts = stored(keyed.select("_node", "_text").join(members.select("_node").distinct(), "_node", "left_semi"),
-                   "candidate-texts")
-    roots = _linked(members, texts, size, similarity, turns, exact).withColumnRenamed("node", "_first")
+    sets = stored(keyed.select("_node", "_text").join(members.select("_node").distinct(), "_node", "left_semi")
+                  .mapInArrow(_shingle_sets(size), f"_node {kind}, _set array<bigint>"), "shingle-sets")
+    roots = _linked(members, sets, similarity, exact).withColumnRenamed("node", "_first")
     classes = first.join(roots, "_first", "left").select(*same, F.coalesce("root", "_first").alias("class_id"))
     return sketched.select("_node", *same).join(classes, same).select(F.col("_node").alias(id_col), "class_id")
 
