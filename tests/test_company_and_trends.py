@@ -7,11 +7,13 @@ from collections import Counter
 from datetime import date
 from math import sqrt
 
+import numpy as np
 import pytest
 
 from tests.conftest import duck
+from wordtally.functions import vectors
 from wordtally.operators.associations import associations, near_pairs
-from wordtally.operators.similarity import similar_sources
+from wordtally.operators.similarity import _nearest, similar_sources
 from wordtally.plans import batch, reference_sql
 from wordtally.streaming.trends import keep_trends, read_trends, rising_words, trending_words
 from wordtally.streaming.jobs import run_to_end, stream_table
@@ -58,6 +60,22 @@ def test_similar_sources_equal_all_cosines(spark, block):
     assert all(r.similarity <= 1 for r in got)
 
 
+@pytest.mark.parametrize("dense", [0, 32, 10**6])
+def test_products_of_sparse_vectors(monkeypatch, dense):
+    monkeypatch.setattr(vectors, "DENSE", dense)  # all value by value, mixed, all as matrices
+    monkeypatch.setattr(vectors, "EXPANDED", 50)
+    rng = np.random.default_rng(2)
+    a, b = (rng.random((n, 60)) * (rng.random((n, 60)) < rng.random(60) ** 4) for n in (30, 40))
+    left, right = (vectors.Vectors(*np.nonzero(m), m[np.nonzero(m)], len(m)) for m in (a, b))
+    assert np.allclose(left.products(right), a @ b.T)
+
+
+def test_only_the_nearest_texts_leave_a_comparison():
+    total = np.array([[0.5, 0.0, 0.5000001, 0.9, 0.5], [0.0, 0.0, 0.2, 0.0, 0.0]])
+    found = _nearest(total, 10, 20, 2).to_pydict()
+    assert set(zip(found["_no"], found["_other"])) == {(10, 23), (10, 20), (11, 22)}
+
+
 def test_no_scores_give_no_similar_sources(spark):
     assert similar_sources(spark.createDataFrame([], "source string, word string, score double")).collect() == []
 

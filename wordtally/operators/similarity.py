@@ -6,50 +6,75 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wordtally.operators.ranking import global_positions, top_k
+from wordtally.functions.vectors import Vectors
+from wordtally.operators.ranking import global_positions
+from wordtally.plans.catalog import scratch_path
 
-BLOCK = 128   # texts on each side of one matrix of similarities
-SLICE = 1024  # words in one matrix product
-TASKS = 256   # least number of groups that the products are dealt to
+BLOCK = 256  # most texts on each side of one matrix of similarities
+BLOCKS = 32  # least number of blocks, as far as there are texts, so that all cores have pairs of them to compare
 
 
-def _matrix(cells: pa.ListArray, block: int) -> np.ndarray:
-    """One row for each word, one column for each text of a block."""
-    values = cells.flatten()
-    rows = np.repeat(np.arange(len(cells)), cells.value_lengths().to_numpy(zero_copy_only=False))
-    found = np.zeros((len(cells), block))
-    found[rows, values.field(0).to_numpy()] = values.field(1).to_numpy()
-    return found
+def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row for each block of texts, with all its cells, over rows sorted by block."""
+    def pack(block: int, parts: list[pa.RecordBatch]) -> pa.RecordBatch:
+        columns = [np.concatenate([p.column(name).to_numpy() for p in parts]) for name in ("at", "term", "value")]
+        order = np.argsort(columns[1], kind="stable")
+        return pa.RecordBatch.from_arrays(
+            [pa.array([block], pa.int64()), *[pa.array([c[order].tobytes()], pa.binary()) for c in columns]],
+            names=["block", "at", "term", "value"])
 
+    place, parts = None, []
+    for batch in batches:
+        blocks = batch.column("block").to_numpy()
+        bounds = [0, *(np.flatnonzero(np.diff(blocks)) + 1).tolist(), batch.num_rows]
+        for start, stop in zip(bounds, bounds[1:]):
+            if start == stop:
+                continue
+            if parts and blocks[start] != place:
+                yield pack(place, parts)
+                parts = []
+            place = int(blocks[start])
+            parts.append(batch.slice(start, stop - start))
+    if parts:
+        yield pack(place, parts)
 
-def _products(block: int):
-    """Sums of products for each pair of texts, over rows sorted by their pair of blocks."""
-    def pairs(place: tuple[int, int], total: np.ndarray) -> pa.RecordBatch:
-        # Within one block every pair shows up twice; the half above the diagonal has each once.
-        first, second = np.nonzero(np.triu(total, 1) if place[0] == place[1] else total)
-        return pa.RecordBatch.from_arrays(
-            [pa.array(first + place[0] * block), pa.array(second + place[1] * block), pa.array(total[first, second])],
-            names=["first", "second", "part"])
+
+def _nearest(total: np.ndarray, own: int, other: int, k: int) -> pa.RecordBatch:
+    """The ``k`` best columns of each row, by similarity to six decimals, then number."""
+    width = total.shape[1]
+    order = np.floor(total * 1e6 + 0.5).astype(np.int64) * width + np.arange(width)[::-1]
+    order[total <= 0] = -1
+    best = np.argpartition(order, max(width - k, 0), axis=1)[:, max(width - k, 0):]
+    row = np.repeat(np.arange(len(total)), best.shape[1])
+    row, column = (x[total[row, best.ravel()] > 0] for x in (row, best.ravel()))
+    return pa.RecordBatch.from_arrays([pa.array(row + own), pa.array(column + other), pa.array(total[row, column])],
+                                      names=["_no", "_other", "similarity"])
+
+
+def _compared(block: int, k: int):
+    """The nearest texts of each text of two blocks in the other one, for rows that hold two blocks."""
+    def vectors(batch: pa.RecordBatch, i: int, side: str) -> Vectors:
+        at, term, value = (np.frombuffer(batch.column(f"{side}_{name}")[i].as_buffer(), kind)
+                           for name, kind in (("at", np.int64), ("term", np.int64), ("value", np.float64)))
+        return Vectors(at, term, value, block)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        place, total = None, np.zeros((block, block))
+        place = left = None
         for batch in batches:
-            blocks = np.stack([batch.column(i).to_numpy() for i in range(2)])
-            changes = np.flatnonzero(np.any(np.diff(blocks, axis=1) != 0, axis=0)) + 1
-            bounds = np.union1d(np.arange(0, batch.num_rows, SLICE), changes).astype(int)
-            for start, stop in zip(bounds, [*bounds[1:], batch.num_rows]):
-                here = tuple(blocks[:, start].tolist())
-                if here != place:
-                    if place is not None:
-                        yield pairs(place, total)
-                    place, total = here, np.zeros((block, block))
-                piece = batch.slice(start, stop - start)
-                total += _matrix(piece.column(2), block).T @ _matrix(piece.column(3), block)
-        if place is not None:
-            yield pairs(place, total)
+            for i in range(batch.num_rows):
+                first, second = (batch.column(f"{side}_block")[i].as_py() for side in ("a", "b"))
+                if first != place:  # rows of one left block follow each other
+                    place, left = first, vectors(batch, i, "a")
+                total = np.minimum(left.products(left if first == second else vectors(batch, i, "b")), 1.0)
+                if first == second:
+                    total = np.triu(total, 1)
+                    total += total.T
+                else:
+                    yield _nearest(total.T, second * block, first * block, k)
+                yield _nearest(total, first * block, second * block, k)
     return run
 
 
@@ -59,35 +84,36 @@ def similar_sources(scores: DataFrame, k: int = 10, block: int = BLOCK) -> DataF
     ``scores`` has one row for each source and word (``source, word, score``).
     Similarity is the cosine between the scores of two sources; pairs without a
     common word of a score above 0 are left out.  Ranked by similarity to six
-    decimals, then name.
+    decimals, then name.  Words are told apart by 64-bit hashes.
 
-    Sources are dealt to blocks, and Spark joins the words of two blocks, not of
-    two sources: a word that stands in every text gives one row for each pair of
-    blocks.  A task multiplies them as small matrices and holds one matrix at a
-    time.  The work still grows with the square of the number of sources, since
-    every source may be among the nearest of any other.
+    Sources are packed into blocks of at most ``block``, one row each, and every two blocks
+    are multiplied as sparse matrices; of each product only the ``k`` nearest
+    of each source stay.  Blocks are read from storage for each pair, so what is
+    shuffled and written grows with the scores.  The arithmetic still grows with
+    the square of the number of sources, since every source may be among the
+    nearest of any other.
     """
+    spark = scores.sparkSession
     scores = scores.where(F.col("score") > 0)
     lengths = scores.groupBy("source").agg(F.sqrt(F.sum(F.col("score") * F.col("score"))).alias("_length"))
     # Numbered by name, so that the order of numbers is the order of names.
     numbered = global_positions(lengths, [F.col("source").asc()], "_no").select(
         "source", "_length", (F.col("_no") - 1).alias("_no"))
-    blocks = -(-numbered.count() // block)
-    cell = F.struct((F.col("_no") % block).alias("at"), (F.col("score") / F.col("_length")).alias("value"))
-    cells = scores.join(numbered, "source").groupBy("word", F.floor(F.col("_no") / block).alias("_block")).agg(
-        F.collect_list(cell).alias("_cells"))  # at most one cell for each source of the block
-    left = cells.select("word", F.col("_block").alias("_first"), F.col("_cells").alias("_left"))
-    right = cells.select("word", F.col("_block").alias("_second"), F.col("_cells").alias("_right"))
-    # Few blocks would give few tasks, so their words are dealt to several groups.
-    salts = max(1, 2 * TASKS // max(1, blocks * (blocks + 1)))
-    common = (left.join(right, "word").where("_first <= _second")
-              .repartition("_first", "_second", F.pmod(F.xxhash64("word"), F.lit(salts)))
-              .select("_first", "_second", "_left", "_right").sortWithinPartitions("_first", "_second"))
-    pairs = common.mapInArrow(_products(block), "first long, second long, part double").groupBy(
-        "first", "second").agg(F.least(F.sum("part"), F.lit(1.0)).alias("similarity"))
-    ways = F.array(F.struct(F.col("first").alias("_no"), F.col("second").alias("_other")),
-                   F.struct(F.col("second").alias("_no"), F.col("first").alias("_other")))
-    nearest = top_k(pairs.select(F.inline(ways), "similarity"), k, ["_no"],
-                    order=[F.round("similarity", 6).desc(), F.col("_other").asc()])
+    texts = numbered.count()
+    block = max(1, min(block, -(-texts // BLOCKS)))
+    cells = scores.join(numbered, "source").select(
+        F.floor(F.col("_no") / block).alias("block"), (F.col("_no") % block).alias("at"),
+        F.xxhash64("word").alias("term"), (F.col("score") / F.col("_length")).alias("value"))
+    path = scratch_path(spark, "text-blocks")
+    schema = "block long, at binary, term binary, value binary"
+    # A row takes megabytes, so few of them are written and read at once.
+    (cells.repartition(max(1, -(-texts // block)), "block").sortWithinPartitions("block").mapInArrow(_packed, schema)
+     .write.option("parquet.block.row.count.limit", 4).parquet(path))
+    a, b = (spark.read.schema(schema).parquet(path).select([F.col(c).alias(f"{side}_{c}") for c in cells.columns])
+            for side in ("a", "b"))
+    pairs = a.join(b, F.col("a_block") <= F.col("b_block")).mapInArrow(
+        _compared(block, k), "_no long, _other long, similarity double")
+    order = Window.partitionBy("_no").orderBy(F.round("similarity", 6).desc(), F.col("_other").asc())
+    nearest = pairs.withColumn("rnk", F.row_number().over(order).cast("long")).where(F.col("rnk") <= k)
     others = numbered.select(F.col("_no").alias("_other"), F.col("source").alias("similar_source"))
     return nearest.join(numbered, "_no").join(others, "_other").select("source", "similar_source", "similarity", "rnk")
