@@ -4,15 +4,17 @@ from __future__ import annotations
 
 import os
 
+from pyspark.sql import functions as F
+
 from tests.conftest import duck, rows_of
 from wordtally.operators.counting import COUNT_COLUMNS
-from wordtally.operators.ranking import top_k
+from wordtally.operators.ranking import top_k, top_k_of_parts
 from wordtally.operators.tokens import WordRule
 from wordtally.plans import reference_sql
 from wordtally.plans.batch import counts_of_lines
 from wordtally.plans.catalog import TableFolder
-from wordtally.plans.resumable import count_in_batches, resumable_count_job
-from wordtally.sources.text import lines_from_blobs
+from wordtally.plans.resumable import VERSION_KEY, count_in_batches, resumable_count_job, version_counts
+from wordtally.sources.text import chunked, lines_from_blobs
 from wordtally.streaming.counts import CountKeeper
 from wordtally.streaming.jobs import (
     daily_counts, ingest_files, keep_counts, keep_daily_counts, read_daily_counts, stream_file_ingest, stream_table,
@@ -169,6 +171,56 @@ def test_micro_batch_that_runs_again_counts_once(spark, scratch):
     assert sorted((r.word, r.rnk) for r in top.where("is_total").collect()) == [("common", 1), ("rewritten", 2)]
 
 
+def test_stopped_attempt_at_a_micro_batch_does_not_count(spark, scratch):
+    keeper = CountKeeper(spark, WordRule(delimiters=(" ",), stop_words=None), scratch, k=2)
+    keeper(_made_up_lines(spark, range(1, 4)), 0)
+    expected = _table(keeper.counts(spark))
+    # Made up for the test: an attempt that was stopped after some of its rows, and one that ran to its end.
+    stored = spark.read.parquet(keeper.parts)
+    some = stored.where("file_path = '/c/f1.txt'").withColumn("attempt", F.lit("zzz")).localCheckpoint()
+    some.write.mode("append").parquet(keeper.parts)
+    assert _table(keeper.counts(spark)) == expected
+    keeper(_made_up_lines(spark, range(1, 4)), 0)
+    assert _table(keeper.counts(spark)) == expected
+
+
+def test_stored_counts_are_not_shuffled_by_file(spark, scratch, capsys):
+    keeper = CountKeeper(spark, WordRule(delimiters=(" ",), stop_words=None), scratch)
+    keeper(_made_up_lines(spark, range(1, 400)), 0)
+    setting = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "4k")  # less than the names of all files, more than those of the rewritten ones
+    try:
+        keeper.counts(spark).explain()
+    finally:
+        spark.conf.set(setting, before)
+    plan = capsys.readouterr().out
+    assert "hashpartitioning(word" in plan or "hashpartitioning(source" in plan
+    assert "hashpartitioning(file_path" not in plan and "SortMergeJoin" not in plan
+
+
+def test_lines_that_lie_together_are_counted_without_a_shuffle(spark, capsys):
+    lines = chunked(_made_up_lines(spark, range(1, 4)), 2).repartition(*VERSION_KEY, "_chunk")
+    counted = version_counts(lines, WordRule(delimiters=(" ",), stop_words=None), within=("_chunk",))
+    counted.where("word IS NOT NULL").explain()
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == 1
+    assert sum(r["cnt"] for r in counted.collect()) == 9
+
+
+def test_top_words_of_partial_counts(spark):
+    # Source c has too many rows for one task when `large` is 20; counts are tied and spread over several rows.
+    rows = [(s, f"w{i % n}", 1 + i % 3) for s, n in (("a", 3), ("b", 5), ("c", 40)) for i in range(n * 2)]
+    parts = spark.createDataFrame(rows, "source string, word string, cnt long").repartition(4)
+    summed = parts.groupingSets([["source", "word"], ["word"]], "source", "word").agg(
+        F.sum("cnt").alias("cnt"), (F.grouping("source") == 1).alias("is_total"))
+    counts = summed.select("is_total", F.when(F.col("is_total"), "all").otherwise(F.col("source")).alias("source"),
+                           "word", "cnt")
+    for k in (1, 4, 100):
+        expected = rows_of(top_k(counts, k).select(*COUNT_COLUMNS, "rnk").collect())
+        for large in (20, 1000):
+            assert rows_of(top_k_of_parts(parts, k, large).select(*COUNT_COLUMNS, "rnk").collect()) == expected
+
+
 def _made_up_lines(spark, days):
     """Lines made up for the test: one new file on each day, and a rewrite of the first file on day 40."""
     rows = [(f"/c/f{d}.txt", d, 1, f"common word{d} common", d) for d in days]

@@ -18,12 +18,13 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from wordtally.functions.words import base_name, is_hidden_name
 from wordtally.operators import counting
+from wordtally.operators.ranking import sized
 from wordtally.operators.tokens import WordRule, words
 from wordtally.plans.catalog import TableFolder, scratch_path
 from wordtally.sources.counts import read_counts, write_counts
@@ -44,23 +45,40 @@ def batch_counts(lines: DataFrame, rule: WordRule) -> DataFrame:
     return version_counts(visible, rule)
 
 
-def version_counts(lines: DataFrame, rule: WordRule) -> DataFrame:
-    """``batch_counts`` of visible lines that hold no copies."""
+def version_counts(lines: DataFrame, rule: WordRule, within: tuple[str, ...] = ()) -> DataFrame:
+    """``batch_counts`` of visible lines that hold no copies.
+
+    With ``within``, columns of ``lines``, each of their values has its own
+    counts: lines that lie together by version and these columns are then
+    counted without a shuffle.
+    """
     visible = lines.withColumn("source", base_name("file_path"))
-    counted = (words(visible, rule, keep=[*VERSION_KEY, "source"])
-               .groupBy(*VERSION_KEY, "source", "word")
-               .agg(F.count(F.lit(1)).cast("long").alias("cnt")))
+    counted = (words(visible, rule, keep=[*VERSION_KEY, *within, "source"])
+               .groupBy(*VERSION_KEY, *within, "source", "word")
+               .agg(F.count(F.lit(1)).cast("long").alias("cnt")).drop(*within))
     markers = visible.select(*VERSION_KEY, "source").distinct().select(
         *VERSION_KEY, "source", F.lit(None).cast("string").alias("word"),
         F.lit(0).cast("long").alias("cnt"))
     return counted.unionByName(markers)
 
 
+def newest_versions(parts: DataFrame) -> DataFrame:
+    """The per-version partial counts of the newest version of each path, without marker rows.
+
+    The replaced versions are dropped, not the newest ones kept: they are far
+    fewer as a rule, and once written Spark knows their size, so it shuffles the
+    counts for this join only if very many files were rewritten.
+    """
+    newest = F.max("file_modified_at").over(Window.partitionBy("file_path"))
+    replaced = (parts.select(*VERSION_KEY).distinct().withColumn("_newest", newest)
+                .where(F.col("file_modified_at") < F.col("_newest")).drop("_newest"))
+    return (parts.dropna(subset=[*VERSION_KEY, "word"])
+            .join(sized(replaced, "replaced-versions"), VERSION_KEY, "left_anti"))
+
+
 def counts_of_versions(parts: DataFrame) -> DataFrame:
     """Count table from per-version partial counts: newest version of each path only."""
-    newest = parts.groupBy("file_path").agg(F.max("file_modified_at").alias("file_modified_at"))
-    current = parts.join(newest, VERSION_KEY, "left_semi").where(F.col("word").isNotNull())
-    grouped = (current.groupingSets([["source", "word"], ["word"]], "source", "word")
+    grouped = (newest_versions(parts).groupingSets([["source", "word"], ["word"]], "source", "word")
                .agg(F.sum("cnt").alias("cnt"), F.grouping("source").alias("_g")))
     return grouped.select((F.col("_g") == 1).alias("is_total"),
                           F.when(F.col("_g") == 1, F.lit(counting.TOTAL_SOURCE))
